@@ -28,6 +28,10 @@ def json_text(c: Column | str, path: str) -> Column:
 
 
 def json_fragment(c: Column | str, path: str) -> Column:
-    """Value at a path as JSON text (objects and arrays stay JSON); NULL if absent."""
-    t = _col(c)
-    return F.when(F.try_parse_json(t).isNotNull(), F.get_json_object(t, path))
+    """Value at a path as JSON text (objects and arrays stay JSON); NULL if absent or JSON null.
+
+    The fragment is re-serialised from a parsed variant, so non-ASCII text is
+    kept as is (not as escapes); object keys come out in sorted order.
+    """
+    v = F.try_variant_get(F.try_parse_json(_col(c)), path, "variant")
+    return F.when(~F.is_variant_null(v), F.to_json(v))
