@@ -37,38 +37,40 @@ def neighbor_in_order(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
+    bucket: Column,
     value: str,
     out: str,
     direction: str = "next",
-    chunks: int | None = None,
 ) -> DataFrame:
     """``lead``/``lag`` of ``value`` within ordered groups, safe for very large groups.
 
     A plain window sends a whole group to one task, so one hot key (a sensor
     or a shared name holding a large share of all rows) would be sorted by a
-    single task. Here rows are range-partitioned on (group, order) into
-    ``chunks`` roughly equal slices, which splits a hot group across tasks.
-    The neighbour is taken inside each slice; the one row per slice that
-    lacks it reads the first (or last) row of the adjacent slice of the same
-    group from a small per-slice summary. ``order_by`` columns must not be
+    single task. Here each group is cut into buckets by ``bucket``, which must
+    be a non-decreasing function of ``order_by`` (for example the hour of a
+    timestamp). The neighbour is taken inside each (group, bucket) window; the
+    one row per bucket that lacks it reads the first (or last) row of the
+    adjacent non-empty bucket of the same group from a small per-bucket
+    summary, joined back on (group, bucket). Everything is deterministic, so
+    a recomputed task gives the same answer. ``order_by`` columns must not be
     NULL; rows tied on all of them are ordered arbitrarily.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(partition_by) + list(order_by)
-    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
-    w = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
-    near = F.lead(value).over(w) if direction == "next" else F.lag(value).over(w)
-    edge_present = F.lead(F.lit(1)).over(w) if direction == "next" else F.lag(F.lit(1)).over(w)
-    inner = sliced.withColumn(out, near).withColumn("_has_near", edge_present.isNotNull())
+    if direction not in ("next", "previous"):
+        raise ValueError("direction must be 'next' or 'previous'")
+    nxt = direction == "next"
+    cut = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
+    near = F.lead(value).over(w) if nxt else F.lag(value).over(w)
+    has_near = (F.lead(F.lit(1)).over(w) if nxt else F.lag(F.lit(1)).over(w)).isNotNull()
+    inner = cut.withColumn(out, near).withColumn("_has_near", has_near)
 
     ordered = F.struct(*[F.col(c) for c in order_by], F.col(value).alias("_v"))
-    edge = F.min(ordered) if direction == "next" else F.max(ordered)
-    summary = sliced.groupBy(*partition_by, "_slice").agg(edge.alias("_edge"))
-    ws = Window.partitionBy(*partition_by).orderBy("_slice")
-    adjacent = F.lead("_edge").over(ws) if direction == "next" else F.lag("_edge").over(ws)
-    summary = summary.select(*partition_by, "_slice", adjacent.getField("_v").alias("_adjacent"))
+    edge = F.min(ordered) if nxt else F.max(ordered)
+    summary = cut.groupBy(*partition_by, "_bucket").agg(edge.alias("_edge"))
+    ws = Window.partitionBy(*partition_by).orderBy("_bucket")
+    adjacent = F.lead("_edge").over(ws) if nxt else F.lag("_edge").over(ws)
+    summary = summary.select(*partition_by, "_bucket", adjacent.getField("_v").alias("_adjacent"))
 
-    joined = inner.join(summary, [*partition_by, "_slice"], "left")
+    joined = inner.join(summary, [*partition_by, "_bucket"], "left")
     filled = F.when(F.col("_has_near"), F.col(out)).otherwise(F.col("_adjacent"))
-    return joined.withColumn(out, filled).drop("_slice", "_has_near", "_adjacent")
+    return joined.withColumn(out, filled).drop("_bucket", "_has_near", "_adjacent")

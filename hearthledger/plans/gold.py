@@ -24,6 +24,7 @@ from hearthledger.functions import (
     weekday_number,
 )
 from hearthledger.operators import day_spine, expand_periods, lookup, star_join
+from hearthledger.operators.windows import neighbor_in_order
 
 DEFAULT_SINCE = dt.date(2025, 1, 1)
 CALENDAR_START = dt.date(2025, 1, 1)
@@ -210,19 +211,32 @@ def savings_balance(
 
     ``amount_delta`` is the change from the previous row of the same (budget
     name, category name), which may be several months earlier; the first
-    row's delta is its full balance.
+    row's delta is its full balance. Budgets share names, so one group can
+    span many budgets; the previous row is found per month bucket with
+    :func:`neighbor_in_order` rather than by one window over the whole group.
     """
     named = lookup(cat_months, budgets, on={"budget_id": "budget_id"}, cols={"budget_name": "budget_name"})
     kept = named.filter(
         (F.col("category_name") == F.lit(category))
         | ((F.col("budget_name") == F.lit(joint_budget)) & (F.col("category_name") != F.lit(excluded)))
+    ).withColumns(
+        {
+            # NULL months sort last; ties are broken by budget id, then category id.
+            "_month_order": F.coalesce(F.col("month"), F.lit(dt.date(9999, 12, 31))),
+            "_milli": milliunits("balance"),
+        }
     )
-    w = Window.partitionBy("budget_name", "category_name").orderBy(
-        F.col("month").asc_nulls_last(), F.col("budget_id").asc(), F.col("category_id").asc()
+    ordered = neighbor_in_order(
+        kept,
+        ["budget_name", "category_name"],
+        ["_month_order", "budget_id", "category_id"],
+        F.col("_month_order"),
+        "_milli",
+        "_previous",
+        direction="previous",
     )
-    prev = F.lag(milliunits("balance")).over(w)
-    delta = milliunits("balance") - F.coalesce(prev, F.lit(0))
-    return kept.select(
+    delta = F.col("_milli") - F.coalesce(F.col("_previous"), F.lit(0))
+    return ordered.select(
         F.col("category_name"),
         F.col("budget_name").alias("account_name"),
         F.col("month").alias("budget_month"),

@@ -30,18 +30,19 @@ def hourly_stats(states: DataFrame) -> DataFrame:
 def state_durations(states: DataFrame, period_end: dt.datetime = DEFAULT_PERIOD_END) -> DataFrame:
     """Seconds each sensor held each state: until its next report, the last one until ``period_end``.
 
-    The next report is found with :func:`neighbor_in_order`, so one very busy
-    sensor is split over many tasks instead of one.
+    The next report is found with :func:`neighbor_in_order` over hourly
+    buckets, so one very busy sensor is split over many tasks instead of one.
     """
     end = F.lit(period_end).cast("timestamp")
     reports = states.filter(F.col("last_updated_at").isNotNull() & (F.col("last_updated_at") < end)).select(
         "entity_id", F.coalesce(F.col("state"), F.lit("")).alias("_state_order"), "state",
         F.unix_micros("last_updated_at").alias("_t"),
     )
-    with_next = neighbor_in_order(reports, ["entity_id"], ["_t", "_state_order"], "_t", "_next_t", "next")
-    held = (F.coalesce(F.col("_next_t"), F.unix_micros(end)) - F.col("_t")) / F.lit(1_000_000.0)
+    hour = F.floor(F.col("_t") / F.lit(3_600_000_000))
+    with_next = neighbor_in_order(reports, ["entity_id"], ["_t", "_state_order"], hour, "_t", "_next_t", "next")
+    held_micros = F.coalesce(F.col("_next_t"), F.unix_micros(end)) - F.col("_t")
     return with_next.groupBy("entity_id", "state").agg(
-        F.sum(held).alias("seconds"),
+        (F.sum(held_micros) / F.lit(1_000_000.0)).alias("seconds"),
         F.count(F.lit(1)).alias("reports"),
     )
 
