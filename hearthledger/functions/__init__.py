@@ -31,6 +31,7 @@ from hearthledger.functions.calendar import (
     month_name,
     day_name,
     month_label,
+    ts_literal,
 )
 from hearthledger.functions.predicates import (
     differs,
@@ -68,6 +69,7 @@ __all__ = [
     "month_name",
     "day_name",
     "month_label",
+    "ts_literal",
     "differs",
     "matches",
     "not_flagged",

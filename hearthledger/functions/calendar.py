@@ -71,3 +71,14 @@ def day_name(d: Column | str) -> Column:
 def month_label(d: Column | str) -> Column:
     """``YYYY-MM`` label of a date."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def ts_literal(value) -> Column:
+    """A timestamp literal that never depends on the Python or session time zone.
+
+    A naive ``datetime`` becomes a wall-clock ``timestamp_ntz``; an aware one
+    becomes the instant it names.
+    """
+    if value.tzinfo is None:
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast("timestamp")

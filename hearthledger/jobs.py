@@ -10,12 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.plans import gold
-from hearthledger.plans import reports
-from hearthledger.plans import sensors
+from hearthledger.plans import checks, gold, refresh, reports, sensors
 from hearthledger.plans.warehouse import Warehouse
 from hearthledger.sources.landing import read_landed
 from hearthledger.operators import null_profile
+from hearthledger.session import warehouse_dir
 
 
 # Silver ----------------------------------------------------------------------
@@ -223,3 +222,46 @@ def sensor_daily_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def null_rate_profile(spark: SparkSession, root: str, table: str = "fin_transactions") -> DataFrame:
     """NULL count of every column of a landed table."""
     return null_profile(read_landed(spark, root, table))
+
+
+# Checks and refresh runs ---------------------------------------------------------
+
+def finance_tests(spark: SparkSession, root: str, as_of: dt.date | None = None, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
+    """The 29 declared not-NULL and unique tests over the gold tables and the plan."""
+    wh = Warehouse(spark, root)
+    tables = {**wh.gold_tables(as_of, since), "plan_targets": read_landed(spark, root, "plan_targets")}
+    return checks.run_data_tests(tables)
+
+
+def silver_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct keys and repeated keys of each current-state table."""
+    wh = Warehouse(spark, root)
+    return checks.key_check(
+        {
+            "budgets_current": wh.budgets,
+            "accounts_current": wh.accounts,
+            "payees_current": wh.payees,
+            "category_groups_current": wh.category_groups,
+            "categories_current": wh.categories,
+            "months_current": wh.months,
+            "category_months_current": wh.category_months,
+            "transactions_current": wh.transactions,
+            "invoices_current": wh.invoices,
+            "time_entries_current": wh.time_entries,
+        }
+    )
+
+
+def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write every silver table under the session's warehouse folder; one row per table."""
+    return refresh.silver_refresh(spark, root, warehouse_dir(spark))
+
+
+def gold_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
+    """Write silver, then every gold table, then test them; one row per gold table."""
+    return refresh.gold_refresh(spark, root, warehouse_dir(spark), as_of, since)
+
+
+def hourly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The scheduled run over everything landed under ``root``; one row per table written."""
+    return refresh.hourly_refresh(spark, root, warehouse_dir(spark), as_of)

@@ -14,7 +14,7 @@ from hearthledger.operators.reshape import (
     tagged_union,
     unpivot_periods,
 )
-from hearthledger.operators.joins import expand_periods, fill_gaps, lookup, star_join
+from hearthledger.operators.joins import expand_periods, fill_gaps, lookup, select_labelled, star_join
 from hearthledger.operators.aggregates import earliest, first_period, period_totals
 from hearthledger.operators.spines import day_spine, month_spine
 from hearthledger.operators.quality import (
@@ -44,6 +44,7 @@ __all__ = [
     "fill_gaps",
     "lookup",
     "star_join",
+    "select_labelled",
     "earliest",
     "first_period",
     "period_totals",

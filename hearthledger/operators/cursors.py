@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.calendar import ts_literal
+
 
 def changed_since(df: DataFrame, cursors: DataFrame, key: str, ts: Column, cursor_col: str = "cursor") -> DataFrame:
     """Rows updated strictly after their key's cursor; no cursor (or a NULL one) keeps every row.
@@ -31,7 +33,7 @@ def changed_since_all(df: DataFrame, ts: Column, cursor: dt.datetime | None) ->
     """Single-entity form of :func:`changed_since` with a literal cursor (pushed to the scan)."""
     if cursor is None:
         return df
-    return df.filter(F.coalesce(ts > F.lit(cursor), F.lit(False)))
+    return df.filter(F.coalesce(ts > ts_literal(cursor), F.lit(False)))
 
 
 def advance_cursors(batch: DataFrame, starts: DataFrame, key: str, ts: Column, start_col: str = "start") -> DataFrame:
@@ -59,20 +61,20 @@ def lookback_window(
     newest-version step absorbs it). A missing or NULL cursor means
     ``as_of - days``; a NULL ``ts`` drops the row.
     """
-    floor = F.lit(as_of - dt.timedelta(days=days))
+    floor = ts_literal(as_of - dt.timedelta(days=days))
     c = cursors.select(F.col(key).alias("_ck"), F.col(cursor_col).alias("_cursor"))
     joined = df.join(c, df[key] == c["_ck"], "left")
     start = F.greatest(F.col("_cursor"), floor)
     # The literal floor is a bound every key shares, so it reaches the scan too.
     return (
-        joined.filter((ts >= start) & (ts <= F.lit(as_of)))
+        joined.filter((ts >= start) & (ts <= ts_literal(as_of)))
         .drop("_ck", "_cursor")
     )
 
 
 def window_starts(cursors: DataFrame, keys: DataFrame, key: str, as_of: dt.datetime, days: int = 30, cursor_col: str = "cursor") -> DataFrame:
     """Window start per key: the later of its cursor and ``as_of - days``."""
-    floor = F.lit(as_of - dt.timedelta(days=days))
+    floor = ts_literal(as_of - dt.timedelta(days=days))
     joined = keys.select(key).join(cursors.select(key, cursor_col), key, "left")
     return joined.select(key, F.greatest(F.col(cursor_col), floor).alias("start"))
 
@@ -95,7 +97,7 @@ def version_delta(
 
 def snapshot_range(df: DataFrame, ts: Column, start: dt.datetime, as_of: dt.datetime) -> DataFrame:
     """Rows whose ``ts`` lies between ``start`` and ``as_of`` inclusive; NULL ``ts`` drops."""
-    return df.filter(ts.between(F.lit(start), F.lit(as_of)))
+    return df.filter(ts.between(ts_literal(start), ts_literal(as_of)))
 
 
 def merge_cursors(

@@ -66,6 +66,15 @@ def fill_gaps(spine: DataFrame, facts: DataFrame, on: Sequence[str], value: str)
     )
 
 
+def select_labelled(df: DataFrame, labels: DataFrame, label: str = "logged", key: str = "entity_id") -> DataFrame:
+    """Rows of ``df`` whose ``key`` carries ``label`` in ``labels`` (a semi join).
+
+    Each row is kept once however often its key repeats the label.
+    """
+    chosen = labels.filter(F.col("label") == F.lit(label)).select(key)
+    return df.join(chosen, key, "left_semi")
+
+
 def _and(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

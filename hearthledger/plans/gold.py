@@ -56,7 +56,7 @@ def _mart_rows(txns: DataFrame, cats: DataFrame, budgets: DataFrame, pays: DataF
         & on_or_after("transaction_date", since)
         & not_flagged("is_deleted")
     ).select(
-        "budget_id", "category_id", "payee_id", "transaction_date", "amount",
+        "budget_id", "transaction_id", "category_id", "payee_id", "transaction_date", "amount",
     )
     c = cats.select(
         "budget_id", "category_id", "category_name", "category_group_name",

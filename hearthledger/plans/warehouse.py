@@ -28,6 +28,14 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    def use(self, **tables: DataFrame) -> "Warehouse":
+        """Stand given DataFrames (e.g. silver tables read back after a write) in for built ones."""
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise KeyError(f"not a silver table: {name}")
+            self.__dict__[name] = df
+        return self
+
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
 

@@ -128,3 +128,24 @@ LANDED: dict[str, StructType] = {
 
 # Tables that carry a landing run id, i.e. the version logs.
 VERSION_LOGS = [n for n, s in LANDED.items() if "_ingested_at" in s.fieldNames()]
+
+
+_PRIMITIVES = {
+    "string": StringType, "boolean": BooleanType, "long": LongType, "bigint": LongType,
+    "int": IntegerType, "double": DoubleType,
+}
+
+
+def flat_schema(spec: str) -> StructType:
+    """A flat schema from ``"name type, ..."`` text without needing a session.
+
+    Types: string, boolean, int, long/bigint, double, date, timestamp, timestamp_ntz.
+    """
+    from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+    types = {**_PRIMITIVES, "date": DateType, "timestamp": TimestampType, "timestamp_ntz": TimestampNTZType}
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, types[kind](), True))
+    return StructType(fields)
