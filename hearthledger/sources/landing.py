@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -119,15 +120,66 @@ def read_payloads(spark: SparkSession, path: str, schema: StructType, record_pat
     return docs.select(*[F.col(src).alias(dst) for dst, src in carry.items()], F.inline(array))
 
 
+def newest_value(spark: SparkSession, paths: Sequence[str], column: str = "_ingested_at") -> str | None:
+    """Greatest value of a text column over Parquet files, from their footers.
+
+    A Spark job lists the files and each task reads only the footers of its
+    files: the row-group maximum when statistics are present, else that row
+    group's values. A value held in a ``column=value`` partition folder is
+    taken from the path. The work grows with the number of files, not rows.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(list(paths))
+        .select("path")
+    )
+
+    def newest(batches):
+        # Runs in the executors; self-contained so only pyarrow is needed there.
+        import re
+        from urllib.parse import unquote
+
+        import pyarrow.compute as pc
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            out = []
+            for uri in batch["path"]:
+                part = re.search(rf"/{re.escape(column)}=([^/]+)/", uri)
+                if part:
+                    out.append(unquote(part.group(1)))
+                    continue
+                if uri.startswith("file:") and not uri.startswith("file://"):
+                    uri = "file://" + uri[len("file:"):]
+                fs, path = pafs.FileSystem.from_uri(uri)
+                best = None
+                with fs.open_input_file(path) as f:
+                    pf = pq.ParquetFile(f)
+                    names = pf.metadata.schema.names
+                    if column in names:
+                        i = names.index(column)
+                        for rg in range(pf.metadata.num_row_groups):
+                            st = pf.metadata.row_group(rg).column(i).statistics
+                            if st is not None and st.has_min_max:
+                                v = st.max
+                                v = v.decode() if isinstance(v, bytes) else v
+                            else:
+                                v = pc.max(pf.read_row_group(rg, columns=[column]).column(0)).as_py()
+                            if v is not None and (best is None or v > best):
+                                best = v
+                out.append(best)
+            yield pd.DataFrame({"newest": pd.Series(out, dtype="object")})
+
+    return files.mapInPandas(newest, "newest string").agg(F.max("newest")).first()[0]
+
+
 def landing_clock(spark: SparkSession, root: str, tables: Iterable[str]) -> str | None:
-    """Newest landing run id over the given version-log tables (one aggregation pass)."""
-    parts = [read_landed(spark, root, t).select("_ingested_at") for t in tables]
-    if not parts:
-        return None
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.agg(F.max("_ingested_at")).first()[0]
+    """Newest landing run id over the given version-log tables, read from file footers."""
+    paths = [table_path(root, t) for t in tables]
+    return newest_value(spark, paths, "_ingested_at") if paths else None
 
 
 def clock_date(spark: SparkSession, root: str, tables: Iterable[str]) -> dt.date:
