@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pytest
 
@@ -24,8 +23,16 @@ BATCH_JOBS = [
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
-# A window with an empty partition list sorts all rows in one task.
-UNPARTITIONED_WINDOW = re.compile(r"Window \[.*\], \[\], \[")
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Windows fed by a single-partition exchange, which sort all their rows in one task."""
+    lines = plan.splitlines()
+    return [
+        line.strip()
+        for i, line in enumerate(lines)
+        if "Window [" in line and any("Exchange SinglePartition" in nxt for nxt in lines[i + 1 : i + 4])
+    ]
 
 
 def physical_plan(df) -> str:
@@ -38,7 +45,15 @@ def test_plan_has_no_slow_operators(spark, name):
     plan = physical_plan(df)
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, f"{name} plans {found}"
-    assert not UNPARTITIONED_WINDOW.search(plan), f"{name} plans an unpartitioned window"
+    assert not unpartitioned_windows(plan), f"{name} plans an unpartitioned window"
+
+
+def test_unpartitioned_window_is_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(physical_plan(df))
 
 
 def test_mart_scans_read_only_needed_columns(spark):
