@@ -12,6 +12,7 @@ from hearthledger.operators.reshape import (
     split_entities,
     stamp,
     tagged_union,
+    union_by_name,
     unpivot_periods,
 )
 from hearthledger.operators.joins import expand_periods, fill_gaps, lookup, select_labelled, star_join
@@ -39,6 +40,7 @@ __all__ = [
     "split_entities",
     "stamp",
     "tagged_union",
+    "union_by_name",
     "unpivot_periods",
     "expand_periods",
     "fill_gaps",

@@ -16,6 +16,25 @@ def conform(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     )
 
 
+def union_by_name(dfs: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    """Bag union aligned by column name into ``schema``: missing columns are NULL, others cast."""
+    parts = []
+    for df in dfs:
+        present = set(df.columns)
+        parts.append(
+            df.select(
+                *[
+                    (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def unpivot_periods(
     df: DataFrame,
     ids: Sequence[str],

@@ -23,7 +23,7 @@ from hearthledger.functions import (
     on_or_after,
     weekday_number,
 )
-from hearthledger.operators import day_spine, expand_periods, lookup, star_join
+from hearthledger.operators import day_spine, expand_periods, fill_gaps, lookup, running_total, star_join
 from hearthledger.operators.windows import neighbor_in_order
 
 DEFAULT_SINCE = dt.date(2025, 1, 1)
@@ -153,18 +153,10 @@ def net_worth(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.d
     firsts = monthly.groupBy(*grp).agg(F.min("month").alias("first_month"))
     spine = expand_periods(firsts, "first_month", F.trunc(F.lit(as_of), "MM"), "year_month").drop("first_month")
     facts = monthly.select("account", "budget", F.col("month").alias("year_month"), "milli")
-    paired = spine.join(facts, ["account", "budget", "year_month"], "left")
-    w = (
-        Window.partitionBy("account", "budget")
-        .orderBy("year_month")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return paired.select(
-        *grp[:3],
-        "budget",
-        "year_month",
-        to_currency(F.sum(F.coalesce(F.col("milli"), F.lit(0))).over(w)).alias("balance"),
-    )
+    paired = fill_gaps(spine, facts, ["account", "budget", "year_month"], "milli")
+    # RANGE frame: every row of a month, whichever variant it pairs with, counts for that month.
+    running = running_total(paired, ["account", "budget"], "year_month", "milli", "_running")
+    return running.select(*grp, "year_month", to_currency("_running").alias("balance"))
 
 
 def net_worth_by_account_id(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:

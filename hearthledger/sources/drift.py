@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthledger.operators.reshape import union_by_name
+
 
 def arrow_filesystem(uri: str):
     """``(pyarrow filesystem, path)`` for a Hadoop-style URI such as ``file:/x`` or ``s3a://b/x``."""
@@ -71,21 +73,6 @@ def read_drifting(spark: SparkSession, folder: str, schema: StructType, pattern:
         .agg(F.collect_list("path").alias("paths"))
         .collect()
     )
-    parts = []
-    for g in groups:
-        df = spark.read.parquet(*g.paths)
-        present = set(df.columns)
-        parts.append(
-            df.select(
-                *[
-                    (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-                    for f in schema.fields
-                ]
-            )
-        )
-    if not parts:
+    if not groups:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_by_name([spark.read.parquet(*g.paths) for g in groups], schema)
