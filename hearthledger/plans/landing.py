@@ -21,7 +21,7 @@ from hearthledger.operators import encode_nested, parent_rows, flatten_children,
 from hearthledger.operators.cursors import advance_cursors, changed_since, lookback_window, merge_cursors, snapshot_range, window_starts
 from hearthledger.session import checkpoint_dir
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
-from hearthledger.sources.landing import write_bronze
+from hearthledger.sources import versions
 
 BUDGET_ENTITIES = ["accounts", "payees", "transactions", "category_groups", "categories"]
 ACTIVITY_LISTS = {"activities": "active", "inactiveActivities": "inactive", "archivedActivities": "archived"}
@@ -34,10 +34,11 @@ def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame
 
 def _land(df: DataFrame, folder: str, run_ts: str) -> int:
     """Append a stamped batch; returns the rows landed (an empty batch writes nothing)."""
-    if not write_bronze(df, folder):
+    written = versions.write_slots(df, folder, "_ingested_at")
+    if written is None:
         return 0
-    # Counting the run's own partition reads only its Parquet footers.
-    return df.sparkSession.read.parquet(f"{folder}/_ingested_at={run_ts}").count()
+    # Counting the attempt just written reads only its Parquet footers.
+    return df.sparkSession.read.parquet(f"{written}/_ingested_at={run_ts}").count()
 
 
 def budget_source_landing(

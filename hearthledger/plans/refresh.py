@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.plans import checks, gold, silver
 from hearthledger.plans.warehouse import Warehouse
-from hearthledger.sources.landing import read_landed, read_table, write_table
+from hearthledger.sources.landing import read_landed, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +34,6 @@ GOLD_ORDER = [
 ]
 
 
-def _count(spark: SparkSession, warehouse: str, layer: str, name: str) -> int:
-    # Counting written Parquet reads only row-group metadata.
-    return read_table(spark, warehouse, layer, name).count()
-
-
 def write_silver(spark: SparkSession, root: str, warehouse: str) -> tuple[Warehouse, list[tuple[str, int]]]:
     """Write every silver table; returns a warehouse view over the written tables and row counts."""
     built = Warehouse(spark, root)
@@ -46,9 +41,10 @@ def write_silver(spark: SparkSession, root: str, warehouse: str) -> tuple[Wareho
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame) -> None:
-        write_table(df, warehouse, "silver", name)
-        written.use(**{name: read_table(spark, warehouse, "silver", name)})
-        counts.append((name, _count(spark, warehouse, "silver", name)))
+        # Read back the version just written; counting Parquet reads only its footers.
+        back = spark.read.parquet(write_table(df, warehouse, "silver", name))
+        written.use(**{name: back})
+        counts.append((name, back.count()))
 
     for name in SILVER_FIRST:
         put(name, getattr(built, name))
@@ -74,9 +70,8 @@ def write_gold(
     counts: list[tuple[str, int]] = []
     written: dict[str, DataFrame] = {}
     for name in GOLD_ORDER:
-        write_table(tables[name], warehouse, "gold", name)
-        written[name] = read_table(spark, warehouse, "gold", name)
-        counts.append((name, _count(spark, warehouse, "gold", name)))
+        written[name] = spark.read.parquet(write_table(tables[name], warehouse, "gold", name))
+        counts.append((name, written[name].count()))
     return counts, written
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthledger.sources import versions
 from hearthledger.sources.schemas import LANDED, PLAN_MONTH_COLUMNS, PLAN_TARGETS
 
 
@@ -75,36 +76,25 @@ def write_bronze(df: DataFrame, folder: str, run_column: str = "_ingested_at") -
     """Append one run's batch to an entity's landing folder, one partition per run id.
 
     An empty batch writes nothing. Writing a run that already landed replaces
-    only that run's partition (dynamic partition overwrite), so earlier runs
-    are untouched. Write all of a run's rows in one call. Returns whether
-    anything was written.
+    that run for readers (the newer committed attempt wins); earlier runs are
+    untouched and no file is ever deleted. Returns whether anything was written.
     """
-    if df.isEmpty():
-        return False
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_column)
-        .parquet(folder)
-    )
-    return True
+    return versions.write_slots(df, folder, run_column) is not None
 
 
-def read_bronze_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_bronze_folder(spark: SparkSession, folder: str, schema: StructType, run_column: str = "_ingested_at") -> DataFrame:
     """Read an entity's landing folder written by :func:`write_bronze` with its declared schema."""
-    return spark.read.schema(schema).parquet(folder)
+    return versions.read_slots(spark, folder, schema, run_column)
 
 
 def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace a silver or gold table at ``<root>/<layer>/<name>``; returns the path."""
-    path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write a new current version of a silver or gold table at ``<root>/<layer>/<name>``."""
+    return versions.write_whole(df, f"{root.rstrip('/')}/{layer}/{name}")
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read a materialised warehouse table."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
+    """Read the current version of a materialised warehouse table."""
+    return versions.read_whole(spark, f"{root.rstrip('/')}/{layer}/{name}")
 
 
 def read_payloads(spark: SparkSession, path: str, schema: StructType, record_path: Sequence[str], carry: dict[str, str]) -> DataFrame:

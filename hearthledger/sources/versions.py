@@ -1,0 +1,112 @@
+"""Append-only replacement of tables, landing runs and stream epochs on plain Parquet.
+
+Nothing is overwritten or deleted. Every write goes to a new attempt folder
+``<folder>/attempt=<id>`` (optionally partitioned by a *slot* column such as
+the run id or the stream epoch), and is then committed by appending
+``(slot, attempt)`` rows to ``<folder>/_commits``. Readers take, per slot,
+the newest committed attempt, so rewriting a run, a table or a replayed epoch
+replaces it for every reader, and an attempt that failed before its commit is
+never read.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+COMMIT_SCHEMA = StructType(
+    [
+        StructField("slot", StringType(), True),
+        StructField("attempt", StringType(), True),
+        StructField("committed", StringType(), True),
+    ]
+)
+WHOLE = ""
+
+
+def new_id() -> str:
+    """A unique id that sorts in creation order."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, folder: str, slots: list[str], attempt: str) -> None:
+    stamp = new_id()
+    rows = [(s, attempt, stamp) for s in slots]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/_commits")
+
+
+def commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit of ``folder``; empty when nothing was committed yet."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/_commits")
+        log.limit(1).collect()
+        return log
+    except Exception:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def latest_attempts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Newest committed attempt per slot (the commit log is small: one row per slot and write)."""
+    newest = commits(spark, folder).groupBy("slot").agg(F.max_by("attempt", "committed").alias("attempt"))
+    return {r.slot: r.attempt for r in newest.collect()}
+
+
+def write_whole(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as the new current version of the table at ``folder``."""
+    attempt = new_id()
+    path = f"{folder}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    _commit(df.sparkSession, folder, [WHOLE], attempt)
+    return path
+
+
+def read_whole(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of the table at ``folder``."""
+    attempt = latest_attempts(spark, folder).get(WHOLE)
+    if attempt is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version under {folder}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{folder}/attempt={attempt}")
+
+
+def write_slots(df: DataFrame, folder: str, slot_col: str, partition_by: tuple[str, ...] = ()) -> str | None:
+    """Write ``df`` partitioned by ``slot_col`` as a new attempt and commit each slot it holds.
+
+    Returns the attempt folder, or ``None`` when ``df`` is empty (nothing is
+    written or committed). Slots already committed are replaced for readers;
+    other slots are untouched. ``partition_by`` adds partition columns below
+    the slot, so readers can prune on them.
+    """
+    slots = [r[0] for r in df.select(F.col(slot_col).cast("string")).distinct().collect()]
+    if not slots:
+        return None
+    attempt = new_id()
+    path = f"{folder}/attempt={attempt}"
+    df.write.mode("errorifexists").partitionBy(slot_col, *partition_by).parquet(path)
+    _commit(df.sparkSession, folder, slots, attempt)
+    return path
+
+
+def read_slots(spark: SparkSession, folder: str, schema: StructType, slot_col: str) -> DataFrame:
+    """Rows of the newest committed attempt of every slot, in ``schema`` (which includes ``slot_col``)."""
+    latest = latest_attempts(spark, folder)
+    if not latest:
+        return spark.createDataFrame([], schema)
+    for s in latest:
+        if not _PATH_SAFE.match(s):
+            raise ValueError(f"slot value {s!r} is not path-safe")
+    paths = [f"{folder}/attempt={a}/{slot_col}={s}" for s, a in sorted(latest.items())]
+    df = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+# Slots are run ids, epoch numbers and bucket numbers: letters, digits, '-', '_' and '.'.
+_PATH_SAFE = re.compile(r"^[A-Za-z0-9_.\-]+$")

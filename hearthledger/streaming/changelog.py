@@ -1,9 +1,11 @@
 """An append-only change log on plain Parquet, written from ``foreachBatch``.
 
-Each micro-batch writes its rows to ``<sink>/epoch=<id>``, replacing that
-folder if the batch is replayed after a failure, so a restart never doubles
-or drops a batch. Readers take, per key, the row of the highest epoch: the
-current state. This stands in for a table format with ``MERGE``.
+Each micro-batch is written as slot ``epoch=<id>`` of the sink (see
+:mod:`hearthledger.sources.versions`); a batch replayed after a failure
+writes a newer attempt of the same epoch, which replaces the first for
+readers, so a restart never doubles or drops a batch. Readers take, per key,
+the row of the highest epoch: the current state. This stands in for a table
+format with ``MERGE``.
 """
 
 from __future__ import annotations
@@ -14,19 +16,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from hearthledger.sources import versions
 
-def write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows as epoch ``epoch_id`` (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={int(epoch_id)}")
+
+def write_epoch(df: DataFrame, sink: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows as epoch ``epoch_id`` (a replay replaces it for readers)."""
+    versions.write_slots(df.withColumn("epoch", F.lit(int(epoch_id)).cast("long")), sink.rstrip("/"), "epoch", partition_by)
 
 
 def read_log(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Every row of the change log with its ``epoch``."""
     full = StructType(schema.fields + [StructField("epoch", LongType(), True)])
-    try:
-        return spark.read.schema(full).option("basePath", sink).parquet(f"{sink.rstrip('/')}/epoch=*")
-    except Exception:
-        return spark.createDataFrame([], full)
+    return versions.read_slots(spark, sink.rstrip("/"), full, "epoch")
 
 
 def read_current(

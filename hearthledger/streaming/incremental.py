@@ -1,55 +1,47 @@
 """Incremental maintenance of current transactions by folding in newly landed runs.
 
 The current state (newest landed version per key) lives in hash buckets of
-the key. Folding an increment rewrites only the buckets its keys fall in:
-old rows of those buckets and the increment's rows are reduced to the newest
-version per key and written as a new version of each touched bucket. A small
-commit log then records, in one write, the new bucket versions and the runs
-folded in. Runs already in the log are skipped, so replaying an increment
-changes nothing, and a stopped job resumes without reprocessing or skipping
-a run.
+the key, stored with :mod:`hearthledger.sources.versions` so that no file is
+ever overwritten. Folding an increment rewrites only the buckets its keys
+fall in: the committed rows of those buckets and the increment's rows are
+reduced to the newest version per key and committed as a new attempt of each
+touched bucket. The runs folded in are then appended to a run log. Runs
+already in the log are skipped, so replaying an increment changes nothing,
+and a stopped job resumes without reprocessing or skipping a run (a crash
+between the two commits only refolds the same rows, which changes nothing).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from hearthledger.sources.schemas import flat_schema
+from pyspark.sql.types import StructField, StructType, IntegerType
 
 from hearthledger.operators import latest_by_key
+from hearthledger.sources import versions
+from hearthledger.sources.schemas import flat_schema
 
-COMMIT_SCHEMA = flat_schema("kind string, value string, version long")
+RUNS_SCHEMA = flat_schema("_ingested_at string")
 KEYS = ["_budget_id", "id"]
 
 
-def _commits(spark: SparkSession, state: str) -> DataFrame:
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{state}/_commits")
-        log.limit(1).collect()
-        return log
-    except Exception:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-
-
 def folded_runs(spark: SparkSession, state: str) -> DataFrame:
     """Run ids already folded into the state."""
-    return _commits(spark, state).filter(F.col("kind") == "run").select(F.col("value").alias("_ingested_at")).distinct()
+    try:
+        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{state}/runs")
+        runs.limit(1).collect()
+        return runs.distinct()
+    except Exception:
+        return spark.createDataFrame([], RUNS_SCHEMA)
 
 
-def _bucket_versions(spark: SparkSession, state: str) -> list[tuple[int, int]]:
-    log = _commits(spark, state).filter(F.col("kind") == "bucket")
-    latest = log.groupBy(F.col("value").cast("int").alias("bucket")).agg(F.max("version").alias("version"))
-    return [(r.bucket, r.version) for r in latest.collect()]
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
 
 
 def read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """The current newest version per key."""
-    paths = [f"{state}/data/version={v}/bucket={b}" for b, v in _bucket_versions(spark, state)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return versions.read_slots(spark, f"{state}/data", _with_bucket(schema), "bucket").drop("bucket")
 
 
 def fold_increment(spark: SparkSession, state: str, increment: DataFrame, buckets: int = 64) -> int:
@@ -59,18 +51,12 @@ def fold_increment(spark: SparkSession, state: str, increment: DataFrame, bucket
     runs = [r._ingested_at for r in new.select("_ingested_at").distinct().collect()]
     if not runs:
         return 0
-    version = (_commits(spark, state).agg(F.max("version")).first()[0] or 0) + 1
     bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
     new = new.withColumn("bucket", bucket)
-    touched = {r.bucket for r in new.select("bucket").distinct().collect()}
-    current = {b: v for b, v in _bucket_versions(spark, state)}
-    old_paths = [f"{state}/data/version={current[b]}/bucket={b}" for b in touched if b in current]
-    merged_in = new
-    if old_paths:
-        old = spark.read.schema(schema).parquet(*old_paths).withColumn("bucket", bucket)
-        merged_in = old.unionByName(new)
-    merged = latest_by_key(merged_in, KEYS)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/data/version={version}")
-    commit = [("bucket", str(b), version) for b in sorted(touched)] + [("run", r, version) for r in runs]
-    spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/_commits")
+    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    current = versions.read_slots(spark, f"{state}/data", _with_bucket(schema), "bucket")
+    old = current.filter(F.col("bucket").isin(touched))
+    merged = latest_by_key(old.unionByName(new), KEYS)
+    versions.write_slots(merged, f"{state}/data", "bucket")
+    spark.createDataFrame([(r,) for r in runs], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/runs")
     return len(runs)

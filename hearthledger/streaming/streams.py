@@ -184,7 +184,7 @@ def sensor_hourly_stream(spark: SparkSession, source: str, schema: StructType, s
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         ts = try_instant("last_updated")
         stamped = batch.withColumn("day", utc_date(ts))
-        write_epoch(stamped.select(*REPORT_SCHEMA.fieldNames()), reports_log, epoch_id)
+        write_epoch(stamped.select(*REPORT_SCHEMA.fieldNames()), reports_log, epoch_id, ("day",))
         touched = stamped.filter(ts.isNotNull()).select("entity_id", hour_start_utc(ts).alias("hour_start")).distinct()
         days = [r.day for r in stamped.select("day").distinct().collect() if r.day is not None]
         if not days:
