@@ -110,23 +110,27 @@ def read_payloads(spark: SparkSession, path: str, schema: StructType, record_pat
     return docs.select(*[F.col(src).alias(dst) for dst, src in carry.items()], F.inline(array))
 
 
-def newest_value(spark: SparkSession, paths: Sequence[str], column: str = "_ingested_at") -> str | None:
-    """Greatest value of a text column over Parquet files, from their footers.
-
-    A Spark job lists the files and each task reads only the footers of its
-    files: the row-group maximum when statistics are present, else that row
-    group's values. A value held in a ``column=value`` partition folder is
-    taken from the path. The work grows with the number of files, not rows.
+def file_facts(spark: SparkSession, root: str, tables: Iterable[str], column: str = "_ingested_at") -> dict[str, tuple[int, str | None]]:
+    """Per landed table: total Parquet bytes and the greatest ``column`` value, from one listing job.
+
+    Each task reads only the footers of its files: sizes come from the
+    listing, the greatest value from row-group statistics (or, where a row
+    group has none, from that row group's values) or from a
+    ``column=value`` partition folder. The work grows with the number of
+    files, not rows.
     """
+    names = list(tables)
+    if not names:
+        return {}
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(list(paths))
-        .select("path")
+        .load([table_path(root, t) for t in names])
+        .select("path", "length")
     )
 
-    def newest(batches):
+    def footers(batches):
         # Runs in the executors; self-contained so only pyarrow is needed there.
         import re
         from urllib.parse import unquote
@@ -142,15 +146,14 @@ def newest_value(spark: SparkSession, paths: Sequence[str], column: str = "_inge
                 if part:
                     out.append(unquote(part.group(1)))
                     continue
-                if uri.startswith("file:") and not uri.startswith("file://"):
-                    uri = "file://" + uri[len("file:"):]
-                fs, path = pafs.FileSystem.from_uri(uri)
+                local = "file://" + uri[len("file:"):] if uri.startswith("file:") and not uri.startswith("file://") else uri
+                fs, path = pafs.FileSystem.from_uri(local)
                 best = None
                 with fs.open_input_file(path) as f:
                     pf = pq.ParquetFile(f)
-                    names = pf.metadata.schema.names
-                    if column in names:
-                        i = names.index(column)
+                    names_in_file = pf.metadata.schema.names
+                    if column in names_in_file:
+                        i = names_in_file.index(column)
                         for rg in range(pf.metadata.num_row_groups):
                             st = pf.metadata.row_group(rg).column(i).statistics
                             if st is not None and st.has_min_max:
@@ -161,15 +164,29 @@ def newest_value(spark: SparkSession, paths: Sequence[str], column: str = "_inge
                             if v is not None and (best is None or v > best):
                                 best = v
                 out.append(best)
-            yield pd.DataFrame({"newest": pd.Series(out, dtype="object")})
+            yield pd.DataFrame({"path": batch["path"], "length": batch["length"], "newest": pd.Series(out, dtype="object")})
+
+    rows = files.mapInPandas(footers, "path string, length long, newest string").collect()
+    facts: dict[str, tuple[int, str | None]] = {t: (0, None) for t in names}
+    for r in rows:
+        for t in names:
+            if f"/{t}.parquet" in r.path:
+                size, newest = facts[t]
+                if r.newest is not None and (newest is None or r.newest > newest):
+                    newest = r.newest
+                facts[t] = (size + int(r.length), newest)
+    return facts
+
 
-    return files.mapInPandas(newest, "newest string").agg(F.max("newest")).first()[0]
+def landed_bytes(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, int]:
+    """Bytes of Parquet files per landed table."""
+    return {t: size for t, (size, _) in file_facts(spark, root, tables).items()}
 
 
 def landing_clock(spark: SparkSession, root: str, tables: Iterable[str]) -> str | None:
     """Newest landing run id over the given version-log tables, read from file footers."""
-    paths = [table_path(root, t) for t in tables]
-    return newest_value(spark, paths, "_ingested_at") if paths else None
+    newest = [n for _, n in file_facts(spark, root, tables).values() if n is not None]
+    return max(newest) if newest else None
 
 
 def clock_date(spark: SparkSession, root: str, tables: Iterable[str]) -> dt.date:
