@@ -48,29 +48,41 @@ def neighbor_in_order(
     or a shared name holding a large share of all rows) would be sorted by a
     single task. Here each group is cut into buckets by ``bucket``, which must
     be a non-decreasing function of ``order_by`` (for example the hour of a
-    timestamp). The neighbour is taken inside each (group, bucket) window; the
-    one row per bucket that lacks it reads the first (or last) row of the
-    adjacent non-empty bucket of the same group from a small per-bucket
-    summary, joined back on (group, bucket). Everything is deterministic, so
-    a recomputed task gives the same answer. ``order_by`` columns must not be
-    NULL; rows tied on all of them are ordered arbitrarily.
+    timestamp). The neighbour is taken inside each (group, bucket) window.
+    The first (or last) row of every bucket, one row per bucket, forms a small
+    summary in which each bucket looks up its adjacent non-empty bucket; the
+    one row per bucket that lacks a neighbour reads it from there. The
+    summary is derived from the same windowed rows and joined back with a
+    NULL-safe key, so the input is scanned and shuffled once. ``order_by``
+    columns must not be NULL, and rows tied on all of them must carry equal
+    ``value``.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
     nxt = direction == "next"
-    cut = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
-    near = F.lead(value).over(w) if nxt else F.lag(value).over(w)
-    has_near = (F.lead(F.lit(1)).over(w) if nxt else F.lag(F.lit(1)).over(w)).isNotNull()
-    inner = cut.withColumn(out, near).withColumn("_has_near", has_near)
-
-    ordered = F.struct(*[F.col(c) for c in order_by], F.col(value).alias("_v"))
-    edge = F.min(ordered) if nxt else F.max(ordered)
-    summary = cut.groupBy(*partition_by, "_bucket").agg(edge.alias("_edge"))
+    lead_one = F.lead(F.lit(1)).over(w).isNotNull()
+    lag_one = F.lag(F.lit(1)).over(w).isNotNull()
+    inner = df.withColumn("_bucket", bucket).select(
+        "*",
+        (F.lead(value) if nxt else F.lag(value)).over(w).alias(out),
+        (lead_one if nxt else lag_one).alias("_has_near"),
+        # The row an adjacent bucket needs: its first row (for next) or last row (for previous).
+        (~lag_one if nxt else ~lead_one).alias("_is_edge"),
+    )
     ws = Window.partitionBy(*partition_by).orderBy("_bucket")
-    adjacent = F.lead("_edge").over(ws) if nxt else F.lag("_edge").over(ws)
-    summary = summary.select(*partition_by, "_bucket", adjacent.getField("_v").alias("_adjacent"))
-
-    joined = inner.join(summary, [*partition_by, "_bucket"], "left")
+    edges = inner.filter(F.col("_is_edge")).select(*partition_by, "_bucket", F.col(value).alias("_edge_value"))
+    adjacent = edges.select(
+        *[F.col(c).alias(f"_s_{c}") for c in partition_by],
+        F.col("_bucket").alias("_s_bucket"),
+        (F.lead("_edge_value") if nxt else F.lag("_edge_value")).over(ws).alias("_adjacent"),
+    )
+    keys = [inner[c].eqNullSafe(adjacent[f"_s_{c}"]) for c in partition_by] + [inner["_bucket"].eqNullSafe(adjacent["_s_bucket"])]
+    cond = keys[0]
+    for k in keys[1:]:
+        cond = cond & k
+    joined = inner.join(adjacent, cond, "left")
     filled = F.when(F.col("_has_near"), F.col(out)).otherwise(F.col("_adjacent"))
-    return joined.withColumn(out, filled).drop("_bucket", "_has_near", "_adjacent")
+    return joined.withColumn(out, filled).drop(
+        "_bucket", "_has_near", "_is_edge", "_adjacent", "_s_bucket", *[f"_s_{c}" for c in partition_by]
+    )
