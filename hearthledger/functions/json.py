@@ -19,12 +19,13 @@ def valid_json(c: Column | str) -> Column:
 def json_text(c: Column | str, path: str) -> Column:
     """Value at a ``$.a.b`` path as unquoted text.
 
-    NULL when the column is NULL, empty, malformed or lacks the path. The JSON
-    is validated first, because a streaming extractor would otherwise return a
-    field that precedes the point where truncated text breaks off.
+    NULL when the column is NULL, empty, malformed (including truncated) or
+    lacks the path, or when the value is JSON null. The text is parsed once
+    into a variant (several fields of one column share the parse through
+    common-subexpression elimination) and fields are read from the binary
+    variant, not re-parsed.
     """
-    t = _col(c)
-    return F.when(F.try_parse_json(t).isNotNull(), F.get_json_object(t, path))
+    return F.try_variant_get(F.try_parse_json(_col(c)), path, "string")
 
 
 def json_fragment(c: Column | str, path: str) -> Column:
