@@ -39,11 +39,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     When the session names none (a local run or a test) a fresh local folder
     is set as the checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the setting as given.
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="hearthledger-checkpoints-")
     sc.setCheckpointDir(configured)
