@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each gold mart and dimension holds.
+"""Expected-result SQL (DuckDB dialect) stating what each gold mart and dimension holds.
 
 The as-of date is the UTC date of the newest landing run, as in the jobs.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the finance and operations reports."""
+"""Expected-result SQL (DuckDB dialect) for the finance and operations reports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact sensor statistics."""
+"""Expected-result SQL (DuckDB dialect) for the exact sensor statistics."""
 
 from __future__ import annotations
 

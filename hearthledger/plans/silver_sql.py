@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each silver table holds.
+"""Expected-result SQL (DuckDB dialect) stating what each silver table holds.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names (``fin_transactions`` ...). Tests run them next to the

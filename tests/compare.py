@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with reference SQL run in DuckDB."""
+"""Bag comparison of Spark results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

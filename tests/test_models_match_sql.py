@@ -1,4 +1,4 @@
-"""Silver models and gold marts equal their reference SQL on the sf0.01 and odd tables."""
+"""Silver models and gold marts equal their expected-result SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, name, folder):
+def test_job_equals_expected_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")

@@ -1,4 +1,4 @@
-"""Reports and exact sensor statistics equal their reference SQL."""
+"""Reports and exact sensor statistics equal their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_equals_reference_sql(spark, name, folder):
+def test_report_equals_expected_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
