@@ -218,11 +218,14 @@ def savings_balance(
             "_milli": milliunits("balance"),
         }
     )
+    # Buckets follow the order: the month, then the first two characters of the budget id,
+    # so a name shared by many budgets is split within each month as well.
+    bucket = F.concat(F.col("_month_order").cast("string"), F.lit("|"), F.substring("budget_id", 1, 2))
     ordered = neighbor_in_order(
         kept,
         ["budget_name", "category_name"],
         ["_month_order", "budget_id", "category_id"],
-        F.col("_month_order"),
+        bucket,
         "_milli",
         "_previous",
         direction="previous",
