@@ -1,7 +1,10 @@
 """Job entry points: each takes a session and a landing root and returns a DataFrame.
 
-The landing root holds one ``<table>.parquet`` per landed table. Jobs are lazy:
-they build the plan and leave the action (write, count, collect) to the caller.
+The landing root holds one ``<table>.parquet`` per landed table. Most jobs are
+lazy: they build the plan and leave the action (write, count, collect) to the
+caller. The net worth mart and the refresh runs write their tables under the
+session's warehouse folder (``hearthledger.warehouse.dir``) and return what
+they wrote.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.plans import checks, gold, refresh, reports, sensors
 from hearthledger.plans.warehouse import Warehouse
-from hearthledger.sources.landing import read_landed
+from hearthledger.sources.landing import read_landed, write_table
 from hearthledger.operators import null_profile
 from hearthledger.session import warehouse_dir
 
@@ -92,8 +95,13 @@ def expenses(spark: SparkSession, root: str, since: dt.date = gold.DEFAULT_SINCE
 
 
 def net_worth(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Net worth mart keyed by account name."""
-    return Warehouse(spark, root).net_worth(as_of)
+    """Net worth mart keyed by account name, written as the new version of the gold table.
+
+    The mart is written under the session's warehouse folder, replacing the
+    previous version for readers, and the written table is returned.
+    """
+    mart = Warehouse(spark, root).net_worth(as_of)
+    return spark.read.parquet(write_table(mart, warehouse_dir(spark), "gold", "net_worth"))
 
 
 def net_worth_by_account_id(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
