@@ -14,6 +14,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables(folder: str) -> str:
+    """A table set under the data folder; skips the test when that set is not there."""
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="hearthledger-test-ckpt-")

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthledger import jobs
 from hearthledger.plans.warehouse import Warehouse
-from tests.conftest import data_root
+from tests.conftest import tables
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_payees_within_error(spark, folder):
-    root = os.path.join(data_root(), folder)
+    root = tables(folder)
     est = jobs.distinct_payees_approx(spark, root)
     t = Warehouse(spark, root).transactions_unnamed
     exact = (
@@ -35,7 +34,7 @@ def test_distinct_payees_within_error(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_percentiles_rank_within_one_percent(spark, folder):
-    root = os.path.join(data_root(), folder)
+    root = tables(folder)
     out = {(r.entity_id, r.day): r for r in jobs.sensor_daily_percentiles(spark, root).collect()}
     st = Warehouse(spark, root).sensor_states.filter(
         F.col("state_numeric").isNotNull() & F.col("last_updated_at").isNotNull()
