@@ -226,7 +226,8 @@ def invoice_aging(invoices: DataFrame, as_of: dt.date) -> DataFrame:
     for bound, label in AGING_BUCKETS:
         bucket = bucket.when(days <= bound, F.lit(label))
     bucket = bucket.otherwise(F.lit("90+"))
+    # Summing as decimals makes the total exact and independent of row order.
     return open_.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.sum("balance").alias("open_balance"),
+        F.sum(F.col("balance").cast("decimal(38,10)")).cast("double").alias("open_balance"),
     )
