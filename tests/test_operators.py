@@ -186,3 +186,30 @@ def test_incremental_fold_is_idempotent_and_newest_wins(spark):
     assert incremental.fold_increment(spark, state, older, buckets=4) == 0
     got = sorted((r.id, r.amount) for r in incremental.read_state(spark, state, schema).collect())
     assert got == [("t", 2), ("u", 9)]
+
+
+def test_small_building_blocks(spark):
+    import datetime as dt
+
+    from hearthledger.functions import format_run_ts, storage_key
+    from hearthledger.operators import conform, day_spine, earliest, first_period, month_spine, period_totals
+
+    df = spark.createDataFrame(
+        [("a", dt.date(2026, 1, 5), 10), ("a", dt.date(2026, 1, 20), 5), ("a", dt.date(2026, 3, 1), 1), ("b", None, 7)],
+        "k string, d date, v long",
+    )
+    totals = sorted((r.k, r.m, r.total) for r in period_totals(df, ["k"], "d", "v", "m", "total").collect() if r.m)
+    assert totals == [("a", dt.date(2026, 1, 1), 15), ("a", dt.date(2026, 3, 1), 1)]
+    firsts = {r.k: r.first for r in first_period(df.withColumn("m", F.trunc("d", "MM")), ["k"], "m", "first").collect()}
+    assert firsts == {"a": dt.date(2026, 1, 1), "b": None}
+    assert earliest(df, "d") == dt.date(2026, 1, 5) and earliest(df.limit(0), "d") is None
+    months = [r.month for r in month_spine(df.withColumn("m", F.trunc("d", "MM")), "m", dt.date(2026, 4, 9)).collect()]
+    assert months == [dt.date(2026, m, 1) for m in range(1, 5)]
+    assert month_spine(df.withColumn("m", F.trunc("d", "MM")), "m", dt.date(2025, 1, 1)).count() == 0
+    assert day_spine(spark, dt.date(2026, 2, 27), dt.date(2026, 3, 2)).count() == 3
+    renamed = conform(df, {"key": "k", "double_v": F.col("v") * 2})
+    assert renamed.columns == ["key", "double_v"]
+    r = spark.createDataFrame([("sensor.a_b",)], "e string").select(
+        storage_key("e"), format_run_ts(F.lit("2026-03-01 10:11:12").cast("timestamp_ntz"))
+    ).first()
+    assert tuple(r) == ("sensor_a_b", "20260301T101112Z")
