@@ -30,7 +30,7 @@ def hourly_stats(states: DataFrame) -> DataFrame:
 def state_durations(states: DataFrame, period_end: dt.datetime = DEFAULT_PERIOD_END) -> DataFrame:
     """Seconds each sensor held each state: until its next report, the last one until ``period_end``.
 
-    The next report is found with :func:`neighbor_in_order` over hourly
+    The next report is found with :func:`neighbor_in_order` over minute
     buckets, so one very busy sensor is split over many tasks instead of one.
     """
     end = F.lit(period_end).cast("timestamp")
@@ -38,8 +38,10 @@ def state_durations(states: DataFrame, period_end: dt.datetime = DEFAULT_PERIOD_
         "entity_id", F.coalesce(F.col("state"), F.lit("")).alias("_state_order"), "state",
         F.unix_micros("last_updated_at").alias("_t"),
     )
-    hour = F.floor(F.col("_t") / F.lit(3_600_000_000))
-    with_next = neighbor_in_order(reports, ["entity_id"], ["_t", "_state_order"], hour, "_t", "_next_t", "next")
+    # Minute buckets: a bucket holds at most a minute of one sensor's reports, and the
+    # per-sensor summary at most one row per minute of the period, however busy the sensor.
+    minute = F.floor(F.col("_t") / F.lit(60_000_000))
+    with_next = neighbor_in_order(reports, ["entity_id"], ["_t", "_state_order"], minute, "_t", "_next_t", "next")
     held_micros = F.coalesce(F.col("_next_t"), F.unix_micros(end)) - F.col("_t")
     return with_next.groupBy("entity_id", "state").agg(
         (F.sum(held_micros) / F.lit(1_000_000.0)).alias("seconds"),
