@@ -32,13 +32,42 @@ def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame
     return spark.createDataFrame(rows, "entity string, run_id string, rows_landed bigint")
 
 
+LANDING_CALL = "_landed_in"
+
+
 def _land(df: DataFrame, folder: str, run_ts: str) -> int:
-    """Append a stamped batch; returns the rows landed (an empty batch writes nothing)."""
-    written = versions.write_slots(df, folder, "_ingested_at")
+    """Append a stamped batch as the landing call ``run_ts``; returns the rows landed.
+
+    The call is the unit of writing (one partition per call, replaced if the
+    call is rerun); each row keeps its own ``_ingested_at``. An empty batch
+    writes nothing.
+    """
+    written = versions.write_slots(df.withColumn(LANDING_CALL, F.lit(run_ts)), folder, LANDING_CALL)
     if written is None:
         return 0
     # Counting the attempt just written reads only its Parquet footers.
-    return df.sparkSession.read.parquet(f"{written}/_ingested_at={run_ts}").count()
+    return df.sparkSession.read.parquet(written).count()
+
+
+def read_landing(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """An entity's rows landed by these runs, in its declared schema."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    with_call = StructType(schema.fields + [StructField(LANDING_CALL, StringType(), True)])
+    return versions.read_slots(spark, folder, with_call, LANDING_CALL).drop(LANDING_CALL)
+
+
+def _stamp_runs(df: DataFrame, run_ts: str, **extra: str) -> DataFrame:
+    """Stamp records with the landing run, keeping the run id of records that carry their own.
+
+    Responses fetched by earlier runs and landed together keep the run that
+    fetched them, so one key still has one version per run.
+    """
+    own = "_ingested_at" in df.columns
+    stamped = stamp(df.withColumnRenamed("_ingested_at", "_fetched_in") if own else df, run_ts, **extra)
+    if own:
+        stamped = stamped.withColumn("_ingested_at", F.coalesce(F.col("_fetched_in"), F.col("_ingested_at"))).drop("_fetched_in")
+    return stamped
 
 
 def budget_source_landing(
@@ -52,8 +81,9 @@ def budget_source_landing(
 
     ``documents`` has ``budget_id``, ``server_knowledge`` and a ``budget``
     struct holding the entity arrays and a ``months`` array whose elements
-    nest their ``categories``. A missing or non-integer cursor means a full
-    load. Cursors keep budgets not seen in this run.
+    nest their ``categories``; an optional ``_ingested_at`` names the run that
+    fetched each document (else ``run_ts``). A missing or non-integer cursor
+    means a full load. Cursors keep budgets not seen in this run.
     """
     checkpoint_dir(spark)
     saved = load_cursors(spark, cursors, "budgeting").select(
@@ -64,17 +94,19 @@ def budget_source_landing(
     docs = documents.join(saved, "budget_id", "left").filter(
         F.col("_cursor").isNull() | (F.col("server_knowledge") > F.col("_cursor"))
     ).checkpoint()
-    flat = docs.select("budget_id", "server_knowledge", "budget.*")
+    carry = ["budget_id"] + (["_ingested_at"] if "_ingested_at" in docs.columns else [])
+    flat = docs.select(*carry, "server_knowledge", "budget.*")
     counts = []
-    entities = split_entities(flat, BUDGET_ENTITIES, ["budget_id"])
-    for name, records in entities.items():
-        batch = stamp(records.withColumnRenamed("budget_id", "_budget_id"), run_ts)
+
+    def land(name: str, records: DataFrame) -> None:
+        batch = _stamp_runs(records.withColumnRenamed("budget_id", "_budget_id"), run_ts)
         counts.append((name, run_ts, _land(batch, f"{landing}/{name}", run_ts)))
+
+    for name, records in split_entities(flat, BUDGET_ENTITIES, carry).items():
+        land(name, records)
     if "months" in flat.columns:
-        months = parent_rows(flat, "months", ["categories"], ["budget_id"])
-        counts.append(("months", run_ts, _land(stamp(months.withColumnRenamed("budget_id", "_budget_id"), run_ts), f"{landing}/months", run_ts)))
-        cms = flatten_children(flat, "months", "categories", "month", "_month", ["budget_id"])
-        counts.append(("category_months", run_ts, _land(stamp(cms.withColumnRenamed("budget_id", "_budget_id"), run_ts), f"{landing}/category_months", run_ts)))
+        land("months", parent_rows(flat, "months", ["categories"], carry))
+        land("category_months", flatten_children(flat, "months", "categories", "month", "_month", carry))
     new = docs.groupBy("budget_id").agg(F.max("server_knowledge").cast("string").alias("cursor_value"))
     old = load_cursors(spark, cursors, "budgeting").select(F.col("cursor_key").alias("budget_id"), "cursor_value")
     merged = merge_cursors(old, new, ["budget_id"], "cursor_value", keep_unseen=True)
@@ -92,8 +124,9 @@ def accounting_landing(
     """Land accounting records updated strictly after their entity's cursor, then advance the cursors.
 
     ``records`` maps entity names to their fetched records (with ``MetaData``
-    JSON). The new cursor is the newest ``LastUpdatedTime`` landed; an entity
-    with nothing new keeps its previous cursor. The saved set replaces the old.
+    JSON, and optionally the ``_ingested_at`` of the run that fetched them).
+    The new cursor is the newest ``LastUpdatedTime`` landed; an entity with
+    nothing new keeps its previous cursor. The saved set replaces the old.
     """
     checkpoint_dir(spark)
     saved = load_cursors(spark, cursors, "accounting").select(
@@ -105,7 +138,7 @@ def accounting_landing(
         updated = try_instant(json_text("MetaData", "$.LastUpdatedTime"))
         tagged = df.withColumn("entity", F.lit(entity))
         changed = changed_since(tagged, saved, "entity", updated).drop("entity")
-        batch = stamp(changed, run_ts).checkpoint()
+        batch = _stamp_runs(changed, run_ts).checkpoint()
         counts.append((entity, run_ts, _land(batch, f"{landing}/{entity}", run_ts)))
         newest.append(
             batch.select(F.lit(entity).alias("entity"), updated.alias("_ts"))
@@ -140,15 +173,17 @@ def time_tracking_landing(
 ) -> DataFrame:
     """Land a full snapshot: every activity, tagged by its list, and every entry started since ``start``.
 
-    Nested values are encoded as JSON text before landing.
+    Nested values are encoded as JSON text before landing. Records that carry
+    the ``_ingested_at`` of the snapshot that fetched them keep it.
     """
-    acts = tagged_union(activity_lists, ACTIVITY_LISTS, "status")
+    carry = ["_ingested_at"] if "_ingested_at" in activity_lists.columns else []
+    acts = tagged_union(activity_lists, ACTIVITY_LISTS, "status", carry)
     started = try_local_ts(F.col("duration.startedAt")) if dict(entries.dtypes).get("duration", "").startswith("struct") \
         else try_local_ts(json_text("duration", "$.startedAt"))
     snap = encode_nested(snapshot_range(entries, started, start, as_of))
     counts = [
-        ("activities", run_ts, _land(stamp(encode_nested(acts), run_ts), f"{landing}/activities", run_ts)),
-        ("time_entries", run_ts, _land(stamp(snap, run_ts), f"{landing}/time_entries", run_ts)),
+        ("activities", run_ts, _land(_stamp_runs(encode_nested(acts), run_ts), f"{landing}/activities", run_ts)),
+        ("time_entries", run_ts, _land(_stamp_runs(snap, run_ts), f"{landing}/time_entries", run_ts)),
     ]
     return _summary(spark, counts)
 
