@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,28 +35,58 @@ GOLD_ORDER = [
 ]
 
 
-def write_silver(spark: SparkSession, root: str, warehouse: str) -> tuple[Warehouse, list[tuple[str, int]]]:
-    """Write every silver table; returns a warehouse view over the written tables and row counts."""
-    built = Warehouse(spark, root)
-    written = Warehouse(spark, root)
-    counts: list[tuple[str, int]] = []
+def _write_all(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str, layer: str, parallelism: int) -> dict[str, tuple[DataFrame, int]]:
+    """Write independent tables as concurrent Spark jobs; returns each table read back and its row count.
+
+    Jobs submitted from several threads share the cluster, so small tables do
+    not leave executors idle while a large one is written.
+    """
 
-    def put(name: str, df: DataFrame) -> None:
+    def one(name: str) -> tuple[str, DataFrame, int]:
         # Read back the version just written; counting Parquet reads only its footers.
-        back = spark.read.parquet(write_table(df, warehouse, "silver", name))
-        written.use(**{name: back})
-        counts.append((name, back.count()))
-
-    for name in SILVER_FIRST:
-        put(name, getattr(built, name))
-    put("categories", silver.categories(built.landed("fin_categories"), written.category_groups))
-    put("category_months", silver.category_months(built.landed("fin_category_months"), written.category_groups))
-    put(
-        "transactions",
-        silver.transactions(built.landed("fin_transactions"), written.accounts, written.payees, written.categories),
+        back = spark.read.parquet(write_table(frames[name], warehouse, layer, name))
+        return name, back, back.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(one, list(frames)))
+    return {name: (back, n) for name, back, n in done}
+
+
+def write_silver(
+    spark: SparkSession, root: str, warehouse: str, parallelism: int = 4
+) -> tuple[Warehouse, list[tuple[str, int]]]:
+    """Write every silver table; returns a warehouse view over the written tables and row counts.
+
+    Tables that look names up in others are written after them and read the
+    written versions.
+    """
+    built = Warehouse(spark, root)
+    written = Warehouse(spark, root)
+    results: dict[str, tuple[DataFrame, int]] = {}
+
+    def stage(frames: dict[str, DataFrame]) -> None:
+        out = _write_all(spark, frames, warehouse, "silver", parallelism)
+        for name, (back, _) in out.items():
+            written.use(**{name: back})
+        results.update(out)
+
+    stage({name: getattr(built, name) for name in SILVER_FIRST})
+    groups = written.dim("category_groups")
+    stage(
+        {
+            "categories": silver.categories(built.landed("fin_categories"), groups),
+            "category_months": silver.category_months(built.landed("fin_category_months"), groups),
+        }
+    )
+    stage(
+        {
+            "transactions": silver.transactions(
+                built.landed("fin_transactions"), written.dim("accounts"), written.dim("payees"), written.dim("categories")
+            )
+        }
     )
     written.use(transactions_unnamed=written.transactions)
-    return written, counts
+    return written, [(name, results[name][1]) for name in SILVER_ORDER]
 
 
 def write_gold(
@@ -64,15 +95,11 @@ def write_gold(
     warehouse: str,
     as_of: dt.date,
     since: dt.date = gold.DEFAULT_SINCE,
+    parallelism: int = 4,
 ) -> tuple[list[tuple[str, int]], dict[str, DataFrame]]:
     """Write every gold table from ``wh``; returns row counts and the written tables read back."""
-    tables = wh.gold_tables(as_of, since)
-    counts: list[tuple[str, int]] = []
-    written: dict[str, DataFrame] = {}
-    for name in GOLD_ORDER:
-        written[name] = spark.read.parquet(write_table(tables[name], warehouse, "gold", name))
-        counts.append((name, written[name].count()))
-    return counts, written
+    out = _write_all(spark, wh.gold_tables(as_of, since), warehouse, "gold", parallelism)
+    return [(name, out[name][1]) for name in GOLD_ORDER], {name: out[name][0] for name in GOLD_ORDER}
 
 
 def silver_refresh(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
