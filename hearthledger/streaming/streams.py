@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hearthledger.sources.schemas import flat_schema
 
-from hearthledger.functions import hour_start_utc, try_instant, utc_date
+from hearthledger.functions import from_milliunits, hour_start_utc, parse_run_ts, try_date_text, try_instant, utc_date
 from hearthledger.plans import gold, silver
 from hearthledger.plans.sensors import hourly_stats
 from hearthledger.streaming.changelog import read_current, read_log, write_epoch
@@ -123,10 +123,22 @@ def expenses_stream(
     the change log keyed by transaction, so the mart is the live rows of the
     newest entry per transaction.
     """
-    latest = latest_stream(file_stream(spark, source, schema, 1), TXN_KEYS, "_ingested_at")
+    # Only the columns the mart needs are kept in the state store (memos can be long).
+    needed = ["id", "_budget_id", "_ingested_at", "date", "amount", "flag_color", "payee_id", "category_id", "deleted"]
+    latest = latest_stream(file_stream(spark, source, schema, 1).select(*needed), TXN_KEYS, "_ingested_at")
 
     def to_rows(batch: DataFrame) -> DataFrame:
-        typed = silver.transactions_typed(batch)
+        typed = batch.select(
+            F.col("id").alias("transaction_id"),
+            F.col("_budget_id").alias("budget_id"),
+            try_date_text("date").alias("transaction_date"),
+            from_milliunits("amount").alias("amount"),
+            "flag_color",
+            "payee_id",
+            "category_id",
+            F.col("deleted").alias("is_deleted"),
+            parse_run_ts("_ingested_at").alias("ingested_at"),
+        )
         rows = gold.expense_rows(typed, cats, budgets, payees, since).select(
             "budget_id", "transaction_id",
             F.col("budget_name").alias("budget"), F.col("category_group_name").alias("category_group"),
