@@ -42,6 +42,9 @@ def _land(df: DataFrame, folder: str, run_ts: str) -> int:
     call is rerun); each row keeps its own ``_ingested_at``. An empty batch
     writes nothing.
     """
+    # Landing batches are checkpointed, so the emptiness check is cheap.
+    if df.isEmpty():
+        return 0
     written = versions.write_slots(df.withColumn(LANDING_CALL, F.lit(run_ts)), folder, LANDING_CALL)
     if written is None:
         return 0

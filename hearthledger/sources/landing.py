@@ -79,6 +79,10 @@ def write_bronze(df: DataFrame, folder: str, run_column: str = "_ingested_at") -
     that run for readers (the newer committed attempt wins); earlier runs are
     untouched and no file is ever deleted. Returns whether anything was written.
     """
+    # An empty batch must not even leave an uncommitted folder behind; the
+    # check stops at the first row.
+    if df.isEmpty():
+        return False
     return versions.write_slots(df, folder, run_column) is not None
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,21 +81,33 @@ def read_whole(spark: SparkSession, folder: str, schema: StructType | None = Non
 def write_slots(df: DataFrame, folder: str, slot_col: str, partition_by: tuple[str, ...] = ()) -> str | None:
     """Write ``df`` partitioned by ``slot_col`` as a new attempt and commit each slot it holds.
 
-    Returns the attempt folder, or ``None`` when ``df`` is empty (nothing is
-    written or committed). Slots already committed are replaced for readers;
-    other slots are untouched. ``partition_by`` adds partition columns below
-    the slot, so readers can prune on them.
+    ``df`` is computed once, by the write. Returns the attempt folder, or
+    ``None`` when ``df`` was empty (nothing is committed, so readers never see
+    the attempt). Slots already committed are replaced for readers; other
+    slots are untouched. ``partition_by`` adds partition columns below the
+    slot, so readers can prune on them.
     """
-    slots = [r[0] for r in df.select(F.col(slot_col).cast("string")).distinct().collect()]
-    if not slots:
-        return None
     attempt = new_id()
     path = f"{folder}/attempt={attempt}"
     df.write.mode("errorifexists").partitionBy(slot_col, *partition_by).parquet(path)
+    # The slots written are read off the new files' folder names (a listing, no data pass).
+    slots = written_slots(df.sparkSession, path, slot_col)
+    if not slots:
+        return None
     _commit(df.sparkSession, folder, slots, attempt)
     return path
 
 
+def written_slots(spark: SparkSession, path: str, slot_col: str) -> list[str]:
+    """Slot values present in a freshly written attempt folder, from its file paths."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return []
+    pattern = re.compile(rf"/{re.escape(slot_col)}=([^/]+)/")
+    return sorted({unquote(m.group(1)) for f in files if (m := pattern.search(f))})
+
+
 def read_slots(spark: SparkSession, folder: str, schema: StructType, slot_col: str) -> DataFrame:
     """Rows of the newest committed attempt of every slot, in ``schema`` (which includes ``slot_col``)."""
     latest = latest_attempts(spark, folder)
