@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hearthledger import jobs
-from hearthledger.plans import reports_sql, sensors_sql
+from hearthledger.plans import checks_sql, reports_sql, sensors_sql
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import data_root
 
@@ -26,6 +26,8 @@ CASES = {
     "null_rate_profile": reports_sql.NULL_RATE_PROFILE_SQL,
     "sensor_hourly_stats": sensors_sql.SENSOR_HOURLY_STATS_SQL,
     "sensor_state_durations": sensors_sql.SENSOR_STATE_DURATIONS_SQL,
+    "finance_tests": checks_sql.FINANCE_TESTS_SQL,
+    "silver_key_check": checks_sql.SILVER_KEY_CHECK_SQL,
 }
 
 
