@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.tables import stored
 
+# Keys are dealt into so many classes, each with its own choice of pivots, so
+# that a member of a large group meets several others.
+PIVOTS = 4
+
 
 def connected(edges: DataFrame) -> DataFrame:
     """Smallest member of each item's connected group.
@@ -53,20 +57,27 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    tiles: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame]
+    tiles: DataFrame,
+    sketches: DataFrame,
+    near: Callable[[str, str], Column],
+    close: Callable[[str, str], Column],
+    verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Groups of items linked directly or through others, as ``connected`` returns them.
 
-    ``tiles`` has a row per item and key: key, node (long), band (int) and
-    other attributes of the item. Items are compared within a band and with
-    the next lower one. ``near(x, y)`` is a cheap condition on the attributes
-    of two rows with the aliases x and y that every linked pair meets.
+    ``tiles`` has a row per item and key: key, node (long), band (int), before
+    (the item's preceding key in an order that all items share, else null)
+    and other attributes. Items are compared within a band and with the next
+    lower one. ``near(x, y)`` is a condition on these attributes, for two
+    rows with the aliases x and y, that every linked pair meets; ``close`` is
+    one on the columns of ``sketches``, which has one small row per node.
     ``verify`` takes distinct pairs (a, b) and keeps those truly linked.
     """
     by_key = W.partitionBy("key")
     by_band = by_key.orderBy("band")
     rest = [c for c in tiles.columns if c != "key"]
-    item = F.struct("node", *[c for c in rest if c != "node"])
+    order = F.xxhash64("node", F.pmod("key", F.lit(PIVOTS)))
+    item = F.struct(order.alias("order"), "node", *[c for c in rest if c != "node"])
     tiles = stored(
         tiles.withColumns(
             {
@@ -81,25 +92,34 @@ def linked_groups(
         "tiles",
     )
     pivots = tiles.select(item.alias("x"), F.explode(F.array("pivot", "below")).alias("y")).where("x.node <> y.node")
-    stars = stored(
-        verify(
-            pivots.where(near("x", "y"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct()
-        ),
-        "links",
+    pairs = (
+        pivots.where(near("x", "y"))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
     )
+    stars = stored(verify(pairs), "links")
     roots = connected(stars)
-    grouped = tiles.drop("pivot", "below").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = stored(
-        grouped.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)})
-        .where("low <> high")
-        .drop("low", "high"),
-        "mixed",
+    grouped = (
+        tiles.drop("pivot", "below")
+        .join(roots, "node", "left")
+        .join(sketches, "node")
+        .withColumn("root", F.coalesce("root", "node"))
     )
+    mixed = grouped.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)}).where("low <> high")
+    # Two items that also share the key before this one have met there.
+    met = F.coalesce(F.col("x.before") == F.col("y.before"), F.lit(False))
+    apart = F.col("x.root") < F.col("y.root")
     pairs = (
         mixed.alias("x")
-        .join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & F.abs(F.col("x.band") - F.col("y.band")).between(0, 1) & near("x", "y"))
+        .join(
+            mixed.alias("y"),
+            (F.col("x.key") == F.col("y.key"))
+            & apart
+            & ~met
+            & F.abs(F.col("x.band") - F.col("y.band")).between(0, 1)
+            & near("x", "y")
+            & close("x", "y"),
+        )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
     )

@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthledger.llm.licenses import scanned
+from hearthledger.llm.lines import without_repeated_lines
+from hearthledger.llm.mixing import mixed
 from hearthledger.llm.ngram_join import ngram_groups
 from hearthledger.llm.packing import pack
+from hearthledger.llm.quality import judged
 from hearthledger.llm.repeats import without_repeats
+from hearthledger.llm.toxicity import scored, train
 from hearthledger.llm.vector_search import top_inner_products
+from hearthledger.llm.warc import archived
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +47,52 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document loses to earlier copies of its 20-word passages, and a hash of the rest."""
     found = without_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict of each document."""
+    found = judged(table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence labels found in each document."""
+    return scanned(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
+    weights = train(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    return scored(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+# Shares of the training mix; sources weigh alike within a language.
+MIX = {"form": {"long": 0.7, "short": 0.3}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+
+
+def with_form(docs: DataFrame) -> DataFrame:
+    """Add the topmost level of the mix: long or short texts."""
+    return docs.withColumn("form", F.when(F.length("text") >= 2000, "long").otherwise("short"))
+
+
+def training_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Documents chosen, some more than once, so that text forms, languages and sources reach their weights."""
+    return mixed(with_form(table(spark, root, "documents")), ["form", "lang", "source"], MIX)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that nearly repeat an earlier one."""
+    return without_repeated_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The capture index of all pages, read back from the archives they were written to."""
+    # Pages carry no time of capture; they were fetched one a second in the order of their ids.
+    second = F.timestamp_seconds(F.lit(1767225600) + F.col("page_id"))
+    captured = F.date_format(F.to_utc_timestamp(second, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    found = archived(table(spark, root, "pages").withColumn("captured", captured))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return found.select(*first, "url_key", "captured", "archive")

@@ -13,6 +13,7 @@ exact intersection of the sorted arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +24,25 @@ from hearthledger.llm.groups import linked_groups
 from hearthledger.llm.tables import id_filter, may_hold, stored
 from hearthledger.llm.words import U64, Words, inside, mix, slices, windows
 
-BITMAP_LONGS = 8
+BITMAP_LONGS = 16
+FOLDED = 4
 # Shingles that may count as frequent at once (4 MB); others keep their place in the order.
 MAX_FREQUENT = 500_000
-_COUNTED = 1 << 22
+_COUNTED = 1 << 20
 
 
 def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; a shorter text is one shingle of all its words."""
+    """The sorted distinct shingle hashes of each text; a shorter text is one shingle of all its words.
+
+    Shingles with many letters come first, as those of short words are the
+    ones that unrelated texts share by chance.
+    """
     words = Words(column, lower=True)
     hashes, first = words.hashes(), words.first
     grams = windows(hashes, size)
+    letters = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    letters = np.minimum((letters[size:] - letters[:-size]) >> 1, 63).astype(U64)
+    grams = ((U64(63) - letters) << U64(58)) | (grams >> U64(6))
     out = []
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= size:
@@ -52,14 +61,21 @@ def _node(shingles: np.ndarray) -> int:
         return int(mix(np.array([mix(shingles).sum() + U64(len(shingles))], U64)).view(np.int64)[0])
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash value, set where an odd number of shingles has it."""
+    slots = 64 * BITMAP_LONGS
+    odd = np.bincount((shingles & U64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     values, counts = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, U64), np.zeros(0, int))
     return values[counts > 2], counts[counts > 2]
 
 
 def _describe(size: int):
-    """Rows (doc_id, n, node) of documents, and (null, -count, shingle) of shingles frequent among them."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64())])
+    """Rows (doc_id, n, node, bits) of documents, and (null, -count, shingle, null) of shingles frequent among them."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("bits", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -68,12 +84,15 @@ def _describe(size: int):
 
         def counted() -> pa.RecordBatch:
             values, counts = _frequent(parts)
-            return pa.record_batch([pa.nulls(len(values), pa.int64()), pa.array(-counts), pa.array(values.view(np.int64))], schema=schema)
+            return pa.record_batch([pa.nulls(len(values), pa.int64()), pa.array(-counts), pa.array(values.view(np.int64)), pa.nulls(len(values), schema.field("bits").type)], schema=schema)
 
         for piece in slices(batches, "text"):
             sets = _sets(piece.column("text"), size)
             nodes = [_node(s) if len(s) else None for s in sets]
-            yield pa.record_batch([piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64())], schema=schema)
+            yield pa.record_batch(
+                [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64()))],
+                schema=schema,
+            )
             for s, node in zip(sets, nodes, strict=True):
                 if node is not None and node not in seen:
                     seen.add(node)
@@ -90,7 +109,7 @@ def _describe(size: int):
 
 def _prefixes(size: int, percent: int, frequent: np.ndarray):
     """Rows (key, node, n): the first shingles of each set, so many that similar sets share one."""
-    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("band", pa.int32()), ("n", pa.int32())])
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("band", pa.int32()), ("n", pa.int32()), ("before", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -118,50 +137,29 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray):
                 counts = [len(k) for k in keys]
                 # Sizes of linked sets lie at most one band apart.
                 bands = np.floor(np.log(sizes) / np.log(100 / percent) + 1e-9).astype(np.int32) if percent < 100 else np.array(sizes, np.int32)
+                keys = np.concatenate(keys).view(np.int64)
+                opens = np.zeros(len(keys), bool)
+                opens[np.cumsum(counts) - counts] = True
+                before = pa.array(np.concatenate([keys[:1], keys[:-1]]).astype(np.int32), mask=opens)
                 yield pa.record_batch(
-                    [np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), counts), np.repeat(bands, counts), np.repeat(np.array(sizes, np.int32), counts)],
+                    [keys, np.repeat(np.array(nodes, np.int64), counts), np.repeat(bands, counts), np.repeat(np.array(sizes, np.int32), counts), before],
                     schema=schema,
                 )
 
     return run
 
 
-def _arrays(size: int):
-    """Rows (node, n, bits, shingles) for the exact comparison."""
-    schema = pa.schema([("node", pa.int64()), ("n", pa.int32()), ("bits", pa.list_(pa.int64())), ("shingles", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
-            sets = [s for s in _sets(piece.column("text"), size) if len(s)]
-            bits = []
-            for s in sets:
-                odd = np.bincount((s & U64(64 * BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * BITMAP_LONGS) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            yield pa.record_batch(
-                [
-                    pa.array([_node(s) for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int32()),
-                    pa.array(bits, pa.list_(pa.int64())),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                schema=schema,
-            )
-
-    return run
-
-
-def _linked(percent: int):
+def _linked(size: int, percent: int):
     """Keep the pairs whose sets are similar enough, by intersecting the sorted arrays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for piece in slices(batches, "ta"):
             keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb"), strict=True):
-                s, t = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
+            for s, t in zip(*(_sets(piece.column(c), size) for c in ("ta", "tb")), strict=True):
                 s, t = (s, t) if len(s) <= len(t) else (t, s)
                 both = int((t[np.minimum(np.searchsorted(t, s), len(t) - 1)] == s).sum())
                 keep.append(100 * both >= percent * (len(s) + len(t) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield piece.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -179,34 +177,45 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     are returned as often as they occur. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(docs.mapInArrow(_describe(words), "doc_id long, n long, node long"), "documents")
+    described = stored(docs.mapInArrow(_describe(words), "doc_id long, n long, node long, bits array<long>"), "documents")
     frequent = described.where("n < 0").groupBy("node").agg(F.sum("n").alias("n")).orderBy("n", "node").limit(MAX_FREQUENT)
     frequent = np.sort(frequent.select("node").toArrow().column("node").to_numpy().view(np.uint64))
     described = described.where("n >= 0")
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = stored(
+        described.where("node is not null")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")),
+        "nodes",
+    )
 
     def near(x: str, y: str) -> Column:
         n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
+    def may_link(bits_x: list[Column], bits_y: list[Column], size: Column) -> Column:
+        # Sets differ in at least as many shingles as their bitmaps differ in bits, which bounds the overlap.
+        differ = [F.bit_count(x.bitwiseXOR(y)) for x, y in zip(bits_x, bits_y, strict=True)]
+        return (size - sum(differ[1:], differ[0])) * (100 + percent) >= size * 2 * percent
+
+    # For tiles the bitmaps are folded to a few longs.
+    folded = [reduce(Column.bitwiseXOR, [F.col("bits")[i] for i in range(k, BITMAP_LONGS, FOLDED)]).alias(f"f{k}") for k in range(FOLDED)]
+
+    def close(x: str, y: str) -> Column:
+        return may_link(*([F.col(f"{z}.f{k}") for k in range(FOLDED)] for z in (x, y)), F.col(f"{x}.n") + F.col(f"{y}.n"))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        wanted = docs.where(may_hold(id_filter(ends, "doc_id"), F.col("doc_id")))
-        sets = stored(wanted.mapInArrow(_arrays(words), "node long, n int, bits array<long>, shingles binary"), "sets")
         for end in "ab":
-            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("n").alias(f"n{end}"), F.col("bits").alias(f"bits{end}")), end)
-        size = F.col("na") + F.col("nb")
-        differ = F.aggregate(
-            F.zip_with("bitsa", "bitsb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
-        )
-        pairs = pairs.where((size - differ) * (100 + percent) >= size * 2 * percent).select("a", "b").distinct()
+            pairs = pairs.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "n", "bits")]), end)
+        bits = ([F.col(f"bits_{end}")[i] for i in range(BITMAP_LONGS)] for end in "ab")
+        pairs = stored(pairs.where(may_link(*bits, F.col("n_a") + F.col("n_b"))).select("a", "b", "doc_id_a", "doc_id_b"), "pairs")
+        ends = pairs.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
+        texts = docs.where(may_hold(id_filter(ends, "doc_id"), F.col("doc_id")))
         for end in "ab":
-            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"s{end}")), end)
-        return pairs.mapInArrow(_linked(percent), "a long, b long").distinct()
+            pairs = pairs.join(texts.select(F.col("doc_id").alias(f"doc_id_{end}"), F.col("text").alias(f"t{end}")), f"doc_id_{end}")
+        return pairs.select("a", "b", "ta", "tb").mapInArrow(_linked(words, percent), "a long, b long").distinct()
 
-    tiles = docs.mapInArrow(_prefixes(words, percent, frequent), "key long, node long, band int, n int")
-    groups = nodes.join(linked_groups(tiles, near, verify), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    tiles = docs.mapInArrow(_prefixes(words, percent, frequent), "key long, node long, band int, n int, before int")
+    groups = nodes.select("node", "doc_id").join(linked_groups(tiles, nodes.select("node", *folded), near, close, verify), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (
         described.join(groups.join(smallest, "root").select("node", "component_id"), "node", "left")

@@ -49,7 +49,7 @@ def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     return total, down
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batches' rows in order, in pieces of about ``limit`` bytes of text; a longer text is a piece of its own."""
     for batch in batches:
         if not batch.num_rows:
