@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ WORD_CUT = 64
 # Where no sentence ends, a cut is possible every so many tokens.
 GAP = 128
 _SENTENCE_ENDS = (b".", b"!", b"?", b".\"", "。".encode(), "…".encode())
-_MOST_WORDS = 400_000
+_MOST_WORDS = 1_500_000
 
 
 class _WordIds:
@@ -43,25 +44,43 @@ class _WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.index: dict[bytes, int] = {}
+        # The empty word stands for the end of a text.
+        self.index: dict[bytes, int] = {b"": 0}
         self.counts, self.first, self.flags = np.array([1]), np.array([0]), np.array([2], np.int8)
         self.ids = np.array([self.end_id], np.uint32)
 
+    def _learn(self, new: list[bytes]) -> None:
+        # A full stop or comma after a letter is always a token of its own.
+        closed = [len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122 for w in new]
+        bare = [w[:-1] if c else w for w, c in zip(new, closed, strict=True)]
+        fresh = list({*bare, b".", b","}.difference(self.index))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
+        self._add(fresh, np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32))
+        marked = [w for w, c in zip(new, closed, strict=True) if c]
+        if marked:
+            at = np.fromiter((self.index[w[:-1]] for w in marked), np.int64, len(marked))
+            counts = self.counts[at] + 1
+            ends = np.cumsum(counts)
+            ids = self.ids[np.minimum(np.repeat(self.first[at], counts) + runs(counts), len(self.ids) - 1)]
+            ids[ends - 1] = self.ids[self.first[[self.index[w[-1:]] for w in marked]]]
+            self._add(marked, counts, ids)
+
+    def _add(self, words: list[bytes], counts: np.ndarray, ids: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.counts), len(self.counts) + len(words)), strict=True))
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.flags = np.concatenate([self.flags, np.array([w.endswith(_SENTENCE_ENDS) for w in words], np.int8)])
+        self.ids = np.concatenate([self.ids, ids])
+
     def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the texts one after another, each closed by the end id; the ends of words and what ends there: 2 a text, 1 a sentence."""
         if len(self.index) > _MOST_WORDS:
             self.clear()
-        new = list({w for words in texts for w in words}.difference(self.index))
+        new = list(set().union(*texts).difference(self.index))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            counts = np.array([len(x) for x in found])
-            self.index.update(zip(new, range(len(self.counts), len(self.counts) + len(new)), strict=True))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])
-            self.counts = np.concatenate([self.counts, counts])
-            self.flags = np.concatenate([self.flags, np.array([w.endswith(_SENTENCE_ENDS) for w in new], np.int8)])
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-        get = self.index.__getitem__
-        at = np.array([i for words in texts for i in (*map(get, words), 0)])
+            self._learn(new)
+        closed = chain.from_iterable(chain(words, (b"",)) for words in texts)
+        at = np.fromiter(map(self.index.__getitem__, closed), np.int64)
         counts = self.counts[at]
         return self.ids[np.repeat(self.first[at], counts) + runs(counts)], np.cumsum(counts), self.flags[at]
 
@@ -143,7 +162,9 @@ def _packed(path: str, length: int, end_id: int):
             return pa.record_batch([pa.array(c) for c in columns], names=names)
 
         for piece in slices(batches, "text"):
-            words = Words(piece.column("text"))
+            words = Words(piece.column("text"), lower=True)
+            if b"<|" in words.data.tobytes():
+                words = Words(piece.column("text"))  # special tokens are written in lower case only
             new, ends, flags = encoder.encode([words.texts(i) for i in range(piece.num_rows)])
             closes = ends[flags == 2] + len(ids)
             at, penalty = _places(ends + len(ids), flags, len(ids))

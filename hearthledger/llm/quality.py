@@ -48,14 +48,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, n: total + n,
     )
-    return docs.select(
-        *[c for c in docs.columns if c not in ("_words", "_lines", "_windows", "_sorted", "_repeated")],
+    measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"),
     )
+    # As the output of a generator the measures are computed once, even where a later filter uses them.
+    return docs.select(*[c for c in docs.columns if c not in ("_words", "_lines", "_windows", "_sorted", "_repeated")], F.inline(F.array(measures)))
 
 
 def base_failed() -> Column:
