@@ -14,6 +14,7 @@ _SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 _DECIMAL_NUMERAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Text that already ends in a UTC designator or a numeric offset.
+_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)"
 _HAS_OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
@@ -78,12 +79,13 @@ def try_instant(c: Column | str) -> Column:
     """
     t = F.trim(_col(c).cast("string"))
     with_zone = F.when(t.rlike(_HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
-    return with_zone.try_cast("timestamp")
+    return F.when(t.rlike(_FULL_DATE), with_zone.try_cast("timestamp"))
 
 
 def try_local_ts(c: Column | str) -> Column:
     """Wall-clock timestamp from ISO text; a trailing ``Z`` or offset is ignored."""
-    return F.trim(_col(c).cast("string")).try_cast("timestamp_ntz")
+    t = F.trim(_col(c).cast("string"))
+    return F.when(t.rlike(_FULL_DATE), t.try_cast("timestamp_ntz"))
 
 
 def round_half_even_int(c: Column | str) -> Column:

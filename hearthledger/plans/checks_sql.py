@@ -1,4 +1,4 @@
-"""Expected-result SQL (DuckDB dialect) for the data tests, key checks and refresh row counts.
+"""Expected-result SQL (DuckDB dialect) for the key checks and refresh row counts.
 
 Composed from the per-table queries, so each states what the check reports
 for the tables as their own queries define them.
@@ -6,21 +6,8 @@ for the tables as their own queries define them.
 
 from __future__ import annotations
 
-from hearthledger.plans import gold_sql, silver_sql
-from hearthledger.plans.checks import CURRENT_STATE_KEYS, NOT_NULL_TESTS, UNIQUE_TESTS
-
-GOLD_TABLE_SQL = {
-    "income": gold_sql.INCOME_SQL,
-    "expenses": gold_sql.EXPENSES_SQL,
-    "net_worth": gold_sql.NET_WORTH_SQL,
-    "savings_balance": gold_sql.SAVINGS_BALANCE_SQL,
-    "budget": gold_sql.BUDGET_PLAN_SQL,
-    "dates": gold_sql.CALENDAR_DATES_SQL,
-    "dim_categories": gold_sql.DIM_CATEGORIES_SQL,
-    "dim_category_groups": gold_sql.DIM_CATEGORY_GROUPS_SQL,
-    "dim_payees": gold_sql.DIM_PAYEES_SQL,
-    "dim_plans": gold_sql.DIM_PLANS_SQL,
-}
+from hearthledger.plans import silver_sql
+from hearthledger.plans.checks import CURRENT_STATE_KEYS
 
 SILVER_TABLE_SQL = {
     "budgets": silver_sql.BUDGETS_CURRENT_SQL,
@@ -51,27 +38,6 @@ CURRENT_STATE_SQL = {
 }
 
 
-def _table(name: str) -> str:
-    return "SELECT * FROM plan_targets" if name == "plan_targets" else GOLD_TABLE_SQL[name]
-
-
-def _tests() -> str:
-    parts = [
-        f"SELECT 'not_null.{t}.{c}' AS test_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS failures "
-        f"FROM ({_table(t)}) q"
-        for t, cols in NOT_NULL_TESTS.items()
-        for c in cols
-    ] + [
-        f"SELECT 'unique.{t}.{c}' AS test_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS failures FROM "
-        f"(SELECT \"{c}\", count(*) AS n FROM ({_table(t)}) q WHERE \"{c}\" IS NOT NULL GROUP BY 1 HAVING count(*) > 1) d"
-        for t, cols in UNIQUE_TESTS.items()
-        for c in cols
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-FINANCE_TESTS_SQL = _tests()
-
 SILVER_KEY_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, "
     f"CAST(count(*) AS BIGINT) AS distinct_keys, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys "
@@ -80,25 +46,10 @@ SILVER_KEY_CHECK_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _counts(tables: dict[str, str], layer: str | None = None) -> str:
-    layer_col = f"'{layer}' AS layer, " if layer else ""
+def _counts(tables: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, {layer_col}CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) q"
-        for name, sql in tables.items()
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) q" for name, sql in tables.items()
     )
 
 
 SILVER_REFRESH_SQL = _counts(SILVER_TABLE_SQL)
-
-HOURLY_REFRESH_SQL = _counts(SILVER_TABLE_SQL, "silver") + "\nUNION ALL\n" + _counts(GOLD_TABLE_SQL, "gold")
-
-GOLD_REFRESH_SQL = f"""
-WITH counts AS ({_counts(GOLD_TABLE_SQL)}),
-tests AS ({FINANCE_TESTS_SQL}),
-failed AS (
-    SELECT split_part(test_name, '.', 2) AS table_name, CAST(count(*) FILTER (WHERE failures > 0) AS BIGINT) AS tests_failed
-    FROM tests GROUP BY 1
-)
-SELECT c.table_name, c.row_count, CAST(coalesce(f.tests_failed, 0) AS BIGINT) AS tests_failed
-FROM counts c LEFT JOIN failed f USING (table_name)
-"""

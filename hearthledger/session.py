@@ -36,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "hearthledger", **c
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test) a fresh local folder
+    When the session names none and runs in one process (a local run or a test) a fresh local folder
     is set as the checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="hearthledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -1,17 +1,19 @@
 """Extraction cursors saved as versioned Parquet tables.
 
-Each save appends a new ``_version`` partition; loading reads the newest one.
-Nothing is ever overwritten in place, so a reader never sees a half-written
-set and a crash between the data write and the cursor save only replays a
+Each save writes one ``_version`` partition, replacing it when the same run
+saves again; loading reads the newest one. A crash between the data write and the cursor save only replays a
 batch (which the newest-version step absorbs).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hearthledger.sources.versions import is_missing
+
 CURSOR_SCHEMA = StructType(
     [
         StructField("source", StringType(), True),
@@ -22,23 +24,27 @@ CURSOR_SCHEMA = StructType(
 
 
 def save_cursors(cursors: DataFrame, folder: str, version: str) -> None:
-    """Append ``(source, cursor_key, cursor_value)`` rows as version ``version`` (a run id)."""
+    """Write ``(source, cursor_key, cursor_value)`` rows as version ``version`` (a run id)."""
     (
         cursors.select(*CURSOR_SCHEMA.fieldNames())
+        .distinct()
         .withColumn("_version", F.lit(version))
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_version")
         .parquet(folder)
     )
 
 
 def load_cursors(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
-    """The newest saved cursor set (optionally of one source); empty when none is readable."""
+    """The newest saved cursor set (optionally of one source); empty when none was saved."""
     schema = StructType(CURSOR_SCHEMA.fields + [StructField("_version", StringType(), True)])
     try:
         saved = spark.read.schema(schema).parquet(folder)
         saved.limit(1).collect()
-    except Exception:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return spark.createDataFrame([], CURSOR_SCHEMA)
     if source is not None:
         saved = saved.filter(F.col("source") == F.lit(source))

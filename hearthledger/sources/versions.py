@@ -16,6 +16,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -42,13 +43,20 @@ def _commit(spark: SparkSession, folder: str, slots: list[str], attempt: str) ->
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/_commits")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def commits(spark: SparkSession, folder: str) -> DataFrame:
     """Every commit of ``folder``; empty when nothing was committed yet."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/_commits")
         log.limit(1).collect()
         return log
-    except Exception:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
@@ -102,7 +110,9 @@ def written_slots(spark: SparkSession, path: str, slot_col: str) -> list[str]:
     """Slot values present in a freshly written attempt folder, from its file paths."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return []
     pattern = re.compile(rf"/{re.escape(slot_col)}=([^/]+)/")
     return sorted({unquote(m.group(1)) for f in files if (m := pattern.search(f))})

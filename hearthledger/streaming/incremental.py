@@ -13,6 +13,7 @@ between the two commits only refolds the same rows, which changes nothing).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, IntegerType
@@ -31,7 +32,9 @@ def folded_runs(spark: SparkSession, state: str) -> DataFrame:
         runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{state}/runs")
         runs.limit(1).collect()
         return runs.distinct()
-    except Exception:
+    except AnalysisException as e:
+        if not versions.is_missing(e):
+            raise
         return spark.createDataFrame([], RUNS_SCHEMA)
 
 
@@ -47,16 +50,19 @@ def read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame
 def fold_increment(spark: SparkSession, state: str, increment: DataFrame, buckets: int = 64) -> int:
     """Fold one increment of landed rows into the state; returns the number of new runs folded."""
     schema = increment.schema
-    new = increment.join(folded_runs(spark, state), "_ingested_at", "left_anti").select(*schema.fieldNames())
-    runs = [r._ingested_at for r in new.select("_ingested_at").distinct().collect()]
-    if not runs:
-        return 0
+    # A run may arrive in parts, so its rows are folded even when the run is known; the newest version absorbs repeats.
+    new = increment
+    known = folded_runs(spark, state)
+    runs = [r._ingested_at for r in new.select("_ingested_at").distinct().join(known, "_ingested_at", "left_anti").collect()]
     bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
     new = new.withColumn("bucket", bucket)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return 0
     current = versions.read_slots(spark, f"{state}/data", _with_bucket(schema), "bucket")
     old = current.filter(F.col("bucket").isin(touched))
     merged = latest_by_key(old.unionByName(new), KEYS)
     versions.write_slots(merged, f"{state}/data", "bucket")
-    spark.createDataFrame([(r,) for r in runs], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/runs")
+    if runs:
+        spark.createDataFrame([(r,) for r in runs], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/runs")
     return len(runs)

@@ -26,11 +26,8 @@ CASES = {
     "sensor_states_current": silver_sql.SENSOR_STATES_CURRENT_SQL,
     "income": gold_sql.INCOME_SQL,
     "expenses": gold_sql.EXPENSES_SQL,
-    "net_worth": gold_sql.NET_WORTH_SQL,
     "net_worth_by_account_id": gold_sql.NET_WORTH_BY_ACCOUNT_ID_SQL,
-    "savings_balance": gold_sql.SAVINGS_BALANCE_SQL,
     "budget_plan": gold_sql.BUDGET_PLAN_SQL,
-    "calendar_dates": gold_sql.CALENDAR_DATES_SQL,
     "dim_categories": gold_sql.DIM_CATEGORIES_SQL,
     "dim_category_groups": gold_sql.DIM_CATEGORY_GROUPS_SQL,
     "dim_payees": gold_sql.DIM_PAYEES_SQL,

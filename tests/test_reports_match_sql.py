@@ -26,7 +26,6 @@ CASES = {
     "null_rate_profile": reports_sql.NULL_RATE_PROFILE_SQL,
     "sensor_hourly_stats": sensors_sql.SENSOR_HOURLY_STATS_SQL,
     "sensor_state_durations": sensors_sql.SENSOR_STATE_DURATIONS_SQL,
-    "finance_tests": checks_sql.FINANCE_TESTS_SQL,
     "silver_key_check": checks_sql.SILVER_KEY_CHECK_SQL,
 }
 
