@@ -63,13 +63,6 @@ EXPENSES_SQL = with_ctes(
     select="SELECT budget, category_group, category, payee, date, amount, category_id, payee_id FROM expense_rows",
 )
 
-SELECT s.account, s.account_type, s.account_note, s.budget, s.year_month,
-       sum(coalesce(mo.milli, 0)) OVER (PARTITION BY s.account, s.budget ORDER BY s.year_month) / 1000.0 AS balance
-FROM spine s
-LEFT JOIN monthly mo ON s.account = mo.account AND s.budget = mo.budget AND s.year_month = mo.year_month
-""",
-)
-
 NET_WORTH_BY_ACCOUNT_ID_SQL = with_ctes(
     *SILVER_CORE,
     BUDGETS_CTE,
@@ -109,18 +102,6 @@ LEFT JOIN categories_current c ON c.budget_id = t.budget_id AND c.category_id =
 """,
 )
 
-SELECT date, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
-       CAST(day(date) AS BIGINT) AS day, monthname(date) AS month_name,
-       CAST(quarter(date) AS BIGINT) AS quarter, CAST(dayofyear(date) AS BIGINT) AS day_of_year,
-       CAST(weekofyear(date) AS BIGINT) AS week_of_year, CAST(dayofweek(date) AS BIGINT) AS day_of_week_number,
-       dayname(date) AS day_of_week_name, dayofweek(date) IN (0, 6) AS is_weekend,
-       date = last_day(date) AS is_last_day_of_month,
-       CAST(date_trunc('month', date) AS DATE) AS first_day_of_month, last_day(date) AS last_day_of_month,
-       strftime(date, '%Y-%m') AS month_year
-FROM spine
-""",
-)
-
 DIM_CATEGORIES_SQL = with_ctes(GROUPS_CTE, CATEGORIES_CTE, select="SELECT category_id, category_name FROM categories_current")
 DIM_CATEGORY_GROUPS_SQL = with_ctes(
     GROUPS_CTE, select="SELECT category_group_id, category_group_name FROM category_groups_current"
