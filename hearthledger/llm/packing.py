@@ -117,13 +117,13 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
     return ends[::-1]
 
 
-def _places(ends: np.ndarray, flags: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(ends: np.ndarray, flags: np.ndarray, start: int, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """Places to cut after ``start`` and their penalties."""
     some = flags > 0
     at, penalty = ends[some], np.where(flags[some] == 2, 0, SENTENCE_CUT)
     before = np.concatenate([[start], at[:-1]])
-    more = np.maximum(at - before - 1, 0) // GAP
-    between = np.repeat(before, more) + (runs(more) + 1) * GAP
+    more = np.maximum(at - before - 1, 0) // gap
+    between = np.repeat(before, more) + (runs(more) + 1) * gap
     at, penalty = np.concatenate([at, between]), np.concatenate([penalty, np.full(len(between), WORD_CUT)])
     order = np.argsort(at, kind="stable")
     return at[order], penalty[order]
@@ -167,7 +167,7 @@ def _packed(path: str, length: int, end_id: int):
                 words = Words(piece.column("text"))  # special tokens are written in lower case only
             new, ends, flags = encoder.encode([words.texts(i) for i in range(piece.num_rows)])
             closes = ends[flags == 2] + len(ids)
-            at, penalty = _places(ends + len(ids), flags, len(ids))
+            at, penalty = _places(ends + len(ids), flags, len(ids), min(GAP, length))
             places, penalties = np.concatenate([places, at]), np.concatenate([penalties, penalty])
             docs += piece.column("doc_id").to_pylist()
             opens = np.concatenate([[len(ids)], closes[:-1]])
