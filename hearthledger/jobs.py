@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.plans import checks, gold, refresh, reports, sensors
+from hearthledger.plans import checks, compaction, gold, refresh, reports, sensors
 from hearthledger.plans.warehouse import Warehouse
 from hearthledger.sources.landing import read_landed, write_table
 from hearthledger.operators import null_profile
-from hearthledger.session import warehouse_dir
+from hearthledger.session import warehouse_dir, work_dir
 
 
 # Silver ----------------------------------------------------------------------
@@ -82,6 +82,26 @@ def sensor_states_current(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).sensor_states
 
 
+def ledger_accounts_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each accounting ledger account."""
+    return Warehouse(spark, root).ledger_accounts
+
+
+def customers_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each accounting customer with e-mail and billing address."""
+    return Warehouse(spark, root).customers
+
+
+def payments_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each accounting payment."""
+    return Warehouse(spark, root).payments
+
+
+def activities_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each time-tracking activity: active, inactive or archived."""
+    return Warehouse(spark, root).activities
+
+
 # Gold ------------------------------------------------------------------------
 
 def income(spark: SparkSession, root: str, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
@@ -201,6 +221,17 @@ def distinct_payees_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_payees_approx(Warehouse(spark, root).transactions_unnamed)
 
 
+def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How late, edited and deleted transactions changed each budget's months after they closed."""
+    return reports.closed_month_restatement(read_landed(spark, root, "fin_transactions"))
+
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's invoices and payments in date order with a running balance."""
+    wh = Warehouse(spark, root)
+    return reports.customer_statement(wh.invoices, wh.payments, wh.customers)
+
+
 def time_by_activity_month(spark: SparkSession, root: str) -> DataFrame:
     """Tracked minutes and entries per activity and month."""
     return reports.time_by_activity_month(Warehouse(spark, root).time_entries)
@@ -260,6 +291,11 @@ def silver_key_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compact_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the landed version logs as monthly files without repeated rows; one row per table and month."""
+    return compaction.compact_landing(spark, root, work_dir(spark, "compacted-landing"))
+
+
 def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write every silver table under the session's warehouse folder; one row per table."""
     return refresh.silver_refresh(spark, root, warehouse_dir(spark))

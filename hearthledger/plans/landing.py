@@ -22,9 +22,9 @@ from hearthledger.operators.cursors import advance_cursors, changed_since, lookb
 from hearthledger.session import checkpoint_dir
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
 from hearthledger.sources import versions
+from hearthledger.sources.schemas import ACTIVITY_LISTS
 
 BUDGET_ENTITIES = ["accounts", "payees", "transactions", "category_groups", "categories"]
-ACTIVITY_LISTS = {"activities": "active", "inactiveActivities": "inactive", "archivedActivities": "archived"}
 SNAPSHOT_START = dt.datetime(2015, 1, 1)
 
 
@@ -174,13 +174,13 @@ def time_tracking_landing(
     as_of: dt.datetime,
     start: dt.datetime = SNAPSHOT_START,
 ) -> DataFrame:
-    """Land a full snapshot: every activity, tagged by its list, and every entry started since ``start``.
+    """Land a full snapshot: every activity, with the name of its list, and every entry started since ``start``.
 
     Nested values are encoded as JSON text before landing. Records that carry
     the ``_ingested_at`` of the snapshot that fetched them keep it.
     """
     carry = ["_ingested_at"] if "_ingested_at" in activity_lists.columns else []
-    acts = tagged_union(activity_lists, ACTIVITY_LISTS, "status", carry)
+    acts = tagged_union(activity_lists, {name: name for name in ACTIVITY_LISTS}, "_list", carry)
     started = try_local_ts(F.col("duration.startedAt")) if dict(entries.dtypes).get("duration", "").startswith("struct") \
         else try_local_ts(json_text("duration", "$.startedAt"))
     snap = encode_nested(snapshot_range(entries, started, start, as_of))

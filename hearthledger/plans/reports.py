@@ -231,3 +231,81 @@ def invoice_aging(invoices: DataFrame, as_of: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("invoices"),
         F.sum(F.col("balance").cast("decimal(38,10)")).cast("double").alias("open_balance"),
     )
+
+
+def closed_month_restatement(bronze: DataFrame) -> DataFrame:
+    """Per budget and month, the transactions as they stood when the month closed and as they stand now.
+
+    A month closes as the next one begins (UTC). A version counts in the month
+    of its date unless it is deleted. It is the month's closing version when
+    it landed before the close and the next version did not, and the current
+    one when none follows. Months that closed before the budget's first run
+    are left out. Amounts are in milliunits.
+    """
+    keys = ["_budget_id", "id"]
+    landed = bronze.select(*keys, "_ingested_at", "date", "amount", "deleted").filter(F.col("_ingested_at").isNotNull())
+    later = F.lead("_ingested_at").over(Window.partitionBy(*keys).orderBy("_ingested_at"))
+    # Of copies of one version the last is followed by another run or by none.
+    versions = landed.withColumn("_next", later).filter(~F.col("_next").eqNullSafe(F.col("_ingested_at")))
+    month = month_start(try_date_text("date"))
+    dated = versions.filter(not_flagged("deleted")).withColumn("month", month).filter(F.col("month").isNotNull())
+    close = F.date_format(F.add_months("month", 1), "yyyyMMdd'T000000Z'")
+    closing = (F.col("_ingested_at") < close) & (F.col("_next").isNull() | (F.col("_next") >= close))
+    states = (
+        dated.withColumns({"_close": close, "_closing": closing, "_current": F.col("_next").isNull()})
+        .filter("_closing or _current")
+        .groupBy(*keys, "month", "_close")
+        .agg(
+            F.max("_closing").alias("_closing"),
+            F.max("_current").alias("_current"),
+            F.max(F.when(F.col("_closing"), F.col("amount"))).alias("_then"),
+            F.max(F.when(F.col("_current"), F.col("amount"))).alias("_now"),
+        )
+    )
+    first = bronze.groupBy(F.col("_budget_id").alias("budget_id")).agg(F.min("_ingested_at").alias("_first"))
+    changed = F.col("_closing") & F.col("_current") & ~F.col("_then").eqNullSafe(F.col("_now"))
+    months = states.groupBy(F.col("_budget_id").alias("_budget"), "month", "_close").agg(
+        F.coalesce(F.sum("_then"), F.lit(0)).alias("closed_amount"),
+        F.coalesce(F.sum("_now"), F.lit(0)).alias("current_amount"),
+        F.count_if(~F.col("_closing")).alias("added"),
+        F.count_if(~F.col("_current")).alias("removed"),
+        F.count_if(changed).alias("changed"),
+    )
+    return months.join(first, F.col("_budget").eqNullSafe(F.col("budget_id")) & (F.col("_close") >= F.col("_first"))).select(
+        "budget_id", "month", "closed_amount", "current_amount", "added", "removed", "changed"
+    )
+
+
+def customer_statement(invoices: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Invoices and payments of each customer in date order, with the balance after each.
+
+    Payments count as negative amounts. Undated documents come first, and on
+    one day invoices come before payments. The balance is built from totals
+    per month and a sum within the month, so a customer with very many
+    documents is spread over tasks.
+    """
+    def documents(df: DataFrame, kind: str, doc_id: str, sign: int) -> DataFrame:
+        finite = F.when(F.abs("total_amount") < float("inf"), F.round("total_amount", 2) * sign)
+        return df.filter(F.col("customer_id").isNotNull()).select(
+            "customer_id", F.lit(kind).alias("doc_type"), F.col(doc_id).alias("doc_id"), "txn_date",
+            finite.try_cast("decimal(18,2)").alias("amount"),
+        )
+
+    docs = documents(invoices, "invoice", "invoice_id", 1).unionByName(documents(payments, "payment", "payment_id", -1))
+    docs = docs.withColumn("_month", F.coalesce(month_start("txn_date"), F.lit("0001-01-01").cast("date")))
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
+    before = F.sum("_total").over(Window.partitionBy("customer_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1))
+    totals = docs.groupBy("customer_id", "_month").agg(F.sum(amount).alias("_total"))
+    opening = totals.select("customer_id", "_month", F.coalesce(before, F.lit(0)).alias("_opening"))
+    inner = Window.partitionBy("customer_id", "_month").orderBy(F.asc_nulls_first("txn_date"), "doc_type", "doc_id")
+    running = F.sum(amount).over(inner.rowsBetween(Window.unboundedPreceding, 0))
+    names = customers.select("customer_id", F.col("display_name").alias("customer_name"))
+    return (
+        docs.withColumn("_running", running)
+        .join(opening, ["customer_id", "_month"])
+        .join(names, "customer_id", "left")
+        .select(
+            "customer_id", "customer_name", "doc_type", "doc_id", "txn_date", "amount",
+            (F.col("_opening") + F.col("_running")).cast("decimal(18,2)").alias("running_balance"),
+        )
+    )

@@ -30,7 +30,7 @@ from hearthledger.functions import (
     domain_of,
 )
 from hearthledger.operators import latest_by_key, lookup, unpivot_periods
-from hearthledger.sources.schemas import PLAN_MONTH_COLUMNS
+from hearthledger.sources.schemas import ACTIVITY_LISTS, PLAN_MONTH_COLUMNS
 
 # Declared keys of the silver tables, by output column names.
 SILVER_KEYS: dict[str, list[str]] = {
@@ -402,11 +402,12 @@ def payments(bronze: DataFrame) -> DataFrame:
 def activities(bronze: DataFrame) -> DataFrame:
     """Time-tracking activities with their active, inactive or archived status."""
     latest = latest_by_key(bronze, ["id"])
+    status = F.create_map(*[F.lit(x) for pair in ACTIVITY_LISTS.items() for x in pair])
     return latest.select(
         F.col("id").alias("activity_id"),
         F.col("name").alias("activity_name"),
         F.col("color"),
         F.col("folderId").alias("folder_id"),
-        F.col("status"),
+        F.try_element_at(status, F.col("_list")).alias("status"),
         _ingested(),
     )

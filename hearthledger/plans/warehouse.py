@@ -149,6 +149,22 @@ class Warehouse:
     def sensor_states(self) -> DataFrame:
         return silver.sensor_states(self.landed("sensor_states"))
 
+    @cached_property
+    def ledger_accounts(self) -> DataFrame:
+        return silver.ledger_accounts(self.landed("qb_accounts"))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return silver.customers(self.landed("qb_customers"))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return silver.payments(self.landed("qb_payments"))
+
+    @cached_property
+    def activities(self) -> DataFrame:
+        return silver.activities(self.landed("activities"))
+
     def silver_tables(self) -> dict[str, DataFrame]:
         """The twelve silver tables a refresh writes, by table name."""
         return {

@@ -86,26 +86,29 @@ QB_INVOICES = _schema(
 
 QB_ACCOUNTS = _schema(
     ("Id", S), ("Name", S), ("FullyQualifiedName", S), ("AccountType", S), ("AccountSubType", S),
-    ("Classification", S), ("AcctNum", S), ("Description", S), ("Active", S),
-    ("CurrentBalance", S), ("CurrentBalanceWithSubAccounts", S), ("MetaData", S), ("_ingested_at", S),
+    ("Classification", S), ("AcctNum", S), ("Description", S), ("Active", B),
+    ("CurrentBalance", D), ("CurrentBalanceWithSubAccounts", D), ("MetaData", S), ("_ingested_at", S),
 )
 
 QB_CUSTOMERS = _schema(
     ("Id", S), ("DisplayName", S), ("CompanyName", S), ("GivenName", S), ("FamilyName", S),
-    ("Active", S), ("Balance", S), ("PrimaryEmailAddr", S), ("BillAddr", S), ("MetaData", S),
+    ("Active", B), ("Balance", D), ("PrimaryEmailAddr", S), ("BillAddr", S), ("MetaData", S),
     ("_ingested_at", S),
 )
 
 QB_PAYMENTS = _schema(
-    ("Id", S), ("CustomerRef", S), ("TxnDate", S), ("TotalAmt", S), ("UnappliedAmt", S),
+    ("Id", S), ("CustomerRef", S), ("TxnDate", S), ("TotalAmt", D), ("UnappliedAmt", D),
     ("PaymentMethodRef", S), ("DepositToAccountRef", S), ("PrivateNote", S), ("MetaData", S),
     ("_ingested_at", S),
 )
 
 ACTIVITIES = _schema(
-    ("id", S), ("name", S), ("color", S), ("folderId", S), ("status", S), ("_ingested_at", S)
+    ("id", S), ("name", S), ("color", S), ("folderId", S), ("_list", S), ("_ingested_at", S)
 )
 
+# Lists of an activities response and the status that each stands for.
+ACTIVITY_LISTS = {"activities": "active", "inactiveActivities": "inactive", "archivedActivities": "archived"}
+
 # Landed tables by name, as stored under a landing root as ``<name>.parquet``.
 LANDED: dict[str, StructType] = {
     "fin_budgets": FIN_BUDGETS,

@@ -11,18 +11,14 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-LANDED_TABLES = [
-    "fin_budgets", "fin_accounts", "fin_payees", "fin_category_groups", "fin_categories",
-    "fin_months", "fin_category_months", "fin_transactions", "plan_targets", "sensor_states",
-    "time_entries", "qb_invoices",
-]
+from hearthledger.sources.schemas import LANDED
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each landed table of ``root`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in LANDED_TABLES:
+    for t in LANDED:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
