@@ -71,7 +71,7 @@ def write_silver(
         results.update(out)
 
     stage({name: getattr(built, name) for name in SILVER_FIRST})
-    groups = written.dim("category_groups")
+    groups = written.category_groups
     stage(
         {
             "categories": silver.categories(built.landed("fin_categories"), groups),
@@ -81,7 +81,7 @@ def write_silver(
     stage(
         {
             "transactions": silver.transactions(
-                built.landed("fin_transactions"), written.dim("accounts"), written.dim("payees"), written.dim("categories")
+                built.landed("fin_transactions"), written.accounts, written.payees, written.categories
             )
         }
     )

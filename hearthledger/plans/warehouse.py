@@ -9,27 +9,18 @@ plan needs it, so Spark can reuse its exchanges.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.plans import gold, silver
-from hearthledger.session import AS_OF_CONF, BROADCAST_CONF, conf_date
-from hearthledger.sources.landing import file_facts, read_landed
+from hearthledger.session import AS_OF_CONF, conf_date
+from hearthledger.sources.landing import read_landed
 
 # Landed tables whose newest run id is the refresh's clock.
 CLOCK_TABLES = ["fin_transactions", "fin_budgets", "fin_accounts", "sensor_states", "time_entries", "qb_invoices"]
 
-# Landed inputs of each dimension that facts are joined to.
-DIMENSION_INPUTS = {
-    "budgets": ["fin_budgets"],
-    "accounts": ["fin_accounts"],
-    "payees": ["fin_payees"],
-    "category_groups": ["fin_category_groups"],
-    "categories": ["fin_categories", "fin_category_groups"],
-}
-
 
 class Warehouse:
     """Silver and gold DataFrames of the landed tables under ``root``."""
@@ -49,37 +40,6 @@ class Warehouse:
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
 
-    @cached_property
-    def _file_facts(self) -> dict[str, tuple[int, str | None]]:
-        # One listing job gives both the dimension sizes and the landing clock.
-        tables = sorted({t for ts in DIMENSION_INPUTS.values() for t in ts} | set(CLOCK_TABLES))
-        return file_facts(self.spark, self.root, tables)
-
-    def broadcast_limit(self) -> int:
-        """Largest landed size (bytes of Parquet) of a dimension that is broadcast to the joins.
-
-        ``hearthledger.broadcast.maxLandedBytes``, else the session's
-        ``spark.sql.autoBroadcastJoinThreshold``; a negative value turns
-        broadcasting off.
-        """
-        configured = self.spark.conf.get(BROADCAST_CONF, None)
-        if configured is None:
-            configured = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        return int(str(configured).rstrip("bB") or 0)
-
-    def dim(self, name: str) -> DataFrame:
-        """A silver dimension for joining facts to: broadcast when its landed inputs are under the limit.
-
-        The check uses the landed file sizes (a listing, no data read); the
-        current state is never larger than its version log. Beyond the limit
-        the join stays a shuffle join, which adaptive execution may still
-        turn into a broadcast at run time.
-        """
-        df = getattr(self, name)
-        limit = self.broadcast_limit()
-        size = sum(self._file_facts[t][0] for t in DIMENSION_INPUTS[name])
-        return F.broadcast(df) if 0 <= size <= limit else df
-
     def as_of(self, as_of: dt.date | None = None) -> dt.date:
         """The as-of date: explicit, else ``hearthledger.as_of``, else the newest landing run's date."""
         if as_of is not None:
@@ -87,10 +47,12 @@ class Warehouse:
         configured = conf_date(self.spark, AS_OF_CONF)
         if configured is not None:
             return configured
-        newest = [self._file_facts[t][1] for t in CLOCK_TABLES if self._file_facts[t][1] is not None]
-        if not newest:
+        # Greatest run id of each version log; only this column is read.
+        runs = [self.landed(t).agg(F.max("_ingested_at").alias("run")) for t in CLOCK_TABLES]
+        newest = reduce(DataFrame.unionByName, runs).agg(F.max("run")).first()[0]
+        if newest is None:
             return dt.datetime.now(dt.timezone.utc).date()
-        return dt.datetime.strptime(max(newest), "%Y%m%dT%H%M%SZ").date()
+        return dt.datetime.strptime(newest, "%Y%m%dT%H%M%SZ").date()
 
     # Silver -----------------------------------------------------------------
 
@@ -112,7 +74,7 @@ class Warehouse:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return silver.categories(self.landed("fin_categories"), self.dim("category_groups"))
+        return silver.categories(self.landed("fin_categories"), self.category_groups)
 
     @cached_property
     def months(self) -> DataFrame:
@@ -120,7 +82,7 @@ class Warehouse:
 
     @cached_property
     def category_months(self) -> DataFrame:
-        return silver.category_months(self.landed("fin_category_months"), self.dim("category_groups"))
+        return silver.category_months(self.landed("fin_category_months"), self.category_groups)
 
     @cached_property
     def transactions_unnamed(self) -> DataFrame:
@@ -130,7 +92,7 @@ class Warehouse:
     @cached_property
     def transactions(self) -> DataFrame:
         return silver.transactions(
-            self.landed("fin_transactions"), self.dim("accounts"), self.dim("payees"), self.dim("categories")
+            self.landed("fin_transactions"), self.accounts, self.payees, self.categories
         )
 
     @cached_property
@@ -185,7 +147,7 @@ class Warehouse:
     # Gold -------------------------------------------------------------------
 
     def _mart_dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self.dim("categories"), self.dim("budgets"), self.dim("payees")
+        return self.categories, self.budgets, self.payees
 
     def income(self, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
         return gold.income(self.transactions_unnamed, *self._mart_dims(), since)
@@ -197,18 +159,18 @@ class Warehouse:
         return gold.expense_rows(self.transactions_unnamed, *self._mart_dims(), since)
 
     def net_worth(self, as_of: dt.date | None = None) -> DataFrame:
-        return gold.net_worth(self.transactions_unnamed, self.dim("accounts"), self.dim("budgets"), self.as_of(as_of))
+        return gold.net_worth(self.transactions_unnamed, self.accounts, self.budgets, self.as_of(as_of))
 
     def net_worth_by_account_id(self, as_of: dt.date | None = None) -> DataFrame:
         return gold.net_worth_by_account_id(
-            self.transactions_unnamed, self.dim("accounts"), self.dim("budgets"), self.as_of(as_of)
+            self.transactions_unnamed, self.accounts, self.budgets, self.as_of(as_of)
         )
 
     def savings_balance(self) -> DataFrame:
-        return gold.savings_balance(self.category_months, self.dim("budgets"))
+        return gold.savings_balance(self.category_months, self.budgets)
 
     def budget_plan(self) -> DataFrame:
-        return gold.budget_plan(self.budget_targets, self.dim("budgets"), self.dim("categories"))
+        return gold.budget_plan(self.budget_targets, self.budgets, self.categories)
 
     def calendar_dates(self, as_of: dt.date | None = None) -> DataFrame:
         return gold.calendar_dates(self.spark, self.as_of(as_of))

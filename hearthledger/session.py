@@ -20,7 +20,6 @@ DEFAULT_CONF = {
 # Job parameters may be given as session settings, e.g. ``--conf hearthledger.as_of=2026-12-31``.
 AS_OF_CONF = "hearthledger.as_of"
 WAREHOUSE_CONF = "hearthledger.warehouse.dir"
-BROADCAST_CONF = "hearthledger.broadcast.maxLandedBytes"
 
 
 def build_session(master: str | None = None, app_name: str = "hearthledger", **conf: str) -> SparkSession:
