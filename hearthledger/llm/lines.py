@@ -8,7 +8,6 @@ enough. Of each connected group of lines the first occurrence stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +17,49 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.groups import linked_groups
 from hearthledger.llm.tables import stored, with_marks
-from hearthledger.llm.words import U64, Words, mix, slices, windows
+from hearthledger.llm.words import U64, Words, mix, run_hashes, runs, slices, text_bytes
 
 BLOCKS = 4
-_MARKS = re.compile(rb"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+")
-_DIGITS = re.compile(rb"[0-9]+")
+# Bytes that do not count: ASCII punctuation. Runs of digits count as one.
+_MARK = np.zeros(256, bool)
+_MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+_DIGIT = np.zeros(256, bool)
+_DIGIT[0x30:0x3A] = True
+
+
+def _normalised(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every line with a character, without punctuation and with 0 for each number; its text's index and its position there."""
+    data, bounds = text_bytes(column)
+    starts = np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))
+    starts = starts[starts < len(data)]
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    pos = np.arange(len(starts)) - np.searchsorted(starts, bounds[owner])
+    keep = ~_MARK[data]
+    at = np.concatenate([[0], np.cumsum(keep)])[np.append(starts, len(data))]
+    data = data[keep]
+    digit = _DIGIT[data]
+    again = np.zeros(len(data), bool)
+    again[1:] = digit[1:] & digit[:-1]
+    again[at[at < len(data)]] = False
+    at = np.concatenate([[0], np.cumsum(~again)])[at]
+    data = np.where(digit, np.uint8(0x30), data)[~again]
+    lines = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data))
+    return lines, owner, pos
+
+
+def _simhashes(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """128 bits for each run of words: those set in more than half of the words' hashes."""
+    # Eight bits are counted at once in the bytes of a long, which hold the counts of 255 words.
+    parts = -(-counts // 255)
+    begin = np.repeat(first, parts) + 255 * runs(parts)
+    line = np.cumsum(parts) - parts
+    bits = np.empty((len(first), 16, 8), bool)
+    for half, values in enumerate((hashes, mix(hashes + U64(1)))):
+        for k in range(8):
+            lanes = np.add.reduceat((values >> U64(k)) & U64(0x0101010101010101), begin)
+            sums = np.add.reduceat(lanes.view(np.uint8).reshape(-1, 8), line, axis=0, dtype=np.int32)
+            bits[:, half * 8 + k] = sums * 2 > counts[:, None]
+    return np.packbits(bits.reshape(len(first), 128), axis=1).view(np.int32)
 
 
 def _hashes(min_words: int):
@@ -32,35 +69,26 @@ def _hashes(min_words: int):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text", 1 << 18):
-            ids, pos, lines = [], [], []
-            for doc_id, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist(), strict=True):
-                for k, line in enumerate((text or "").encode().split(b"\n")):
-                    if line.count(b" ") + 1 >= min_words or len(line.split()) >= min_words:
-                        ids.append(doc_id)
-                        pos.append(k)
-                        lines.append(_DIGITS.sub(b"0", _MARKS.sub(b"", line)))
-            words = Words(pa.array(lines, pa.binary()).cast(pa.string()), lower=True)
+        for piece in slices(batches, "text", 1 << 20):
+            lines, owner, pos = _normalised(piece.column("text"))
+            words = Words(lines, lower=True)
             counts = np.diff(words.first)
             some = np.flatnonzero(counts >= min_words)
             if not len(some):
                 continue
-            h = words.hashes()
-            wide = np.stack([h, mix(h + U64(1))], axis=1)
-            ones = np.cumsum(np.unpackbits(wide.view(np.uint8), axis=1), axis=0, dtype=np.int32)
-            ones = np.concatenate([np.zeros((1, 128), np.int32), ones])
-            sums = ones[words.first[some + 1]] - ones[words.first[some]]
-            hashes = np.packbits(sums * 2 > counts[some, None], axis=1).view(np.int32)
-            # One letter stands for one word, so the edit distance of these strings counts words.
+            # Only the words of these lines, so that each line's follow the last one's.
+            h = words.hashes()[np.repeat(counts >= min_words, counts)]
+            counts = counts[some]
+            ends = np.cumsum(counts)
+            simhash = _simhashes(h, ends - counts, counts)
+            # One letter stands for one word, so the edit distance of these strings counts words. Each has three bytes.
             letters = (h % U64(20_000)).astype(np.uint32) + 0x4E00
-            nodes, codes = [], []
-            for i in some:
-                a, b = words.first[i], words.first[i + 1]
-                nodes.append(windows(h[a:b], int(b - a)).view(np.int64)[0])
-                codes.append(letters[a:b].astype("<u4").tobytes().decode("utf-32-le"))
+            code = np.stack([0xE0 | letters >> 12, 0x80 | letters >> 6 & 63, 0x80 | letters & 63], axis=1).astype(np.uint8)
+            offsets = np.concatenate([[0], ends * 3]).astype(np.int32)
             yield pa.record_batch(
-                [pa.array([ids[i] for i in some], pa.int64()), pa.array([pos[i] for i in some], pa.int32()), pa.array(nodes, pa.int64()),
-                 pa.array(counts[some], pa.int32()), pa.array(list(hashes), pa.list_(pa.int32())), pa.array(codes)],
+                [piece.column("doc_id").take(pa.array(owner[some])), pa.array(pos[some], pa.int32()), pa.array(run_hashes(h, ends - counts, ends).view(np.int64)),
+                 pa.array(counts, pa.int32()), pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * 4, pa.int32()), pa.array(simhash.ravel())),
+                 pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets), pa.py_buffer(code))],
                 schema=schema,
             )
 

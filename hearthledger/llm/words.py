@@ -63,7 +63,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 19)
             at = end
 
 
-def _text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column and where each text starts, with the end of the last; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
@@ -72,7 +73,7 @@ def _text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lengths(column: pa.Array) -> np.ndarray:
-    return np.diff(_text(column)[1])
+    return np.diff(text_bytes(column)[1])
 
 
 class Words:
@@ -83,7 +84,7 @@ class Words:
     """
 
     def __init__(self, column: pa.Array, lower: bool = False):
-        self.data, self.bounds = _text(column)
+        self.data, self.bounds = text_bytes(column)
         if lower:
             self.data = _LOWER[self.data]
         blank = _SPACE[self.data]
@@ -115,6 +116,12 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * down[: len(hashes) - length + 1] + U64(length))
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of values from ``first`` up to ``end``."""
+    total, down = _sums(hashes, 0xA0761D6478BD642F)
+    return mix((total[end] - total[first]) * down[first] + (end - first).astype(U64))
+
+
 def inside(first: np.ndarray, length: int, n: int) -> np.ndarray:
     """Which of the n windows of that length lie within one text."""
     ok = np.ones(max(n, 0), bool)
