@@ -4,6 +4,7 @@ All queries read landed files as a file stream with a declared schema, keep
 their progress in a checkpoint folder and run with ``availableNow`` triggers,
 so a scheduled run processes exactly what landed since the last one and a
 stopped query resumes from its checkpoint. Each equals its batch counterpart.
+A batch takes all files that wait, or at most ``files_per_batch``.
 """
 
 from __future__ import annotations
@@ -90,9 +91,10 @@ def to_changelog(sdf: DataFrame, sink: str, checkpoint: str, transform=None) ->
 TXN_KEYS = ["_budget_id", "id"]
 
 
-def latest_transactions_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str) -> StreamingQuery:
+def latest_transactions_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
+                               files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain the newest landed version of every transaction in a change log."""
-    latest = latest_stream(file_stream(spark, source, schema, 1), TXN_KEYS, "_ingested_at")
+    latest = latest_stream(file_stream(spark, source, schema, files_per_batch), TXN_KEYS, "_ingested_at")
     return to_changelog(latest, sink, checkpoint)
 
 
@@ -114,6 +116,7 @@ def expenses_stream(
     sink: str,
     checkpoint: str,
     since: dt.date = gold.DEFAULT_SINCE,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the expenses mart current as transaction versions stream in.
 
@@ -125,7 +128,7 @@ def expenses_stream(
     """
     # Only the columns the mart needs are kept in the state store (memos can be long).
     needed = ["id", "_budget_id", "_ingested_at", "date", "amount", "flag_color", "payee_id", "category_id", "deleted"]
-    latest = latest_stream(file_stream(spark, source, schema, 1).select(*needed), TXN_KEYS, "_ingested_at")
+    latest = latest_stream(file_stream(spark, source, schema, files_per_batch).select(*needed), TXN_KEYS, "_ingested_at")
 
     def to_rows(batch: DataFrame) -> DataFrame:
         typed = batch.select(
@@ -167,9 +170,9 @@ SENSOR_OUTPUT = ["entity_id", "state", "attributes", "last_changed", "last_updat
 
 
 def sensor_redelivery_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                             delay: str = "30 days") -> StreamingQuery:
+                             delay: str = "30 days", files_per_batch: int | None = None) -> StreamingQuery:
     """Land sensor reports once each: re-delivered copies within ``delay`` of event time are dropped."""
-    reports = file_stream(spark, source, schema, 1).withColumn("_event_time", try_instant("last_updated"))
+    reports = file_stream(spark, source, schema, files_per_batch).withColumn("_event_time", try_instant("last_updated"))
     unique = dedupe_stream(reports, ["entity_id", "last_updated"], "_event_time", delay)
     return land_stream(unique.select(*SENSOR_OUTPUT), sink, checkpoint)
 
@@ -182,7 +185,8 @@ HOURLY_SCHEMA = flat_schema(
 )
 
 
-def sensor_hourly_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str) -> StreamingQuery:
+def sensor_hourly_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Hourly numeric statistics per sensor, updated in place as reports stream in.
 
     Each batch appends its reports to a report log partitioned by day, then
@@ -207,7 +211,7 @@ def sensor_hourly_stream(spark: SparkSession, source: str, schema: StructType, s
         write_epoch(stats, hours_log, epoch_id)
 
     return (
-        file_stream(spark, source, schema, 1).writeStream.foreachBatch(per_batch)
+        file_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
