@@ -51,10 +51,14 @@ def _found(keys: np.ndarray, ids: np.ndarray, pos: np.ndarray, first_known: bool
 
     Of equal keys one row keeps the key, so a very frequent window adds one
     row per piece of input to the rows compared later; the others are known
-    to repeat and get keys of their own, which spread over all tasks.
+    to repeat and get keys of their own, which spread over all tasks. A window
+    that occurs again at its own place comes from a repeated row and counts once.
     """
     order = np.lexsort((pos, ids, keys))
     keys, ids, pos = keys[order], ids[order], pos[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]) | (pos[1:] != pos[:-1])
+    keys, ids, pos = keys[new], ids[new], pos[new]
     later = np.zeros(len(keys), bool)
     later[1:] = keys[1:] == keys[:-1]
     known = later.copy()

@@ -67,6 +67,14 @@ def test_repeated_passages_are_cut(docs, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_repeated_rows_do_not_cut_each_other(spark):
+    text = " ".join(words(6, 50))
+    rows = [(1, text), (1, text), (2, f"new {text}")]
+    for parts in (1, 3):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        assert sorted((r.doc_id, r.n_removed, r.kept) for r in without_repeats(docs).collect()) == [(1, 0, text), (1, 0, text), (2, 50, "new")]
+
+
 def test_repeated_lines_are_removed(spark, empty):
     line = " ".join(words(3, 40))
     docs = spark.createDataFrame([(2, f"{line.upper()}.\nshort\n{line} end"), (1, f"{line}\nshort"), (3, None), (None, line)], "doc_id long, text string")
