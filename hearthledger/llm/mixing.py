@@ -45,21 +45,34 @@ def _shares(nodes: DataFrame, parent: list[str], weight: Column) -> DataFrame:
     return nodes.withColumn("budget", share).drop("_w", "_r", "_rate")
 
 
+def _weight(given: Mapping[str, float], value: str, parent: Sequence[str]) -> Column:
+    """Weight of each node by its value; those without an entry share the smallest positive one among their siblings."""
+    if not given:
+        return F.lit(1.0)
+    listed = F.element_at(F.create_map(*[F.lit(x) for k, v in given.items() for x in (k, float(v))]), F.coalesce(F.col(value), F.lit("")))
+    others = F.count(F.when(listed.isNull(), 1)).over(W.partitionBy(*parent))
+    return F.coalesce(listed, F.lit(float(min((v for v in given.values() if v > 0), default=1))) / others)
+
+
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], total: Column) -> DataFrame:
-    """Tokens for each leaf. ``leaves`` has the level columns and ``room``, the most tokens a leaf can give."""
+    """Tokens for each leaf. ``leaves`` has the level columns and ``room``, the most tokens a leaf can give.
+
+    Leaves below a value of weight 0 have no room, so nothing is held back for them.
+    """
     names = [f"level_{i}" for i in range(len(levels))]
     tree = leaves.select(*[F.col(c).alias(n) for c, n in zip(levels, names, strict=True)], F.col("room").cast("double"))
-    budgets = tree.agg(F.least(total, F.sum("room")).cast("double").alias("budget")).withColumn("root", F.lit(0))
+    barred = F.lit(False)
+    for name, level in zip(names, levels, strict=True):
+        barred = barred | F.coalesce(F.col(name).isin([k for k, v in weights.get(level, {}).items() if v == 0]), F.lit(False))
+    usable = F.when(barred, 0.0).otherwise(F.col("room"))
+    budgets = tree.agg(F.least(total, F.sum(usable)).cast("double").alias("budget")).withColumn("root", F.lit(0))
+    tree = tree.withColumn("room", usable)
     above = ["root"]
     for depth, level in enumerate(levels):
         own = names[: depth + 1]
         nodes = tree.groupBy(*own).agg(F.sum("room").alias("room")).withColumn("root", F.lit(0))
         nodes = _join(nodes, budgets.select(*above, "budget"), above)
-        given = weights.get(level, {})
-        weight = F.lit(1.0)
-        if given:
-            weight = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k, v in given.items() for x in (k, float(v))]), F.coalesce(F.col(own[-1]), F.lit(""))), F.lit(0.0))
-        budgets = _shares(nodes, above, weight)
+        budgets = _shares(nodes, above, _weight(weights.get(level, {}), own[-1], above))
         above = ["root", *own]
     return budgets.select(*[F.col(n).alias(c) for n, c in zip(names, levels, strict=True)], "room", "budget")
 
@@ -75,7 +88,8 @@ def mixed(
     """Select documents (doc_id, text and the level columns) so that the tree's nodes reach their weights.
 
     ``weights`` gives weights by level and value; a level without an entry
-    weighs all values alike, and values missing from an entry weigh nothing.
+    weighs all values alike. Null and values missing from an entry share its
+    smallest positive weight; only a weight of 0 keeps documents out.
     The budget is ``share`` times the tokens present, counted as runs of
     non-space characters. A leaf can give its documents up to ``epochs``
     times, each epoch in an order of its own set by ``seed``. The document

@@ -136,6 +136,15 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == {("a", "x"): 10.0, ("a", "y"): 50.0, ("b", "x"): 60.0}
 
 
+def test_unlisted_values_take_part_and_barred_ones_hold_nothing_back(spark):
+    rows = [("a", "x", 100.0), ("a", None, 40.0), ("a", "new", 40.0), ("b", "off", 500.0), ("b", "x", 20.0), ("c", "off", 90.0), ("d", "x", 300.0)]
+    leaves = spark.createDataFrame(rows, "top string, low string, room double")
+    weights = {"low": {"x": 3.0, "y": 1.0, "off": 0.0}}
+    for total, want in ((140.0, (45.0, 7.5, 7.5, 0.0, 20.0, 0.0, 60.0)), (1090.0, (100.0, 40.0, 40.0, 0.0, 20.0, 0.0, 300.0))):
+        got = {(r.top, r.low): r.budget for r in leaf_budgets(leaves, ["top", "low"], weights, F.lit(total)).collect()}
+        assert got == pytest.approx({row[:2]: budget for row, budget in zip(rows, want, strict=True)})
+
+
 def test_mix_takes_no_document_twice_in_an_epoch(docs, empty):
     got = mixed(docs, ["lang"], {}, share=2.0, epochs=2).collect()
     assert len(got) == len({(r.doc_id, r.epoch) for r in got}) == 12
