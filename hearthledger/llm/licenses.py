@@ -16,55 +16,91 @@ from pyspark.sql import functions as F
 # Plain phrases that always count, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Name pattern, label, keyword and versions of each licence family.
+_CC = ("1 0", "2 0", "2 5", "3 0", "4 0")
+_CC_PARTS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
+# Name pattern, label, keyword, versions, and whether name and version alone make a notice.
 FAMILIES = [
-    ("apache", "apache", "apache", ("1 0", "1 1", "2 0", "2")),
-    ("mit", "mit", "mit", ()),
-    ("bsd", "bsd", "bsd", ("2 clause", "3 clause", "4 clause", "0 clause")),
-    ("mozilla public", "mpl", "mozilla", ("1 0", "1 1", "2 0")),
-    ("eclipse public", "epl", "eclipse", ("1 0", "2 0")),
-    ("gnu general public", "gpl", "gnu", ("1", "2", "3", "2 0", "3 0")),
-    ("gnu lesser general public", "lgpl", "lesser", ("2", "2 1", "3", "3 0")),
-    ("gnu affero general public", "agpl", "affero", ("3", "3 0")),
-    ("gnu free documentation", "gfdl", "documentation", ("1 1", "1 2", "1 3")),
-    ("artistic", "artistic", "artistic", ("1 0", "2 0")),
-    ("boost software", "boost", "boost", ("1 0",)),
-    ("open database", "odbl", "database", ("1 0",)),
-    ("cc by", "cc-by", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc by sa", "cc-by-sa", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc by nc", "cc-by-nc", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc by nd", "cc-by-nd", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc by nc sa", "cc-by-nc-sa", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc by nc nd", "cc-by-nc-nd", "cc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("creative commons attribution", "cc-by", "creative", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("creative commons zero", "cc0", "creative", ("1 0",)),
-]
-# How a notice names the licence, with the confidence of such a match.
-NOTICES = [
-    ("licen[sc]ed under (?:the )?{name}(?: licen[sc]e)?", 0.95),
-    ("released under (?:the )?{name}(?: licen[sc]e)?", 0.9),
-    ("(?:distributed|available) under (?:the )?(?:terms of the )?{name}(?: licen[sc]e)?", 0.9),
-    ("{name} licen[sc]e", 0.7),
+    ("apache(?: software)?", "apache", "apache", ("1 0", "1 1", "2 0", "2"), False),
+    ("mit", "mit", "mit", (), False),
+    ("isc", "isc", "isc", (), False),
+    ("zlib", "zlib", "zlib", (), False),
+    ("bsd", "bsd", "bsd", ("2 clause", "3 clause", "4 clause", "0 clause"), True),
+    *[(f"{names} bsd", f"bsd-{n}-clause", "bsd", (), False) for n, names in (
+        ("0", "(?:0|zero) clause"), ("2", "(?:(?:2|two) clause|simplified)"), ("3", "(?:(?:3|three) clause|new|modified|revised)"), ("4", "(?:(?:4|four) clause|original)"),
+    )],
+    ("mozilla public", "mpl", "mozilla", ("1 0", "1 1", "2 0"), False),
+    ("mpl", "mpl", "mpl", ("1 0", "1 1", "2 0"), True),
+    ("eclipse public", "epl", "eclipse", ("1 0", "2 0"), False),
+    ("epl", "epl", "epl", ("1 0", "2 0"), False),
+    ("gnu general public", "gpl", "gnu", ("1", "2", "3", "2 0", "3 0"), False),
+    ("gnu (?:lesser|library) general public", "lgpl", "gnu", ("2", "2 0", "2 1", "3", "3 0"), False),
+    ("gnu affero general public", "agpl", "affero", ("3", "3 0"), False),
+    # The version may be written as part of the abbreviation's word.
+    *[("(?:gnu )?gpl", "gpl", k, ("1", "2", "3", "1 0", "2 0", "3 0"), True) for k in ("gpl", "gplv1", "gplv2", "gplv3")],
+    *[("(?:gnu )?lgpl", "lgpl", k, ("2", "2 0", "2 1", "3", "3 0"), True) for k in ("lgpl", "lgplv2", "lgplv3")],
+    *[("(?:gnu )?agpl", "agpl", k, ("3", "3 0"), True) for k in ("agpl", "agplv3")],
+    ("gnu free documentation", "gfdl", "documentation", ("1 1", "1 2", "1 3"), False),
+    ("(?:gnu )?gfdl", "gfdl", "gfdl", ("1 1", "1 2", "1 3"), True),
+    ("artistic", "artistic", "artistic", ("1 0", "2 0"), False),
+    ("boost software", "boost", "boost", ("1 0",), False),
+    ("open database", "odbl", "database", ("1 0",), False),
+    ("odbl", "odbl", "odbl", ("1 0",), True),
+    ("sil open font", "ofl", "font", ("1 0", "1 1"), False),
+    ("common development and distribution", "cddl", "development", ("1 0", "1 1"), False),
+    ("european union public", "eupl", "european", ("1 0", "1 1", "1 2"), False),
+    ("creative commons zero", "cc0", "creative", ("1 0",), True),
+    ("(?:creative commons )?cc0", "cc0", "cc0", ("1 0",), True),
+    ("creativecommons org publicdomain zero", "cc0", "creativecommons", ("1 0",), True),
 ]
+for _parts in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+    _short, _long = " ".join(("by", *_parts)), " ".join(("attribution", *[_CC_PARTS[x] for x in _parts]))
+    _label = f"cc-{_short.replace(' ', '-')}"
+    FAMILIES += [
+        (f"cc {_short}", _label, "cc", _CC, True),
+        (f"creative commons {_long}", _label, "creative", _CC, True),
+        (f"creativecommons org licenses {_short}", _label, "creativecommons", _CC, True),
+    ]
+# Identifiers after "SPDX-License-Identifier:", with their labels; a version may follow.
+SPDX = {
+    "apache": "apache", "mit": "mit", "isc": "isc", "zlib": "zlib", "bsd": "bsd", "mpl": "mpl", "epl": "epl", "gpl": "gpl", "lgpl": "lgpl",
+    "agpl": "agpl", "gfdl": "gfdl", "artistic": "artistic", "bsl": "boost", "odbl": "odbl", "ofl": "ofl", "cddl": "cddl", "eupl": "eupl",
+    "unlicense": "unlicense", "cc0": "cc0", **{label.replace("-", " "): label for _, label, keyword, *_ in FAMILIES if keyword == "cc"},
+}
+_LICENCE = " (?:public )?licen[sc]e"
+_BEFORE_VERSION = "(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version | v ?| |v)"
+_PORT = "(?: (?:international|unported|generic|universal))?"
+_TERMS = "under (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
+# What may precede a licence's name, with the confidence of such a match.
+NOTICES = [(f"licen[sc]ed {_TERMS}", 0.95), (f"(?:released|distributed|available|published) {_TERMS}", 0.9), ("", 0.7)]
 # Notices without a family: pattern, label, keyword, confidence.
 OTHERS = [
     ("all rights reserved", "reserved", "reserved", 0.8),
     ("copyright (?:c )?[12][0-9]{3}", "copyright", "copyright", 0.6),
     ("this work is in the public domain", "public-domain", "domain", 0.9),
     ("dedicated to the public domain", "public-domain", "domain", 0.9),
+    ("this is free and unencumbered software released into the public domain", "unlicense", "unencumbered", 0.9),
     ("permission is hereby granted free of charge", "mit", "hereby", 0.9),
+    ("permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted", "isc", "hereby", 0.9),
+    ("this software is provided as is without any express or implied warranty in no event will the authors", "zlib", "implied", 0.9),
     ("redistribution and use in source and binary forms", "bsd", "redistribution", 0.9),
+    ("neither the name of (?:[^ ]+ ){1,12}?nor the names of its contributors", "bsd-3-clause", "contributors", 0.9),
 ]
 _OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[tuple[str, str, str, float, int]]:
-    """(keyword, pattern, label, confidence, priority) of every rule; a named version goes before none."""
-    rules = [(keyword, pattern, label, sure, 1) for pattern, label, keyword, sure in OTHERS]
-    for (name, label, keyword, versions), (notice, sure) in product(FAMILIES, NOTICES):
-        pattern = notice.format(name=name)
-        rules.append((keyword, pattern, label, sure, 2))
-        rules += [(keyword, f"{pattern}(?: version)? {v}", f"{label}-{v.replace(' ', '.' if v[-1].isdigit() else '-')}", sure, 3) for v in versions]
+    """(keyword, pattern, label, confidence, priority) of every rule; the pattern's group 1 holds the version, if any."""
+    rules = [(keyword, f"{pattern}()", label, sure, 1) for pattern, label, keyword, sure in OTHERS]
+    for (name, label, keyword, versions, clear), (lead, sure) in product(FAMILIES, NOTICES):
+        # The first alternative that fits is taken, so longer versions go first.
+        version = "|".join(sorted(versions, key=len, reverse=True)) or "(?!)"
+        tail = f"(?:{_LICENCE})?(?:{_BEFORE_VERSION}({version}))?{_PORT}(?:{_LICENCE})?"
+        # Without words such as "licensed under", the word licence has to follow, or a version if that is clear enough.
+        follows = f"(?:{_BEFORE_VERSION}(?:{version}))?{_PORT}{_LICENCE} " + (f"|{_BEFORE_VERSION}(?:{version}) " if clear else "")
+        rules.append((keyword, f"{lead}{name}{tail}" if lead else f"{name}(?={follows}){tail}", label, sure, 2))
+    # The identifier itself or one that an operator joins to it.
+    lead = "(?<=spdx license identifier |spdx license identifier [a-z0-9 ]{1,60} (?:or|and) )"
+    rules += [("spdx", f"{lead}{name}(?: ([0-9] clause|[0-9] [0-9]|[0-9]))?", label, 0.95, 2) for name, label in SPDX.items()]
     return [(k, f"(?<= )(?:{p})(?= )", label, sure, priority) for k, p, label, sure, priority in rules]
 
 
@@ -119,12 +155,16 @@ def scanned(docs: DataFrame) -> DataFrame:
     matched = (
         texts.join(F.broadcast(rules), "keyword")
         .where(F.expr("line rlike pattern"))
-        .withColumns({"hits": F.expr("regexp_extract_all(line, pattern, 0)"), "gaps": F.expr("split(line, pattern)")})
+        .withColumns({"hits": F.expr("regexp_extract_all(line, pattern, 0)"), "gaps": F.expr("split(line, pattern)"), "versions": F.expr("regexp_extract_all(line, pattern, 1)")})
     )
     reach = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, x: total + F.length(x))
-    found = F.transform("hits", lambda h, i: F.struct((reach("gaps", i + 1) + reach("hits", i)).alias("start"), F.length(h).alias("size")))
+    found = F.transform("hits", lambda h, i: F.struct((reach("gaps", i + 1) + reach("hits", i)).alias("start"), F.length(h).alias("size"), F.get("versions", i).alias("version")))
+    # A named version goes before none.
+    version = F.col("at.version")
+    named = F.when(version == "", F.col("label")).otherwise(F.concat_ws("-", "label", F.when(version.endswith("clause"), F.translate(version, " ", "-")).otherwise(F.translate(version, " ", "."))))
+    rank = F.col("priority") + F.when(version == "", 0).otherwise(1)
     found = matched.select("doc_id", "label", "sure", "priority", F.explode(found).alias("at")).select(
-        "doc_id", F.struct("label", "sure", "priority", F.col("at.start").alias("a"), (F.col("at.start") + F.col("at.size")).alias("b")).alias("d")
+        "doc_id", F.struct(named.alias("label"), "sure", rank.alias("priority"), F.col("at.start").alias("a"), (F.col("at.start") + F.col("at.size")).alias("b")).alias("d")
     )
     one = found.groupBy("doc_id").agg(F.collect_set("d").alias("all"))
     within = lambda d, e: (e["a"] <= d["a"]) & (e["b"] >= d["b"]) & (
