@@ -2,8 +2,11 @@
 
 Lines are normalised and summed up in a SimHash. Two hashes that differ in
 fewer bits than there are blocks agree in one block whole, so lines meet by
-block. Pairs that meet are kept if the word sequences' edit similarity is high
-enough. Of each connected group of lines the first occurrence stays.
+block. Lines with more changes meet by word pairs: a changed word breaks two
+neighbouring pairs at most, so in an order that all lines share, one of the
+first few pairs of each stays whole. Lines that meet are linked if the word
+sequences' edit similarity is high enough. Of each connected group of lines
+the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from hearthledger.llm.groups import linked_groups
@@ -25,6 +29,8 @@ _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
+# Letters that stand for words begin here, with so many for each class of word lengths.
+_LETTER, _CLASS = 0x0800, 6656
 
 
 def _normalised(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -77,12 +83,14 @@ def _hashes(min_words: int):
             if not len(some):
                 continue
             # Only the words of these lines, so that each line's follow the last one's.
-            h = words.hashes()[np.repeat(counts >= min_words, counts)]
+            long = np.repeat(counts >= min_words, counts)
+            h = words.hashes()[long]
             counts = counts[some]
             ends = np.cumsum(counts)
             simhash = _simhashes(h, ends - counts, counts)
             # One letter stands for one word, so the edit distance of these strings counts words. Each has three bytes.
-            letters = (h % U64(20_000)).astype(np.uint32) + 0x4E00
+            sizes = (words.ends - words.starts)[long]
+            letters = (h % U64(_CLASS)).astype(np.uint32) + (np.minimum(sizes // 2, 7) * _CLASS + _LETTER).astype(np.uint32)
             code = np.stack([0xE0 | letters >> 12, 0x80 | letters >> 6 & 63, 0x80 | letters & 63], axis=1).astype(np.uint8)
             offsets = np.concatenate([[0], ends * 3]).astype(np.int32)
             yield pa.record_batch(
@@ -95,13 +103,60 @@ def _hashes(min_words: int):
     return run
 
 
+def _pairs(percent: int):
+    """Rows (key, node, before): the first word pairs of each line, so many that similar lines share one; pairs of long words come first."""
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("before", pa.int32())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "words", 1 << 20):
+            letters, first = _letters(piece.column("words"))
+            n = np.diff(first)
+            line = np.repeat(np.arange(len(n)), n)
+            at = np.flatnonzero(line[1:] == line[:-1])
+            line = line[at]
+            left, right = letters[at], letters[at + 1]
+            rank = U64(14) - (left - U64(_LETTER)) // U64(_CLASS) - (right - U64(_LETTER)) // U64(_CLASS)
+            keys = rank << U64(60) | mix(left << U64(16) | right) >> U64(4)
+            order = np.lexsort((keys, line))
+            keys, line = keys[order], line[order]
+            # Each change breaks two pairs. A partner one word longer may allow one change more.
+            most = np.maximum(2 * (n * (100 - percent) // 100) + 1, 2 * ((n + 1) * (100 - percent) // 100))
+            keep = runs(np.maximum(n - 1, 0)) < most[line]
+            keep[1:] &= (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
+            keys, line = keys[keep], line[keep]
+            if len(keys):
+                opens = np.ones(len(keys), bool)
+                opens[1:] = line[1:] != line[:-1]
+                before = pa.array(np.concatenate([keys[:1], keys[:-1]]).astype(np.int32), mask=opens)
+                yield pa.record_batch([pa.array(keys.view(np.int64)), piece.column("node").take(pa.array(line)), before], schema=schema)
+
+    return run
+
+
+def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The letters that stand for words, and where each line's begin, with the end of the last."""
+    data, bounds = text_bytes(column)
+    code = data.reshape(-1, 3).astype(U64)
+    return (code[:, 0] & U64(15)) << U64(12) | (code[:, 1] & U64(63)) << U64(6) | code[:, 2] & U64(63), bounds // 3
+
+
+def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (node, b0, b1): 128 bits for each line, set where an odd number of words has them; a changed word alters two at most."""
+    for piece in slices(batches, "words", 1 << 20):
+        letters, first = _letters(piece.column("words"))
+        slots = np.repeat(np.arange(len(first) - 1), np.diff(first)) * 128 + (letters % U64(128)).astype(np.int64)
+        odd = np.bincount(slots, minlength=(len(first) - 1) * 128) & 1
+        bits = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 2)
+        yield pa.record_batch([piece.column("node"), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], names=["node", "b0", "b1"])
+
+
 def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
     """Remove lines of at least ``min_words`` words that repeat or nearly repeat an earlier one.
 
-    Lines count as equal but for case, digits and punctuation. Lines whose
-    SimHashes share a block link when at least ``percent`` of the longer
-    one's words can stay in place. The first line of a linked group, by
-    doc_id and position, is kept.
+    Lines count as equal but for case, digits and punctuation. Lines link when
+    at least ``percent`` of the longer one's words can stay in place; from 70
+    percent and five words on, no such pair is missed. The first line of a
+    linked group, by doc_id and position, is kept.
 
     ``docs`` has doc_id (long), text and any other columns, which are passed
     on. Returns the same columns with the shortened text, and n_lines and
@@ -115,28 +170,33 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int =
     lines = stored(named.mapInArrow(_hashes(min_words), columns), "lines")
     place = F.struct("doc_id", "pos")
     nodes = stored(
-        lines.groupBy("node").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("simhash").alias("simhash")), "nodes"
+        lines.groupBy("node").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("simhash").alias("simhash"), F.first("words").alias("words")), "nodes"
     )
     block = F.posexplode("simhash").alias("block", "value")
-    tiles = nodes.select("node", "n", "simhash", block).select(
-        F.xxhash64("block", "value").alias("key"), "node", F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9).cast("int").alias("band"), "n",
-        F.when(F.col("block") > 0, F.get("simhash", F.col("block") - 1)).alias("before"),
+    blocks = nodes.select("node", "simhash", block).select(
+        F.xxhash64("block", "value").alias("key"), "node", F.when(F.col("block") > 0, F.get("simhash", F.col("block") - 1)).alias("before")
     )
+    keys = blocks.unionByName(nodes.select("node", "words").mapInArrow(_pairs(percent), "key long, node long, before int"))
+    # Most keys occur once; only the others get the attributes by which lines are compared.
+    span = W.partitionBy("key")
+    shared = keys.withColumns({"low": F.min("node").over(span), "high": F.max("node").over(span)}).where("low <> high").drop("low", "high")
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9).cast("int").alias("band")
+    bits = nodes.select("node", "words").mapInArrow(_word_bits, "node long, b0 long, b1 long")
+    tiles = shared.join(nodes.select("node", "n", band), "node").join(bits, "node")
 
     def near(x: str, y: str) -> Column:
-        return F.least(f"{x}.n", f"{y}.n") * 100 >= F.greatest(f"{x}.n", f"{y}.n") * percent
+        longer = F.greatest(f"{x}.n", f"{y}.n")
+        changed = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in ("b0", "b1")), F.lit(0))
+        return (F.least(f"{x}.n", f"{y}.n") * 100 >= longer * percent) & (changed * 100 <= longer * 2 * (100 - percent))
 
     def close(x: str, y: str) -> Column:
         return F.lit(True)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "place"), "node")
-        texts = wanted.select("node", "place.*").join(lines.select("doc_id", "pos", "words"), ["doc_id", "pos"]).select("node", "words")
         for end in "ab":
-            pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("words").alias(f"w{end}")), end)
+            pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("words").alias(f"w{end}")), end)
         most = f"cast(greatest(length(wa), length(wb)) * {100 - percent} / 100 as int)"
-        return pairs.where(F.expr(f"levenshtein(wa, wb, {most}) >= 0")).select("a", "b").distinct()
+        return pairs.where(F.expr(f"levenshtein(wa, wb, {most}) >= 0")).select("a", "b")
 
     groups = linked_groups(tiles, nodes.select("node"), near, close, verify)
     firsts = nodes.select("node", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
