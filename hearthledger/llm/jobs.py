@@ -12,6 +12,7 @@ from hearthledger.llm.lines import without_repeated_lines
 from hearthledger.llm.mixing import mixed
 from hearthledger.llm.ngram_join import ngram_groups
 from hearthledger.llm.packing import pack
+from hearthledger.llm.periodic import without_periodic_runs
 from hearthledger.llm.quality import judged
 from hearthledger.llm.repeats import without_repeats
 from hearthledger.llm.toxicity import scored, train
@@ -96,3 +97,22 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     found = archived(table(spark, root, "pages").withColumn("captured", captured))
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return found.select(*first, "url_key", "captured", "archive")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs of repeating words each document has, the strongest one, and hashes of all runs and of the rest."""
+    found = without_periodic_runs(docs, least=24, times=3)
+    order = F.transform("runs", lambda r: F.struct((-r.length / r.period).alias("turns"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = found.withColumn("top", F.array_min(order))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
