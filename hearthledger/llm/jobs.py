@@ -18,6 +18,7 @@ from hearthledger.llm.repeats import without_repeats
 from hearthledger.llm.toxicity import scored, train
 from hearthledger.llm.vector_search import top_inner_products
 from hearthledger.llm.warc import archived
+from hearthledger.llm.wrappers import main_texts
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -116,3 +117,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2("kept", 256).alias("collapsed_sha256"),
         "n_words",
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page, by wrappers of its host."""
+    return main_texts(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
