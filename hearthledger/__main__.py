@@ -2,8 +2,8 @@
 
     python -m hearthledger JOB LANDING_ROOT [--out PATH] [--as-of YYYY-MM-DD] [--since YYYY-MM-DD] [--show N]
 
-With ``--out`` the result is written as the new version of the table at PATH
-(readers see it once committed); otherwise the first rows are printed.
+With ``--out`` the result is written to the new folder PATH; otherwise the
+first rows are printed.
 Spark settings come from the usual places (``spark-submit --conf``,
 ``spark-defaults.conf``).
 """
@@ -17,7 +17,6 @@ import sys
 
 from hearthledger import jobs
 from hearthledger.session import build_session
-from hearthledger.sources import versions
 
 
 def job_names() -> list[str]:
@@ -31,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hearthledger", description="Run a hearthledger job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("landing_root")
-    parser.add_argument("--out", help="folder of the table to write the result to")
+    parser.add_argument("--out", help="new folder to write the result to")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="as-of date for date-dependent jobs")
     parser.add_argument("--since", type=dt.date.fromisoformat, help="first date of the income and expense marts")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -47,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["since"] = args.since
     result = job(spark, args.landing_root, **kwargs)
     if args.out:
-        print(versions.write_whole(result, args.out))
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

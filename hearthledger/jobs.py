@@ -10,12 +10,14 @@ they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.plans import checks, compaction, gold, refresh, reports, sensors
 from hearthledger.plans.warehouse import Warehouse
-from hearthledger.sources.landing import read_landed, write_table
+from hearthledger.sources.landing import read_landed
+from hearthledger.sources.tables import replace_table
 from hearthledger.operators import null_profile
 from hearthledger.session import warehouse_dir, work_dir
 
@@ -118,10 +120,10 @@ def net_worth(spark: SparkSession, root: str, as_of: dt.date | None = None) -> D
     """Net worth mart keyed by account name, written as the new version of the gold table.
 
     The mart is written under the session's warehouse folder, replacing the
-    previous version for readers, and the written table is returned.
+    previous version, and the written table is returned.
     """
     mart = Warehouse(spark, root).net_worth(as_of)
-    return spark.read.parquet(write_table(mart, warehouse_dir(spark), "gold", "net_worth"))
+    return replace_table(mart, f"{warehouse_dir(spark)}/gold/net_worth")
 
 
 def net_worth_by_account_id(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -306,6 +308,6 @@ def gold_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None, s
     return refresh.gold_refresh(spark, root, warehouse_dir(spark), as_of, since)
 
 
-def hourly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """The scheduled run over everything landed under ``root``; one row per table written."""
-    return refresh.hourly_refresh(spark, root, warehouse_dir(spark), as_of)
+def hourly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None, sources: Sequence[tuple[str, Callable[[], object]]] = ()) -> DataFrame:
+    """The scheduled run: land the sources below ``root``, then rebuild the warehouse; one row per table written."""
+    return refresh.hourly_refresh(spark, root, warehouse_dir(spark), as_of, sources=sources)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators import check_not_null, key_profile, unique_failures
@@ -31,44 +32,36 @@ UNIQUE_TESTS: dict[str, list[str]] = {
 }
 
 
+def null_counts(table: str) -> list[Column]:
+    """One count of NULLs per declared not-NULL test of a table, named after the test, to observe while it is written."""
+    return [F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null.{table}.{c}") for c in NOT_NULL_TESTS.get(table, [])]
+
+
 def run_data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared test: ``test_name`` (kind.table.column) and its ``failures``.
 
     Each table is scanned once for all of its not-NULL tests; a unique test is
     one grouped count. Tables missing from ``tables`` are skipped.
     """
-    parts: list[DataFrame] = []
-    for table, cols in NOT_NULL_TESTS.items():
-        if table not in tables:
-            continue
-        nn = check_not_null(tables[table], cols)
-        parts.append(
-            nn.select(
-                F.concat(F.lit(f"not_null.{table}."), F.col("column_name")).alias("test_name"),
-                F.col("null_count").cast("long").alias("failures"),
-            )
+    parts = [
+        check_not_null(tables[table], cols).select(
+            F.concat(F.lit(f"not_null.{table}."), F.col("column_name")).alias("test_name"),
+            F.col("null_count").cast("long").alias("failures"),
         )
-    for table, cols in UNIQUE_TESTS.items():
-        if table not in tables:
-            continue
-        for c in cols:
-            parts.append(
-                unique_failures(tables[table], c).select(
-                    F.lit(f"unique.{table}.{c}").alias("test_name"), F.col("failures")
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def failures_by_table(results: DataFrame) -> DataFrame:
-    """Number of failing tests per table from :func:`run_data_tests` output."""
-    return results.select(
-        F.split_part(F.col("test_name"), F.lit("."), F.lit(2)).alias("table_name"),
-        (F.col("failures") > 0).cast("long").alias("_failed"),
-    ).groupBy("table_name").agg(F.sum("_failed").alias("tests_failed"))
+        for table, cols in NOT_NULL_TESTS.items()
+        if table in tables
+    ]
+    return reduce(DataFrame.unionByName, parts + unique_tests(tables))
+
+
+def unique_tests(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """One frame of ``test_name`` and ``failures`` per declared unique test."""
+    return [
+        unique_failures(tables[table], c).select(F.lit(f"unique.{table}.{c}").alias("test_name"), F.col("failures"))
+        for table, cols in UNIQUE_TESTS.items()
+        if table in tables
+        for c in cols
+    ]
 
 
 # Declared keys of the current-state queries.
@@ -88,11 +81,7 @@ CURRENT_STATE_KEYS: dict[str, list[str]] = {
 
 def key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: ``row_count``, ``distinct_keys`` and ``duplicate_keys`` over its declared key."""
-    parts = [
-        key_profile(df, CURRENT_STATE_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(
+        DataFrame.unionByName,
+        [key_profile(df, CURRENT_STATE_KEYS[name]).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()],
+    )

@@ -1,17 +1,17 @@
 """Landing runs of the four sources, re-aimed from API polling to table operators.
 
 Each run takes what a source returned (as DataFrames of response records),
-keeps only what is new against the saved cursors, stamps the run id, appends
-the batch to the entity's landing folder (one partition per run) and only
-then saves the advanced cursors. Delivery is at least once: a crash after the
-data write replays the batch next time, and the newest-version step of silver
-absorbs the replay.
+keeps only what is new against the cursors saved by earlier runs, stamps the
+run id, appends the batch to the landed tables that silver reads and only then
+saves the advanced cursors. A run that stopped half-way or is repeated starts
+from the same cursors, so it fetches at least what it landed before and
+replaces that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from hearthledger.operators import encode_nested, parent_rows, flatten_children,
 from hearthledger.operators.cursors import advance_cursors, changed_since, lookback_window, merge_cursors, snapshot_range, window_starts
 from hearthledger.session import checkpoint_dir
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
-from hearthledger.sources import versions
+from hearthledger.sources.landing import land, read_landed
 from hearthledger.sources.schemas import ACTIVITY_LISTS
 
 BUDGET_ENTITIES = ["accounts", "payees", "transactions", "category_groups", "categories"]
@@ -32,34 +32,6 @@ def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame
     return spark.createDataFrame(rows, "entity string, run_id string, rows_landed bigint")
 
 
-LANDING_CALL = "_landed_in"
-
-
-def _land(df: DataFrame, folder: str, run_ts: str) -> int:
-    """Append a stamped batch as the landing call ``run_ts``; returns the rows landed.
-
-    The call is the unit of writing (one partition per call, replaced if the
-    call is rerun); each row keeps its own ``_ingested_at``. An empty batch
-    writes nothing.
-    """
-    # Landing batches are checkpointed, so the emptiness check is cheap.
-    if df.isEmpty():
-        return 0
-    written = versions.write_slots(df.withColumn(LANDING_CALL, F.lit(run_ts)), folder, LANDING_CALL)
-    if written is None:
-        return 0
-    # Counting the attempt just written reads only its Parquet footers.
-    return df.sparkSession.read.parquet(written).count()
-
-
-def read_landing(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """An entity's rows landed by these runs, in its declared schema."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    with_call = StructType(schema.fields + [StructField(LANDING_CALL, StringType(), True)])
-    return versions.read_slots(spark, folder, with_call, LANDING_CALL).drop(LANDING_CALL)
-
-
 def _stamp_runs(df: DataFrame, run_ts: str, **extra: str) -> DataFrame:
     """Stamp records with the landing run, keeping the run id of records that carry their own.
 
@@ -73,6 +45,33 @@ def _stamp_runs(df: DataFrame, run_ts: str, **extra: str) -> DataFrame:
     return stamped
 
 
+def land_source(
+    spark: SparkSession,
+    source: str,
+    fetch: Callable[[dict[str, str]], Mapping[str, DataFrame]],
+    landing: str,
+    cursors: str,
+    run_ts: str,
+) -> dict[str, int]:
+    """Land what a source has since earlier runs, then move its cursors; returns the rows landed per table.
+
+    ``fetch`` gets the newest ``_ingested_at`` landed per table by runs before
+    this one (none at first) and returns records per landed table, stamped
+    with the run that read them from the source. If it fails, nothing moves.
+    """
+    saved = load_cursors(spark, cursors, source, before=run_ts)
+    since = {r.cursor_key: r.cursor_value for r in saved.collect()}
+    landed = {table: land(records, landing, table, run_ts) for table, records in fetch(dict(since)).items()}
+    for table in landed:
+        newest = read_landed(spark, landing, table).agg(F.max("_ingested_at")).first()[0]
+        if newest is not None:
+            since[table] = newest
+    if since:
+        rows = [(source, table, newest) for table, newest in since.items()]
+        save_cursors(spark.createDataFrame(rows, "source string, cursor_key string, cursor_value string"), cursors, run_ts)
+    return landed
+
+
 def budget_source_landing(
     spark: SparkSession,
     documents: DataFrame,
@@ -89,7 +88,7 @@ def budget_source_landing(
     means a full load. Cursors keep budgets not seen in this run.
     """
     checkpoint_dir(spark)
-    saved = load_cursors(spark, cursors, "budgeting").select(
+    saved = load_cursors(spark, cursors, "budgeting", before=run_ts).select(
         F.col("cursor_key").alias("budget_id"), F.col("cursor_value").try_cast("long").alias("_cursor")
     )
     # The fetched documents are split several ways; checkpointing computes them once
@@ -101,17 +100,20 @@ def budget_source_landing(
     flat = docs.select(*carry, "server_knowledge", "budget.*")
     counts = []
 
-    def land(name: str, records: DataFrame) -> None:
+    def add(name: str, records: DataFrame) -> None:
         batch = _stamp_runs(records.withColumnRenamed("budget_id", "_budget_id"), run_ts)
-        counts.append((name, run_ts, _land(batch, f"{landing}/{name}", run_ts)))
+        counts.append((name, run_ts, land(batch, landing, f"fin_{name}", run_ts)))
 
+    # A document without a name brings changes of its records only, not the budget's header.
+    if "name" in flat.columns:
+        add("budgets", flat.drop(*BUDGET_ENTITIES, "months", "server_knowledge").where("name is not null").withColumn("id", F.col("budget_id")))
     for name, records in split_entities(flat, BUDGET_ENTITIES, carry).items():
-        land(name, records)
+        add(name, records)
     if "months" in flat.columns:
-        land("months", parent_rows(flat, "months", ["categories"], carry))
-        land("category_months", flatten_children(flat, "months", "categories", "month", "_month", carry))
+        add("months", parent_rows(flat, "months", ["categories"], carry))
+        add("category_months", flatten_children(flat, "months", "categories", "month", "_month", carry))
     new = docs.groupBy("budget_id").agg(F.max("server_knowledge").cast("string").alias("cursor_value"))
-    old = load_cursors(spark, cursors, "budgeting").select(F.col("cursor_key").alias("budget_id"), "cursor_value")
+    old = load_cursors(spark, cursors, "budgeting", before=run_ts).select(F.col("cursor_key").alias("budget_id"), "cursor_value")
     merged = merge_cursors(old, new, ["budget_id"], "cursor_value", keep_unseen=True)
     save_cursors(merged.select(F.lit("budgeting").alias("source"), F.col("budget_id").alias("cursor_key"), "cursor_value"), cursors, run_ts)
     return _summary(spark, counts)
@@ -132,7 +134,7 @@ def accounting_landing(
     nothing new keeps its previous cursor. The saved set replaces the old.
     """
     checkpoint_dir(spark)
-    saved = load_cursors(spark, cursors, "accounting").select(
+    saved = load_cursors(spark, cursors, "accounting", before=run_ts).select(
         F.col("cursor_key").alias("entity"), try_instant("cursor_value").alias("cursor")
     )
     counts = []
@@ -142,7 +144,7 @@ def accounting_landing(
         tagged = df.withColumn("entity", F.lit(entity))
         changed = changed_since(tagged, saved, "entity", updated).drop("entity")
         batch = _stamp_runs(changed, run_ts).checkpoint()
-        counts.append((entity, run_ts, _land(batch, f"{landing}/{entity}", run_ts)))
+        counts.append((entity, run_ts, land(batch, landing, f"qb_{entity}", run_ts)))
         newest.append(
             batch.select(F.lit(entity).alias("entity"), updated.alias("_ts"))
         )
@@ -185,8 +187,8 @@ def time_tracking_landing(
         else try_local_ts(json_text("duration", "$.startedAt"))
     snap = encode_nested(snapshot_range(entries, started, start, as_of))
     counts = [
-        ("activities", run_ts, _land(_stamp_runs(encode_nested(acts), run_ts), f"{landing}/activities", run_ts)),
-        ("time_entries", run_ts, _land(_stamp_runs(snap, run_ts), f"{landing}/time_entries", run_ts)),
+        ("activities", run_ts, land(_stamp_runs(encode_nested(acts), run_ts), landing, "activities", run_ts)),
+        ("time_entries", run_ts, land(_stamp_runs(snap, run_ts), landing, "time_entries", run_ts)),
     ]
     return _summary(spark, counts)
 
@@ -211,12 +213,12 @@ def sensor_landing(
     checkpoint_dir(spark)
     chosen = labels.filter(F.col("label") == F.lit(label)).select("entity_id").distinct()
     reports = history.join(chosen, "entity_id", "left_semi")
-    saved = load_cursors(spark, cursors, "sensors").select(
+    saved = load_cursors(spark, cursors, "sensors", before=run_ts).select(
         F.col("cursor_key").alias("entity_id"), try_instant("cursor_value").alias("cursor")
     )
     ts = try_instant("last_updated")
     batch = stamp(lookback_window(reports, saved, "entity_id", ts, as_of, days), run_ts).checkpoint()
-    n = _land(batch, f"{landing}/sensor_states", run_ts)
+    n = land(batch, landing, "sensor_states", run_ts)
     starts = window_starts(saved, chosen, "entity_id", as_of, days)
     advanced = advance_cursors(batch, starts, "entity_id", ts)
     save_cursors(

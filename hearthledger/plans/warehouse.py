@@ -9,21 +9,16 @@ plan needs it, so Spark can reuse its exchanges.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthledger.plans import gold, silver
 from hearthledger.session import AS_OF_CONF, conf_date
 from hearthledger.sources.landing import read_landed
 
-# Landed tables whose newest run id is the refresh's clock.
-CLOCK_TABLES = ["fin_transactions", "fin_budgets", "fin_accounts", "sensor_states", "time_entries", "qb_invoices"]
-
-
 class Warehouse:
-    """Silver and gold DataFrames of the landed tables under ``root``."""
+    """Silver and gold DataFrames of the landed tables under ``root``; tables that have not landed yet are empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,18 +36,8 @@ class Warehouse:
         return read_landed(self.spark, self.root, name)
 
     def as_of(self, as_of: dt.date | None = None) -> dt.date:
-        """The as-of date: explicit, else ``hearthledger.as_of``, else the newest landing run's date."""
-        if as_of is not None:
-            return as_of
-        configured = conf_date(self.spark, AS_OF_CONF)
-        if configured is not None:
-            return configured
-        # Greatest run id of each version log; only this column is read.
-        runs = [self.landed(t).agg(F.max("_ingested_at").alias("run")) for t in CLOCK_TABLES]
-        newest = reduce(DataFrame.unionByName, runs).agg(F.max("run")).first()[0]
-        if newest is None:
-            return dt.datetime.now(dt.timezone.utc).date()
-        return dt.datetime.strptime(newest, "%Y%m%dT%H%M%SZ").date()
+        """The as-of date: explicit, else ``hearthledger.as_of``, else today (UTC)."""
+        return as_of or conf_date(self.spark, AS_OF_CONF) or dt.datetime.now(dt.timezone.utc).date()
 
     # Silver -----------------------------------------------------------------
 

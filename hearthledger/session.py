@@ -63,9 +63,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root of the silver and gold tables: ``hearthledger.warehouse.dir``, else a fresh work folder."""
-    configured = spark.conf.get(WAREHOUSE_CONF, None)
-    return configured or work_dir(spark, "warehouse")
+    """Root of the silver and gold tables: ``hearthledger.warehouse.dir``, else one folder below the shared checkpoint folder."""
+    return spark.conf.get(WAREHOUSE_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/warehouse"
 
 
 def conf_date(spark: SparkSession, key: str) -> dt.date | None:

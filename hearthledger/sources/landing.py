@@ -4,22 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthledger.sources import versions
+from hearthledger.operators.reshape import union_by_name
 from hearthledger.sources.schemas import LANDED, PLAN_MONTH_COLUMNS, PLAN_TARGETS
+from hearthledger.sources.tables import read_table, replace_parts
+
+# Partition column of landed tables: the landing call that wrote a row.
+LANDING_CALL = "_landed_in"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read a landed table ``<root>/<name>.parquet`` with its declared schema."""
-    declared = schema or LANDED[name]
-    return spark.read.schema(declared).parquet(table_path(root, name))
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a landed table ``<root>/<name>.parquet`` with its declared schema; no rows before it first lands."""
+    return read_table(spark, table_path(root, name), LANDED[name])
+
+
+def land(records: DataFrame, root: str, name: str, run: str) -> int:
+    """Append what the landing call ``run`` fetched to a landed table; returns the rows landed.
+
+    Columns are aligned by name and cast to the declared types, so files of all
+    runs agree. Landing the same call again replaces what it wrote before and
+    nothing else; without records nothing is written.
+    """
+    seen = Observation()
+    batch = union_by_name([records], LANDED[name]).observe(seen, F.count(F.lit(1)).alias("n"))
+    replace_parts(batch.withColumn(LANDING_CALL, F.lit(run)), table_path(root, name), LANDING_CALL)
+    return seen.get["n"]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -74,29 +90,13 @@ def write_bronze(df: DataFrame, folder: str, run_column: str = "_ingested_at") -
     """Append one run's batch to an entity's landing folder, one partition per run id.
 
     An empty batch writes nothing. Writing a run that already landed replaces
-    that run for readers (the newer committed attempt wins); earlier runs are
-    untouched and no file is ever deleted. Returns whether anything was written.
+    that run; others are untouched. Returns whether anything was written.
     """
-    # An empty batch must not even leave an uncommitted folder behind; the
-    # check stops at the first row.
+    # An empty batch must not even create the folder; the check stops at the first row.
     if df.isEmpty():
         return False
-    return versions.write_slots(df, folder, run_column) is not None
-
-
-def read_bronze_folder(spark: SparkSession, folder: str, schema: StructType, run_column: str = "_ingested_at") -> DataFrame:
-    """Read an entity's landing folder written by :func:`write_bronze` with its declared schema."""
-    return versions.read_slots(spark, folder, schema, run_column)
-
-
-def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Write a new current version of a silver or gold table at ``<root>/<layer>/<name>``."""
-    return versions.write_whole(df, f"{root.rstrip('/')}/{layer}/{name}")
-
-
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read the current version of a materialised warehouse table."""
-    return versions.read_whole(spark, f"{root.rstrip('/')}/{layer}/{name}")
+    replace_parts(df, folder, run_column)
+    return True
 
 
 def read_payloads(spark: SparkSession, path: str, schema: StructType, record_path: Sequence[str], carry: dict[str, str]) -> DataFrame:

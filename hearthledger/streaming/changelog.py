@@ -1,11 +1,8 @@
-"""An append-only change log on plain Parquet, written from ``foreachBatch``.
-
-Each micro-batch is written as slot ``epoch=<id>`` of the sink (see
-:mod:`hearthledger.sources.versions`); a batch replayed after a failure
-writes a newer attempt of the same epoch, which replaces the first for
-readers, so a restart never doubles or drops a batch. Readers take, per key,
-the row of the highest epoch: the current state. This stands in for a table
-format with ``MERGE``.
+"""A change log of stream batches on plain Parquet, written from ``foreachBatch``.
+
+Each micro-batch is one ``epoch=<id>`` partition. A batch replayed after a
+failure replaces its own partition, so a restart never doubles or drops one.
+Readers take, per key, the row of the highest epoch: the current state.
 """
 
 from __future__ import annotations
@@ -16,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hearthledger.sources import versions
+from hearthledger.sources.tables import read_table, replace_parts
 
 
 def write_epoch(df: DataFrame, sink: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows as epoch ``epoch_id`` (a replay replaces it for readers)."""
-    versions.write_slots(df.withColumn("epoch", F.lit(int(epoch_id)).cast("long")), sink.rstrip("/"), "epoch", partition_by)
+    """Write one micro-batch's rows as epoch ``epoch_id`` (a replay replaces it)."""
+    replace_parts(df.withColumn("epoch", F.lit(int(epoch_id)).cast("long")), sink.rstrip("/"), "epoch", *partition_by)
 
 
 def read_log(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Every row of the change log with its ``epoch``."""
     full = StructType(schema.fields + [StructField("epoch", LongType(), True)])
-    return versions.read_slots(spark, sink.rstrip("/"), full, "epoch")
+    return read_table(spark, sink.rstrip("/"), full)
 
 
 def read_current(

@@ -1,26 +1,22 @@
 """Incremental maintenance of current transactions by folding in newly landed runs.
 
-The current state (newest landed version per key) lives in hash buckets of
-the key, stored with :mod:`hearthledger.sources.versions` so that no file is
-ever overwritten. Folding an increment rewrites only the buckets its keys
-fall in: the committed rows of those buckets and the increment's rows are
-reduced to the newest version per key and committed as a new attempt of each
-touched bucket. The runs folded in are then appended to a run log. Runs
-already in the log are skipped, so replaying an increment changes nothing,
-and a stopped job resumes without reprocessing or skipping a run (a crash
-between the two commits only refolds the same rows, which changes nothing).
+The current state (newest landed version per key) lies in hash buckets of the
+key. Folding an increment rewrites only the buckets its keys fall in, from
+their present rows and the increment's. Folding a run again, or a run that
+arrives in parts, changes nothing beyond its new rows. The runs folded in are
+noted afterwards, so a stopped job folds its run again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hearthledger.operators import latest_by_key
-from hearthledger.sources import versions
+from hearthledger.session import work_dir
 from hearthledger.sources.schemas import flat_schema
+from hearthledger.sources.tables import read_table, replace_parts
 
 RUNS_SCHEMA = flat_schema("_ingested_at string")
 KEYS = ["_budget_id", "id"]
@@ -28,41 +24,30 @@ KEYS = ["_budget_id", "id"]
 
 def folded_runs(spark: SparkSession, state: str) -> DataFrame:
     """Run ids already folded into the state."""
-    try:
-        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{state}/runs")
-        runs.limit(1).collect()
-        return runs.distinct()
-    except AnalysisException as e:
-        if not versions.is_missing(e):
-            raise
-        return spark.createDataFrame([], RUNS_SCHEMA)
-
-
-def _with_bucket(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
+    return read_table(spark, f"{state}/runs", RUNS_SCHEMA).distinct()
 
 
 def read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """The current newest version per key."""
-    return versions.read_slots(spark, f"{state}/data", _with_bucket(schema), "bucket").drop("bucket")
+    return read_table(spark, f"{state}/data", schema)
 
 
 def fold_increment(spark: SparkSession, state: str, increment: DataFrame, buckets: int = 64) -> int:
-    """Fold one increment of landed rows into the state; returns the number of new runs folded."""
+    """Fold one increment of landed rows into the state; returns the number of runs not folded before."""
     schema = increment.schema
-    # A run may arrive in parts, so its rows are folded even when the run is known; the newest version absorbs repeats.
-    new = increment
-    known = folded_runs(spark, state)
-    runs = [r._ingested_at for r in new.select("_ingested_at").distinct().join(known, "_ingested_at", "left_anti").collect()]
     bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
-    new = new.withColumn("bucket", bucket)
+    new = increment.withColumn("bucket", bucket)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     if not touched:
         return 0
-    current = versions.read_slots(spark, f"{state}/data", _with_bucket(schema), "bucket")
-    old = current.filter(F.col("bucket").isin(touched))
-    merged = latest_by_key(old.unionByName(new), KEYS)
-    versions.write_slots(merged, f"{state}/data", "bucket")
-    if runs:
-        spark.createDataFrame([(r,) for r in runs], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/runs")
-    return len(runs)
+    known = read_table(spark, f"{state}/data", StructType([*schema.fields, StructField("bucket", IntegerType())]))
+    merged = latest_by_key(known.where(F.col("bucket").isin(touched)).unionByName(new), KEYS)
+    # The buckets are complete beside the state before they replace their old versions.
+    aside = work_dir(spark, "folded")
+    merged.write.parquet(aside)
+    replace_parts(spark.read.schema(merged.schema).parquet(aside), f"{state}/data", "bucket")
+    runs = increment.select("_ingested_at").distinct().join(folded_runs(spark, state), "_ingested_at", "left_anti")
+    found = runs.collect()
+    if found:
+        spark.createDataFrame(found, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/runs")
+    return len(found)

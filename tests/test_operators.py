@@ -26,7 +26,8 @@ from hearthledger.operators import (
 from hearthledger.operators import cursors as cur
 from hearthledger.operators.windows import neighbor_in_order
 from hearthledger.sources.drift import read_drifting
-from hearthledger.sources.landing import read_bronze_folder, read_seed, write_bronze
+from hearthledger.sources.landing import read_seed, write_bronze
+from hearthledger.sources.tables import read_table
 from hearthledger.sources import schemas
 from hearthledger.streaming import incremental
 
@@ -144,7 +145,7 @@ def test_bronze_writes_skip_empty_batches_and_replace_reruns(spark):
     assert write_bronze(run1, folder) and write_bronze(run2, folder)
     assert not write_bronze(run2.limit(0), folder)
     assert write_bronze(run2, folder)
-    out = sorted((r.id, r.name, r._ingested_at) for r in read_bronze_folder(spark, folder, schema).collect())
+    out = sorted((r.id, r.name, r._ingested_at) for r in read_table(spark, folder, schema).collect())
     assert out == [("p1", "A", "r1"), ("p1", "A2", "r2"), ("p2", "B", "r1")]
 
 

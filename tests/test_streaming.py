@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from hearthledger.operators import latest_by_key
-from hearthledger.sources import schemas, versions
+from hearthledger.sources import schemas
 from hearthledger.streaming import changelog, streams
 from tests.compare import bag, spark_rows
 
@@ -60,7 +60,7 @@ def test_replayed_epoch_replaces_the_first_attempt(spark):
     changelog.write_epoch(spark.createDataFrame([("a", 3)], schema), sink, 1)
     current = {r.k: r.v for r in changelog.read_current(spark, sink, schema, ["k"]).collect()}
     assert current == {"a": 3}
-    assert len(versions.latest_attempts(spark, sink)) == 2
+    assert changelog.read_log(spark, sink, schema).count() == 2
 
 
 def test_sensor_dedupe_stream_drops_redeliveries(spark):
