@@ -10,17 +10,20 @@ they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.plans import checks, compaction, gold, refresh, reports, sensors
+from hearthledger.plans import changes, checks, compaction, gold, refresh, reports, sensors
 from hearthledger.plans.warehouse import Warehouse
 from hearthledger.sources.landing import read_landed
 from hearthledger.sources.tables import replace_table
 from hearthledger.operators import null_profile
 from hearthledger.session import warehouse_dir, work_dir
 
+log = logging.getLogger(__name__)
+
 
 # Silver ----------------------------------------------------------------------
 
@@ -234,6 +237,43 @@ def customer_statement(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_statement(wh.invoices, wh.payments, wh.customers)
 
 
+def billing_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts invoiced and collected against hours tracked, per month."""
+    wh = Warehouse(spark, root)
+    return reports.billing_by_month(wh.invoices, wh.payments, wh.time_entries)
+
+
+def transaction_coverage(spark: SparkSession, root: str, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
+    """Which mart shows each budget's transactions, or why none does."""
+    wh = Warehouse(spark, root)
+    return reports.transaction_coverage(wh.transactions_unnamed, wh.categories, wh.budgets, wh.payees, since)
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Time entries and activities added, edited or deleted from one snapshot to the next."""
+    return changes.snapshot_changes({name: read_landed(spark, root, name) for name in ("time_entries", "activities")})
+
+
+def mart_changes(spark: SparkSession, root: str, run: str, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
+    """Rows that left and joined the income and expenses marts through the landing runs from ``run`` on."""
+    return changes.mart_changes(spark, root, run, since)
+
+
+def withdraw_runs(spark: SparkSession, root: str, first_run: str, last_run: str, as_of: dt.date | None = None, cursors: str | None = None) -> DataFrame:
+    """Take landing runs back: a new landing without them, the warehouse rebuilt from it, and cursors set back.
+
+    Returns what each landed table lost. The new landing lies in a work folder
+    that the log names.
+    """
+    target = work_dir(spark, "landing")
+    lost = replace_table(changes.withdraw_runs(spark, root, target, first_run, last_run), work_dir(spark, "withdrawn"))
+    refresh.hourly_refresh(spark, target, warehouse_dir(spark), as_of, more=refresh.SILVER_MORE)
+    if cursors:
+        changes.set_cursors_back(spark, cursors, first_run, last_run)
+    log.info("the landing without runs %s to %s is %s", first_run, last_run, target)
+    return lost
+
+
 def time_by_activity_month(spark: SparkSession, root: str) -> DataFrame:
     """Tracked minutes and entries per activity and month."""
     return reports.time_by_activity_month(Warehouse(spark, root).time_entries)

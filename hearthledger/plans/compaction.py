@@ -7,12 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.sources.landing import read_landed, table_path
+from hearthledger.sources.landing import LANDING_CALL, read_landed, table_path
 from hearthledger.sources.schemas import VERSION_LOGS
 
-MONTH_FOLDER = "_landed_month"
-
-
 def compact_landing(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write every version log below ``root`` to the new folder ``target``, one partition per landing month.
 
@@ -29,8 +26,8 @@ def compact_landing(spark: SparkSession, root: str, target: str) -> DataFrame:
     counts = []
     for name in VERSION_LOGS:
         landed = read_landed(spark, root, name)
-        merged = landed.distinct().withColumn(MONTH_FOLDER, month).hint("rebalance", MONTH_FOLDER)
-        merged.write.partitionBy(MONTH_FOLDER).parquet(table_path(target, name))
+        merged = landed.distinct().withColumn(LANDING_CALL, month).hint("rebalance", LANDING_CALL)
+        merged.write.partitionBy(LANDING_CALL).parquet(table_path(target, name))
         both = landed.select(month.alias("month"), F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
             read_landed(spark, target, name).select(month.alias("month"), F.lit(0).alias("before"), F.lit(1).alias("after"))
         )

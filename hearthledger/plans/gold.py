@@ -150,13 +150,23 @@ def net_worth(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.d
         )
         .agg(F.sum("milli").alias("milli"))
     )
-    firsts = monthly.groupBy(*grp).agg(F.min("month").alias("first_month"))
-    spine = expand_periods(firsts, "first_month", F.trunc(F.lit(as_of), "MM"), "year_month").drop("first_month")
-    facts = monthly.select("account", "budget", F.col("month").alias("year_month"), "milli")
-    paired = fill_gaps(spine, facts, ["account", "budget", "year_month"], "milli")
-    # RANGE frame: every row of a month, whichever variant it pairs with, counts for that month.
-    running = running_total(paired, ["account", "budget"], "year_month", "milli", "_running")
-    return running.select(*grp, "year_month", to_currency("_running").alias("balance"))
+    last = F.trunc(F.lit(as_of), "MM")
+    firsts = monthly.groupBy(*grp).agg(F.min("month").alias("first_month")).where(F.col("first_month") <= last)
+    # Each month's total counts once per group that has begun by then, so running totals need active months only.
+    key = ["account", "budget"]
+    begun = firsts.select(*key, F.col("first_month").alias("month"), F.lit(0).alias("milli"), F.lit(0).alias("facts"), F.lit(1).alias("begun"))
+    facts = monthly.where(F.col("month") <= last).select(*key, "month", "milli", F.lit(1).alias("facts"), F.lit(0).alias("begun"))
+    active = facts.unionByName(begun).groupBy(*key, "month").agg(*[F.sum(c).alias(c) for c in ("milli", "facts", "begun")])
+    by_month = Window.partitionBy(*key).orderBy("month")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    steps = active.withColumns({"_step": F.col("milli") * F.sum("begun").over(upto), "_next": F.lead("month").over(by_month)})
+    steps = steps.withColumn("_running", F.sum("_step").over(upto))
+    until = F.coalesce(F.add_months("_next", -1), last)
+    months = steps.select(*key, "month", "facts", "_running", F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("year_month"))
+    # A group's row appears once for every group with a total in that month.
+    copies = F.when(F.col("year_month") == F.col("month"), F.col("facts")).otherwise(1).cast("int")
+    rows = firsts.join(months, key).where("year_month >= first_month").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    return rows.select(*grp, "year_month", to_currency("_running").alias("balance"))
 
 
 def net_worth_by_account_id(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:

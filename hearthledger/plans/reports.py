@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions import month_start, not_flagged, parse_run_ts, run_date, try_date_text
 from hearthledger.operators.windows import neighbor_in_order
-from hearthledger.plans.gold import milliunits, to_currency
+from hearthledger.operators.joins import lookup
+from hearthledger.plans.gold import EXCLUDED_FLAG, INFLOW_PATTERN, milliunits, to_currency
 
 
 def monthly_spend_by_category(expenses: DataFrame) -> DataFrame:
@@ -309,3 +310,59 @@ def customer_statement(invoices: DataFrame, payments: DataFrame, customers: Data
             (F.col("_opening") + F.col("_running")).cast("decimal(18,2)").alias("running_balance"),
         )
     )
+
+
+BILLABLE_TAG = "billable"
+
+
+def billing_by_month(invoices: DataFrame, payments: DataFrame, entries: DataFrame) -> DataFrame:
+    """Amounts invoiced and collected and minutes tracked per month, with the rate earned per billable hour.
+
+    Documents count by their date and time entries by their start; undated
+    ones, running entries and those that stop before they start are left out.
+    """
+    def amounts(docs: DataFrame, name: str) -> DataFrame:
+        # Decimal sums are exact and independent of row order.
+        finite = F.when(F.abs("total_amount") < float("inf"), F.col("total_amount")).try_cast("decimal(38,10)")
+        return docs.select(month_start("txn_date").alias("month"), finite.alias(name))
+
+    tags = F.from_json("note_tags", "array<struct<label: string>>")
+    billable = F.exists(tags, lambda t: t.label == BILLABLE_TAG)
+    minutes = entries.where("started_at is not null and duration_minutes >= 0").select(
+        F.trunc(F.to_date("started_at"), "MM").alias("month"),
+        F.col("duration_minutes").alias("tracked_minutes"),
+        F.when(billable, F.col("duration_minutes")).alias("billable_minutes"),
+    )
+    every = amounts(invoices, "invoiced").unionByName(amounts(payments, "collected"), allowMissingColumns=True).unionByName(minutes, allowMissingColumns=True)
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    sums = every.where("month is not null").groupBy("month").agg(
+        total("invoiced", "double"), total("collected", "double"), total("tracked_minutes", "long"), total("billable_minutes", "long")
+    )
+    return sums.withColumn("hourly_rate", F.when(F.col("billable_minutes") > 0, F.col("invoiced") * 60 / F.col("billable_minutes")))
+
+
+def transaction_coverage(txns: DataFrame, cats: DataFrame, budgets: DataFrame, pays: DataFrame, since: dt.date) -> DataFrame:
+    """Per budget, how many current transactions the income and expenses marts show, and why they leave out the others.
+
+    The first reason that applies counts. ``amount`` is in milliunits.
+    """
+    named = lookup(txns, cats, {"budget_id": "budget_id", "category_id": "category_id"}, {"category_id": "_category", "category_name": "_name", "is_hidden": "_hidden"})
+    named = lookup(named, budgets, {"budget_id": "budget_id"}, {"budget_id": "_budget"})
+    named = lookup(named, pays, {"budget_id": "budget_id", "payee_id": "payee_id"}, {"payee_id": "_payee"})
+    outcome = (
+        F.when(F.col("is_deleted"), "deleted")
+        .when(F.col("flag_color") == EXCLUDED_FLAG, "blue")
+        .when(F.col("transaction_date").isNull(), "no_date")
+        .when(F.col("transaction_date") < since, "too_early")
+        .when(F.col("category_id").isNull() & F.col("transfer_account_id").isNotNull(), "transfer")
+        .when(F.col("_category").isNull(), "no_category")
+        .when(F.col("_budget").isNull(), "no_budget")
+        .when(F.col("_payee").isNull(), "no_payee")
+        .when(F.col("_name").like(INFLOW_PATTERN), "income")
+        .when(F.col("_hidden"), "hidden")
+        .otherwise("expenses")
+    )
+    return named.groupBy("budget_id", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount_milliunits").alias("amount"))

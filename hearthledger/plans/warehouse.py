@@ -20,9 +20,11 @@ from hearthledger.sources.landing import read_landed
 class Warehouse:
     """Silver and gold DataFrames of the landed tables under ``root``; tables that have not landed yet are empty."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: str | None = None):
+        """``before``: leave out what this landing run and later ones landed."""
         self.spark = spark
         self.root = root
+        self.before = before
 
     def use(self, **tables: DataFrame) -> "Warehouse":
         """Stand given DataFrames (e.g. silver tables read back after a write) in for built ones."""
@@ -33,7 +35,8 @@ class Warehouse:
         return self
 
     def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        rows = read_landed(self.spark, self.root, name)
+        return rows if self.before is None or "_ingested_at" not in rows.columns else rows.where(rows["_ingested_at"] < self.before)
 
     def as_of(self, as_of: dt.date | None = None) -> dt.date:
         """The as-of date: explicit, else ``hearthledger.as_of``, else today (UTC)."""
@@ -72,7 +75,11 @@ class Warehouse:
     @cached_property
     def transactions_unnamed(self) -> DataFrame:
         """Current transactions, typed, without the name lookups (for marts that join names themselves)."""
-        return silver.transactions_typed(silver.transactions_latest(self.landed("fin_transactions")))
+        return self.typed_transactions(self.landed("fin_transactions"))
+
+    @staticmethod
+    def typed_transactions(landed: DataFrame) -> DataFrame:
+        return silver.transactions_typed(silver.transactions_latest(landed))
 
     @cached_property
     def transactions(self) -> DataFrame:
