@@ -308,10 +308,11 @@ def null_rate_profile(spark: SparkSession, root: str, table: str = "fin_transact
 # Checks and refresh runs ---------------------------------------------------------
 
 def finance_tests(spark: SparkSession, root: str, as_of: dt.date | None = None, since: dt.date = gold.DEFAULT_SINCE) -> DataFrame:
-    """The 29 declared not-NULL and unique tests over the gold tables and the plan."""
-    wh = Warehouse(spark, root)
-    tables = {**wh.gold_tables(as_of, since), "plan_targets": read_landed(spark, root, "plan_targets")}
-    return checks.run_data_tests(tables)
+    """The 29 declared not-NULL and unique tests over the gold tables and the plan, each table written once for them."""
+    run = refresh.Refresh(spark, root, work_dir(spark, "tested"))
+    run.silver()
+    run.gold(as_of, since)
+    return spark.createDataFrame(list(run.failures.items()), "test_name string, failures bigint")
 
 
 def silver_key_check(spark: SparkSession, root: str) -> DataFrame:

@@ -29,13 +29,6 @@ def changed_since(df: DataFrame, cursors: DataFrame, key: str, ts: Column, curso
     return joined.filter(F.coalesce(keep, F.lit(False))).drop("_ck", "_cursor")
 
 
-def changed_since_all(df: DataFrame, ts: Column, cursor: dt.datetime | None) -> DataFrame:
-    """Single-entity form of :func:`changed_since` with a literal cursor (pushed to the scan)."""
-    if cursor is None:
-        return df
-    return df.filter(F.coalesce(ts > ts_literal(cursor), F.lit(False)))
-
-
 def advance_cursors(batch: DataFrame, starts: DataFrame, key: str, ts: Column, start_col: str = "start") -> DataFrame:
     """New cursor per key of ``starts``: newest non-NULL ``ts`` in the batch, else the key's start.
 
@@ -63,13 +56,10 @@ def lookback_window(
     """
     floor = ts_literal(as_of - dt.timedelta(days=days))
     c = cursors.select(F.col(key).alias("_ck"), F.col(cursor_col).alias("_cursor"))
-    joined = df.join(c, df[key] == c["_ck"], "left")
-    start = F.greatest(F.col("_cursor"), floor)
-    # The literal floor is a bound every key shares, so it reaches the scan too.
-    return (
-        joined.filter((ts >= start) & (ts <= ts_literal(as_of)))
-        .drop("_ck", "_cursor")
-    )
+    # Every key shares these bounds, so older rows are dropped before the join.
+    recent = df.filter(ts.between(floor, ts_literal(as_of)))
+    joined = recent.join(c, recent[key] == c["_ck"], "left")
+    return joined.filter(F.col("_cursor").isNull() | (ts >= F.col("_cursor"))).drop("_ck", "_cursor")
 
 
 def window_starts(cursors: DataFrame, keys: DataFrame, key: str, as_of: dt.datetime, days: int = 30, cursor_col: str = "cursor") -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.operators import check_not_null, key_profile, unique_failures
+from hearthledger.operators import key_profile, unique_failures
 
 # Columns that must never be NULL, per table (gold tables and the plan seed).
 NOT_NULL_TESTS: dict[str, list[str]] = {
@@ -37,23 +37,6 @@ def null_counts(table: str) -> list[Column]:
     return [F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null.{table}.{c}") for c in NOT_NULL_TESTS.get(table, [])]
 
 
-def run_data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared test: ``test_name`` (kind.table.column) and its ``failures``.
-
-    Each table is scanned once for all of its not-NULL tests; a unique test is
-    one grouped count. Tables missing from ``tables`` are skipped.
-    """
-    parts = [
-        check_not_null(tables[table], cols).select(
-            F.concat(F.lit(f"not_null.{table}."), F.col("column_name")).alias("test_name"),
-            F.col("null_count").cast("long").alias("failures"),
-        )
-        for table, cols in NOT_NULL_TESTS.items()
-        if table in tables
-    ]
-    return reduce(DataFrame.unionByName, parts + unique_tests(tables))
-
-
 def unique_tests(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """One frame of ``test_name`` and ``failures`` per declared unique test."""
     return [

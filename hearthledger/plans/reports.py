@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions import month_start, not_flagged, parse_run_ts, run_date, try_date_text
-from hearthledger.operators.windows import neighbor_in_order
 from hearthledger.operators.joins import lookup
 from hearthledger.plans.gold import EXCLUDED_FLAG, INFLOW_PATTERN, milliunits, to_currency
 
@@ -118,34 +117,21 @@ def category_activity_reconciliation(cat_months: DataFrame, txns: DataFrame) ->
 def transaction_version_history(bronze: DataFrame) -> DataFrame:
     """Every landed version of every transaction with the period it was current (type 2 history).
 
-    A transaction may have very many versions, so versions are bucketed by
-    their run day: the next version comes from :func:`neighbor_in_order`, and
-    the version number is the rank inside the day plus the number of the
-    key's versions on earlier days, from a small per-day count.
+    A transaction has at most one version per landing run, so one window over
+    its versions numbers them and finds the next.
     """
-    keys = ["_budget_id", "id"]
-    versions = bronze.dropDuplicates([*keys, "_ingested_at"]).withColumn("_day", F.substring("_ingested_at", 1, 8))
-    with_next = neighbor_in_order(versions, keys, ["_ingested_at"], F.col("_day"), "_ingested_at", "_next_run", "next")
-    local = F.row_number().over(Window.partitionBy(*keys, "_day").orderBy("_ingested_at"))
-    ranked = with_next.withColumn("_local", local)
-    per_day = versions.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_day.select(
-        *[F.col(k).alias(f"_p{k}") for k in keys], F.col("_day").alias("_pday"), F.coalesce(earlier, F.lit(0)).alias("_prior")
-    )
-    cond = (
-        ranked["_budget_id"].eqNullSafe(prior["_p_budget_id"])
-        & ranked["id"].eqNullSafe(prior["_pid"])
-        & ranked["_day"].eqNullSafe(prior["_pday"])
+    by_key = Window.partitionBy("_budget_id", "id").orderBy("_ingested_at")
+    numbered = bronze.select("_budget_id", "id", "_ingested_at", "amount", "category_id", "deleted").withColumns(
+        {"_number": F.dense_rank().over(by_key), "_next": F.lead("_ingested_at").over(by_key)}
     )
-    joined = ranked.join(prior, cond, "left")
-    return joined.select(
+    # Of copies of one version the last is followed by another run or by none.
+    return numbered.where(~F.col("_next").eqNullSafe(F.col("_ingested_at"))).select(
         F.col("_budget_id").alias("budget_id"),
         F.col("id").alias("transaction_id"),
-        (F.col("_prior") + F.col("_local")).cast("int").alias("version_number"),
+        F.col("_number").alias("version_number"),
         parse_run_ts("_ingested_at").alias("valid_from"),
-        parse_run_ts("_next_run").alias("valid_to"),
-        F.col("_next_run").isNull().alias("is_current"),
+        parse_run_ts("_next").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
         (F.col("amount").cast("double") / F.lit(1000.0)).alias("amount"),
         F.col("category_id"),
         F.col("deleted").alias("is_deleted"),

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.plans import gold, silver
-from hearthledger.session import AS_OF_CONF, conf_date
+from hearthledger.session import AS_OF_CONF, JSON_CONF, conf_date, use
 from hearthledger.sources.landing import read_landed
 
 class Warehouse:
@@ -22,6 +22,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, before: str | None = None):
         """``before``: leave out what this landing run and later ones landed."""
+        use(spark, JSON_CONF)
         self.spark = spark
         self.root = root
         self.before = before

@@ -17,6 +17,15 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# JSON text with a repeated key is still JSON; its last value counts.
+JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Streaming state lies in RocksDB on local disk, so it may outgrow memory; checkpoints hold only what a batch changed.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Job parameters may be given as session settings, e.g. ``--conf hearthledger.as_of=2026-12-31``.
 AS_OF_CONF = "hearthledger.as_of"
 WAREHOUSE_CONF = "hearthledger.warehouse.dir"
@@ -32,6 +41,12 @@ def build_session(master: str | None = None, app_name: str = "hearthledger", **c
     return builder.getOrCreate()
 
 
+def use(spark: SparkSession, conf: dict[str, str]) -> None:
+    """Set what a job relies on, whoever built the session."""
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

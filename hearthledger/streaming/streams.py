@@ -22,14 +22,24 @@ from hearthledger.sources.schemas import flat_schema
 from hearthledger.functions import from_milliunits, hour_start_utc, parse_run_ts, try_date_text, try_instant, utc_date
 from hearthledger.plans import gold, silver
 from hearthledger.plans.sensors import hourly_stats
+from hearthledger.session import STATE_CONF, use
 from hearthledger.streaming.changelog import read_current, read_log, write_epoch
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (read with the declared schema)."""
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None, archive: str | None = None
+) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder`` (read with the declared schema).
+
+    ``archive``: for an inbox folder that nothing else reads, the folder to
+    which Spark moves files once a later batch has committed. Listing then
+    costs what is new, not all that ever arrived.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.parquet(folder)
 
 
@@ -56,7 +66,9 @@ def latest_stream(sdf: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     ``max`` of a struct led by ``order`` keeps, per key, the row with the
     greatest order value, so an old version arriving late never wins. In
     update mode each batch emits the keys it touched with their newest row.
+    The state of all keys lies on disk.
     """
+    use(sdf.sparkSession, STATE_CONF)
     others = [c for c in sdf.columns if c not in keys and c != order]
     packed = F.struct(F.col(order), *[F.col(c) for c in others])
     agg = sdf.groupBy(*keys).agg(F.max(packed).alias("_newest"))
@@ -68,6 +80,7 @@ def dedupe_stream(sdf: DataFrame, keys: Sequence[str], event_time: str, delay: s
 
     Keeps the first copy to arrive; copies must agree on every output column.
     """
+    use(sdf.sparkSession, STATE_CONF)
     return sdf.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
 
 

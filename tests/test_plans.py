@@ -19,7 +19,7 @@ BATCH_JOBS = [
     "category_activity_reconciliation", "transaction_version_history", "duplicate_import_check",
     "late_landing_report", "distinct_payees_approx", "time_by_activity_month", "invoice_aging",
     "sensor_hourly_stats", "sensor_state_durations", "sensor_daily_percentiles", "null_rate_profile",
-    "finance_tests", "silver_key_check",
+    "silver_key_check",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]

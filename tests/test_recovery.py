@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hearthledger.functions.casts import try_instant, try_local_ts
-from hearthledger.functions.json import json_text, valid_json
+from hearthledger.functions.json import json_fragment, json_text, valid_json
 from hearthledger.plans.landing import accounting_landing, land_source
+from hearthledger.session import JSON_CONF, use
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
 from hearthledger.sources.landing import read_landed
 from hearthledger.streaming.incremental import fold_increment, read_state
@@ -83,3 +84,10 @@ def test_accounting_run_repeated_with_more_records(spark, tmp_path):
     for ids in (["1", "2"], ["1", "2", "3"]):
         accounting_landing(spark, invoices(*ids), landing, cursors, run)
     assert sorted(r.Id for r in read_landed(spark, landing, "qb_invoices").collect()) == ["1", "2", "3"]
+
+
+def test_json_with_a_repeated_key_is_valid(spark):
+    use(spark, JSON_CONF)
+    text = '{"a":1,"b":{"c":[2]},"a":3}'
+    got = spark.createDataFrame([(text,)], "t string").select(valid_json("t"), json_text("t", "$.a"), json_fragment("t", "$.b")).first()
+    assert tuple(got) == (text, "3", '{"c":[2]}')

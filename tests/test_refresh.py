@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 from hearthledger import jobs
 from hearthledger.plans import refresh
+from hearthledger.plans.warehouse import Warehouse
+from hearthledger.sources.landing import read_landed
 from tests.conftest import data_root
 
 
@@ -44,3 +47,15 @@ def test_gold_refresh_reports_tests_per_table(spark):
     assert set(rows) == set(refresh.GOLD_ORDER)
     assert rows["dates"][1] == 0 and rows["dim_plans"][1] == 0
     assert rows["income"][0] == jobs.income(spark, root()).count()
+
+
+def test_data_tests_count_the_rows_that_fail(spark):
+    at = os.path.join(data_root(), "odd") if os.path.isdir(os.path.join(data_root(), "odd")) else root()
+    got = {r.test_name: r.failures for r in jobs.finance_tests(spark, at).collect()}
+    assert len(got) == 29
+    tables = Warehouse(spark, at).gold_tables() | {"plan_targets": read_landed(spark, at, "plan_targets")}
+    for name, failures in got.items():
+        kind, table, column = name.split(".")
+        values = [r[0] for r in tables[table].select(column).collect()]
+        seen = Counter(v for v in values if v is not None)
+        assert failures == (values.count(None) if kind == "not_null" else sum(n for n in seen.values() if n > 1)), name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from hearthledger.operators import latest_by_key
@@ -98,3 +99,29 @@ def test_hourly_stream_equals_batch_statistics(spark):
     want = hourly_stats(silver.sensor_states(first.unionByName(second)))
     assert bag(spark_rows(got)) == bag(spark_rows(want.select(*got.columns)))
     assert got.first().reports == 3
+
+
+def test_inbox_files_are_archived_and_arrive_once(spark):
+    # Files made up for the test arrive before each of four runs.
+    inbox, archive, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("inbox-", "archive-", "sink-", "ckpt-"))
+    schema = schemas.flat_schema("k string, v long")
+    for i in range(4):
+        spark.createDataFrame([("a", i)], schema).coalesce(1).write.mode("append").parquet(inbox)
+        streams.land_stream(streams.file_stream(spark, inbox, schema, archive=archive), sink, ckpt).awaitTermination()
+    assert sorted(r.v for r in spark.read.schema(schema).parquet(sink).collect()) == [0, 1, 2, 3]
+    left = [f for f in os.listdir(inbox) if f.endswith(".parquet")]
+    assert len(left) < 4
+
+
+def test_newest_version_state_survives_a_restart_on_disk(spark):
+    source, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
+    schema = schemas.FIN_TRANSACTIONS
+    for i, run in enumerate(["r5", "r3", "r7"]):
+        # Versions made up for the test; the second arrives late.
+        row = {"id": "t", "_budget_id": "b", "amount": i, "_ingested_at": run}
+        spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames())], schema).write.parquet(f"{source}/{i}")
+        streams.latest_transactions_stream(spark, f"{source}/*", schema, sink, ckpt).awaitTermination()
+        newest = streams.read_latest_transactions(spark, sink, schema).collect()
+        assert [r._ingested_at for r in newest] == [["r5"], ["r5"], ["r7"]][i]
+    kinds = {f.split(".")[-1] for _, _, files in os.walk(f"{ckpt}/state") for f in files if not f.startswith(".")}
+    assert "changelog" in kinds
