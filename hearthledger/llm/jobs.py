@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
-    weights = train(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    weights = train(docs, labels.where(~held_out))
     return scored(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

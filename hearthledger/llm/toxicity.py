@@ -83,16 +83,19 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(kept, pa.int32()), pa.array(w[kept], pa.float64())], names=["slot", "weight"])
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Weights of a model for documents (doc_id, text, label 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Weights of a model for documents (doc_id, text) and their labels (doc_id, label 0 or 1).
 
-    It learns from at most ``rows`` documents, chosen by a hash of their id
-    and as far as possible half of each label. Rows with a null label are not
-    used. Without any row all weights are zero.
+    It learns from at most ``rows`` labels, chosen by a hash of their doc_id
+    and as far as possible half of each kind. Null labels are not used.
+    Without any labelled document all weights are zero.
     """
-    labelled = labelled.where("label in (0, 1)").select("doc_id", F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"))
-    half = [labelled.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for y in (0, 1)]
-    found = half[0].unionByName(half[1]).coalesce(1).mapInArrow(_train, "slot int, weight double").toArrow()
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    half = [labels.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for y in (0, 1)]
+    # The choice has at most ``rows`` small rows, so texts are read in place and only those chosen are moved.
+    chosen = F.broadcast(half[0].unionByName(half[1]))
+    labelled = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
+    found = labelled.select("text", "label").repartition(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(_train, "slot int, weight double").toArrow()
     weights = np.zeros((1 << BITS) + 1, np.float32)
     weights[found.column("slot").to_numpy()] = found.column("weight").to_numpy()
     return weights

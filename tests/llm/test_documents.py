@@ -124,9 +124,9 @@ def test_licence_notices(spark, empty):
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     rows = [(i, " ".join(words(i, 30) + ["nasty"] * (i % 2)), i % 2) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    got = scored(labelled.where("doc_id >= 300"), train(labelled.where("doc_id < 300"))).join(labelled, "doc_id")
+    got = scored(labelled.where("doc_id >= 300"), train(labelled, labelled.where("doc_id < 300"))).join(labelled, "doc_id")
     assert got.where("predicted = label").count() >= 95
-    weights = train(labelled.limit(0))
+    weights = train(labelled, labelled.limit(0))
     assert scored(docs, weights).where("score between 0 and 1").count() == 9 and scored(empty, weights).count() == 0
 
 
