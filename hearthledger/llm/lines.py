@@ -33,13 +33,14 @@ _DIGIT[0x30:0x3A] = True
 _LETTER, _CLASS = 0x0800, 6656
 
 
-def _normalised(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Every line with a character, without punctuation and with 0 for each number; its text's index and its position there."""
+def _normalised(column: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
+    """Every line with a character, as it is, and without punctuation and with 0 for each number; its text's index and its position there."""
     data, bounds = text_bytes(column)
     starts = np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))
     starts = starts[starts < len(data)]
     owner = np.searchsorted(bounds, starts, "right") - 1
     pos = np.arange(len(starts)) - np.searchsorted(starts, bounds[owner])
+    given = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data))
     keep = ~_MARK[data]
     at = np.concatenate([[0], np.cumsum(keep)])[np.append(starts, len(data))]
     data = data[keep]
@@ -50,7 +51,7 @@ def _normalised(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     at = np.concatenate([[0], np.cumsum(~again)])[at]
     data = np.where(digit, np.uint8(0x30), data)[~again]
     lines = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data))
-    return lines, owner, pos
+    return given, lines, owner, pos
 
 
 def _simhashes(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -69,16 +70,26 @@ def _simhashes(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.
 
 
 def _hashes(min_words: int):
-    """Rows (doc_id, pos, node, n, simhash, words) for each line with enough words."""
+    """Rows (doc_id, pos, hash, n, simhash, words) for each line with a word; the last two are null with too few to differ in one."""
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("pos", pa.int32()), ("node", pa.int64()), ("n", pa.int32()), ("simhash", pa.list_(pa.int32())), ("words", pa.string())]
+        [("doc_id", pa.int64()), ("pos", pa.int32()), ("hash", pa.int64()), ("n", pa.int32()), ("simhash", pa.list_(pa.int32())), ("words", pa.string())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 1 << 20):
-            lines, owner, pos = _normalised(piece.column("text"))
+            given, lines, owner, pos = _normalised(piece.column("text"))
             words = Words(lines, lower=True)
             counts = np.diff(words.first)
+            # Short lines must be equal in every character that is not white space, but for case.
+            short = np.flatnonzero((counts > 0) & (counts < min_words))
+            few = Words(given.take(pa.array(short)), lower=True)
+            if len(short):
+                same = mix(run_hashes(few.hashes(), few.first[:-1], few.first[1:]) + U64(1))
+                nothing = pa.nulls(len(short), schema.field("simhash").type), pa.nulls(len(short), pa.string())
+                yield pa.record_batch(
+                    [piece.column("doc_id").take(pa.array(owner[short])), pa.array(pos[short], pa.int32()), pa.array(same.view(np.int64)), pa.array(counts[short], pa.int32()), *nothing],
+                    schema=schema,
+                )
             some = np.flatnonzero(counts >= min_words)
             if not len(some):
                 continue
@@ -150,13 +161,15 @@ def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([piece.column("node"), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], names=["node", "b0", "b1"])
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
-    """Remove lines of at least ``min_words`` words that repeat or nearly repeat an earlier one.
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Remove lines that repeat or nearly repeat an earlier one.
 
     Lines count as equal but for case, digits and punctuation. Lines link when
-    at least ``percent`` of the longer one's words can stay in place; from 70
-    percent and five words on, no such pair is missed. The first line of a
-    linked group, by doc_id and position, is kept.
+    at least ``percent`` (70 or more) of the longer one's words can stay in
+    place; no such pair is missed. Lines too short to have a word changed link
+    when they are equal but for case and white space, digits and punctuation
+    included. The first line of a linked group, by doc_id and position, is
+    kept. Lines without a letter or digit always stay.
 
     ``docs`` has doc_id (long), text and any other columns, which are passed
     on. Returns the same columns with the shortened text, and n_lines and
@@ -166,12 +179,13 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int =
     """
     docs = docs.drop("n_lines", "n_removed", "marks")
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    columns = "doc_id long, pos int, node long, n int, simhash array<int>, words string"
-    lines = stored(named.mapInArrow(_hashes(min_words), columns), "lines")
+    columns = "doc_id long, pos int, hash long, n int, simhash array<int>, words string"
+    lines = stored(named.mapInArrow(_hashes(-(-100 // (100 - percent))), columns), "lines")
     place = F.struct("doc_id", "pos")
-    nodes = stored(
-        lines.groupBy("node").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("simhash").alias("simhash"), F.first("words").alias("words")), "nodes"
-    )
+    each = lines.groupBy("hash").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("simhash").alias("simhash"), F.first("words").alias("words"))
+    # Small numbers take less room than hashes in the tables of keys.
+    every = stored(each.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = every.where("words is not null")
     block = F.posexplode("simhash").alias("block", "value")
     blocks = nodes.select("node", "simhash", block).select(
         F.xxhash64("block", "value").alias("key"), "node", F.when(F.col("block") > 0, F.get("simhash", F.col("block") - 1)).alias("before")
@@ -199,9 +213,9 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int =
         return pairs.where(F.expr(f"levenshtein(wa, wb, {most}) >= 0")).select("a", "b")
 
     groups = linked_groups(tiles, nodes.select("node"), near, close, verify)
-    firsts = nodes.select("node", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = firsts.join(firsts.groupBy("root").agg(F.min("place").alias("first")), "root").select("node", "first")
-    repeated = lines.select("doc_id", "pos", "node").join(firsts, "node").where(place > F.col("first")).select("doc_id", "pos").distinct()
+    firsts = every.select("node", "hash", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = firsts.join(firsts.groupBy("root").agg(F.min("place").alias("first")), "root").select("hash", "first")
+    repeated = lines.select("doc_id", "pos", "hash").join(firsts, "hash").where(place > F.col("first")).select("doc_id", "pos").distinct()
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.array_contains("marks", i))
     return with_marks(docs, repeated).select(

@@ -80,7 +80,7 @@ def test_repeated_lines_are_removed(spark, empty):
     docs = spark.createDataFrame([(2, f"{line.upper()}.\nshort\n{line} end"), (1, f"{line}\nshort"), (3, None), (None, line)], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs).collect()}
     assert got[1] == (f"{line}\nshort", 0) and got[3] == (None, 0) and got[None] == (line, 0)
-    assert got[2][0].startswith("short") and got[2][1] >= 1
+    assert got[2] == ("", 3)
     assert without_repeated_lines(empty).count() == 0
 
 

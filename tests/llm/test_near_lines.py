@@ -23,3 +23,11 @@ def test_every_line_within_the_limit_is_found(spark):
             rows += [(len(rows), " ".join(line), 0), (len(rows) + 1, " ".join(near), 1), (len(rows) + 2, " ".join(far), 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, near int")
     assert without_repeated_lines(docs).where("n_removed <> near").count() == 0
+
+
+def test_short_lines_repeat_exactly(spark):
+    # Lines made up for the test; numbers and marks tell short lines apart.
+    texts = ["All rights reserved.\n12\n---\nsee page 3\n", "ALL  rights reserved.\n13\n---\nsee page 4", "x\nAll rights reserved\n12\r\nsee page 3", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("13\n---\nsee page 4", 1), 2: ("x\nAll rights reserved", 2), 3: (None, 0), 4: ("", 0)}
