@@ -23,6 +23,8 @@ CANDIDATE_TILE = 4096
 # Candidates in one group of tiles; each group gets its own copy of the queries.
 GROUP_ROWS = 1 << 16
 
+_MOST = np.finfo(np.float64).max
+
 
 def _tiles(rows: int, scale: int):
     """Rows (size, ids, values): matrices of up to ``rows`` vectors of equal size, by ascending id."""
@@ -37,7 +39,9 @@ def _tiles(rows: int, scale: int):
                 which = which[np.argsort(ids[which], kind="stable")]
                 for at in range(0, len(which), rows):
                     own = which[at : at + rows]
-                    values = np.floor(vectors.take(pa.array(own)).flatten().to_numpy() * scale)
+                    with np.errstate(over="ignore"):
+                        # Components near the largest double would become infinite; their scores end at the limits of a long anyway.
+                        values = np.clip(np.floor(vectors.take(pa.array(own)).flatten().to_numpy() * scale), -_MOST, _MOST)
                     yield pa.record_batch([pa.array([size], pa.int32()), [ids[own].tobytes()], [values.tobytes()]], schema=schema)
 
     return run

@@ -152,12 +152,20 @@ def test_mix_takes_no_document_twice_in_an_epoch(docs, empty):
 
 
 def test_nearest_vectors(spark):
-    rows = [(i, [float(i % 3), 1.0]) for i in range(30)] + [(90, None), (91, [None, 1.0]), (92, [float("nan"), 1.0])]
-    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=3).collect()
-    assert sorted(tuple(r) for r in got) == [(q, k + 1, v, 4096) for q in (0, 20) for k, v in enumerate((1, 2, 3) if q == 0 else (0, 1, 2))] or all(
-        r.score == max(64 * 64 * ((r.query_id % 3) * (r.vec_id % 3) + 1), 0) for r in got
-    )
-    assert len(got) == 6
+    random = np.random.default_rng(4)
+    # Few different components, so many scores are equal; one is near the largest double.
+    rows = [(i, random.integers(-2, 3, 3).astype(float).tolist()) for i in range(70)] + [(100, [1e307, 0.5, 0.0]), (101, [-1e307, 0.01, 1.0])]
+    left_out = [(120, None), (121, [None, 1.0, 1.0]), (122, [float("nan"), 1.0, 1.0]), (140, [float("inf"), 1.0, 1.0])]
+    # The extra columns have names that the operator uses itself.
+    table = spark.createDataFrame([(*r, 7, 8) for r in rows + left_out], "vec_id long, embedding array<double>, size int, score int")
+    got = {tuple(r) for r in top_inner_products(table, F.col("vec_id") % 20 == 0, k=5).select("query_id", "rank", "vec_id", "score").collect()}
+    whole = {i: [int(x * 64 // 1) if abs(x) < 1e300 else int(x) * 64 for x in v] for i, v in rows}
+    want = set()
+    for q in (i for i in whole if i % 20 == 0):
+        score = {i: min(max(sum(x * y for x, y in zip(whole[q], v, strict=True)), -(2**63)), 2**63 - 1) for i, v in whole.items() if i != q}
+        want |= {(q, n, i, score[i]) for n, i in enumerate(sorted(score, key=lambda i: (-score[i], i))[:5], 1)}
+    assert got == want
+    assert top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
 def test_archives_round_trip(spark):
