@@ -22,15 +22,6 @@ from pyspark.sql.types import StructType
 from hearthledger.operators.reshape import union_by_name
 
 
-def arrow_filesystem(uri: str):
-    """``(pyarrow filesystem, path)`` for a Hadoop-style URI such as ``file:/x`` or ``s3a://b/x``."""
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
-
-
 def file_schemas(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """``(path, physical_schema)`` of every Parquet file under ``folder``, read from the footers."""
     files = (
