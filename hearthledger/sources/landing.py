@@ -38,11 +38,6 @@ def land(records: DataFrame, root: str, name: str, run: str) -> int:
     return seen.get["n"]
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame of the given schema (used when no file matches a pattern)."""
-    return spark.createDataFrame([], schema)
-
-
 def read_entity(
     spark: SparkSession,
     folder: str,
