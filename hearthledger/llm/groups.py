@@ -56,7 +56,8 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    tiles: DataFrame,
+    keys: DataFrame,
+    items: DataFrame,
     sketches: DataFrame,
     near: Callable[[str, str], Column],
     close: Callable[[str, str], Column],
@@ -64,31 +65,27 @@ def linked_groups(
 ) -> DataFrame:
     """Groups of items linked directly or through others, as ``connected`` returns them.
 
-    ``tiles`` has a row per item and key: key, node (long), band (int), before
-    (the item's preceding key in an order that all items share, else null)
-    and other attributes. Items are compared within a band and with the next
-    lower one. ``near(x, y)`` is a condition on these attributes, for two
-    rows with the aliases x and y, that every linked pair meets; ``close`` is
-    one on the columns of ``sketches``, which has one small row per node.
+    ``keys`` has a row per item and key: key, node (long) and pos (int), the
+    key's place in an order that all items share. ``items`` has a row per
+    node: node, band (int) and other attributes. Items are compared within a
+    band and with the next lower one. ``near(x, y)`` is a condition on these
+    attributes, for two rows with the aliases x and y, that every linked pair
+    meets. ``close`` is one that it meets at the first key they share; it may
+    also use pos and the columns of ``sketches``, which has one row per node.
     ``verify`` takes distinct pairs (a, b) and keeps those truly linked.
     """
     by_key = W.partitionBy("key")
     by_band = by_key.orderBy("band")
-    rest = [c for c in tiles.columns if c != "key"]
+    # Most keys occur once; only the others are joined to what items are compared by.
+    ends = {"low": F.min("node").over(by_key), "high": F.max("node").over(by_key)}
+    shared = stored(keys.withColumns(ends).where("low <> high").drop("low", "high").distinct(), "shared")
+    before = F.lag("key").over(W.partitionBy("node").orderBy("pos", "key"))
+    tiles = shared.withColumn("before", before).join(items, "node")
+    rest = [c for c in items.columns if c != "node"]
     order = F.xxhash64("node", F.pmod("key", F.lit(PIVOTS)))
-    item = F.struct(order.alias("order"), "node", *[c for c in rest if c != "node"])
+    item = F.struct(order.alias("order"), "node", *rest)
     tiles = stored(
-        tiles.withColumns(
-            {
-                "pivot": F.min(item).over(by_band.rangeBetween(0, 0)),
-                "below": F.min(item).over(by_band.rangeBetween(-1, -1)),
-                "low": F.min("node").over(by_key),
-                "high": F.max("node").over(by_key),
-            }
-        )
-        .where("low <> high")
-        .drop("low", "high"),
-        "tiles",
+        tiles.withColumns({"pivot": F.min(item).over(by_band.rangeBetween(0, 0)), "below": F.min(item).over(by_band.rangeBetween(-1, -1))}), "tiles"
     )
     pivots = tiles.select(item.alias("x"), F.explode(F.array("pivot", "below")).alias("y")).where("x.node <> y.node")
     pairs = (

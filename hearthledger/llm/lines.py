@@ -115,8 +115,8 @@ def _hashes(min_words: int):
 
 
 def _pairs(percent: int):
-    """Rows (key, node, before): the first word pairs of each line, so many that similar lines share one; pairs of long words come first."""
-    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("before", pa.int32())])
+    """Rows (key, node): the first word pairs of each line, so many that similar lines share one; pairs of long words come first."""
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "words", 1 << 20):
@@ -136,10 +136,7 @@ def _pairs(percent: int):
             keep[1:] &= (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
             keys, line = keys[keep], line[keep]
             if len(keys):
-                opens = np.ones(len(keys), bool)
-                opens[1:] = line[1:] != line[:-1]
-                before = pa.array(np.concatenate([keys[:1], keys[:-1]]).astype(np.int32), mask=opens)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), piece.column("node").take(pa.array(line)), before], schema=schema)
+                yield pa.record_batch([pa.array(keys.view(np.int64)), piece.column("node").take(pa.array(line))], schema=schema)
 
     return run
 
@@ -152,13 +149,13 @@ def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (node, b0, b1): 128 bits for each line, set where an odd number of words has them; a changed word alters two at most."""
+    """Rows (node, n, b0, b1): 128 bits for each line, set where an odd number of words has them; a changed word alters two at most."""
     for piece in slices(batches, "words", 1 << 20):
         letters, first = _letters(piece.column("words"))
         slots = np.repeat(np.arange(len(first) - 1), np.diff(first)) * 128 + (letters % U64(128)).astype(np.int64)
         odd = np.bincount(slots, minlength=(len(first) - 1) * 128) & 1
         bits = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 2)
-        yield pa.record_batch([piece.column("node"), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], names=["node", "b0", "b1"])
+        yield pa.record_batch([piece.column("node"), piece.column("n"), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], names=["node", "n", "b0", "b1"])
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -186,17 +183,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Small numbers take less room than hashes in the tables of keys.
     every = stored(each.withColumn("node", F.monotonically_increasing_id()), "nodes")
     nodes = every.where("words is not null")
-    block = F.posexplode("simhash").alias("block", "value")
-    blocks = nodes.select("node", "simhash", block).select(
-        F.xxhash64("block", "value").alias("key"), "node", F.when(F.col("block") > 0, F.get("simhash", F.col("block") - 1)).alias("before")
-    )
-    keys = blocks.unionByName(nodes.select("node", "words").mapInArrow(_pairs(percent), "key long, node long, before int"))
-    # Most keys occur once; only the others get the attributes by which lines are compared.
-    span = W.partitionBy("key")
-    shared = keys.withColumns({"low": F.min("node").over(span), "high": F.max("node").over(span)}).where("low <> high").drop("low", "high")
+    blocks = nodes.select("node", F.posexplode("simhash").alias("block", "value")).select(F.xxhash64("block", "value").alias("key"), "node")
+    # The keys themselves give their order.
+    keys = blocks.unionByName(nodes.select("node", "words").mapInArrow(_pairs(percent), "key long, node long")).withColumn("pos", F.lit(0))
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9).cast("int").alias("band")
-    bits = nodes.select("node", "words").mapInArrow(_word_bits, "node long, b0 long, b1 long")
-    tiles = shared.join(nodes.select("node", "n", band), "node").join(bits, "node")
+    bits = nodes.select("node", "n", "words").mapInArrow(_word_bits, "node long, n int, b0 long, b1 long").select("*", band)
 
     def near(x: str, y: str) -> Column:
         longer = F.greatest(f"{x}.n", f"{y}.n")
@@ -212,7 +203,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         most = f"cast(greatest(length(wa), length(wb)) * {100 - percent} / 100 as int)"
         return pairs.where(F.expr(f"levenshtein(wa, wb, {most}) >= 0")).select("a", "b")
 
-    groups = linked_groups(tiles, nodes.select("node"), near, close, verify)
+    groups = linked_groups(keys, bits, nodes.select("node"), near, close, verify)
     firsts = every.select("node", "hash", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = firsts.join(firsts.groupBy("root").agg(F.min("place").alias("first")), "root").select("hash", "first")
     repeated = lines.select("doc_id", "pos", "hash").join(firsts, "hash").where(place > F.col("first")).select("doc_id", "pos").distinct()

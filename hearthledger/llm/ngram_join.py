@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.groups import linked_groups
 from hearthledger.llm.tables import id_filter, may_hold, stored
-from hearthledger.llm.words import U64, Words, inside, mix, slices, windows
+from hearthledger.llm.words import U64, Words, mix, runs, slices, windows
 
 BITMAP_LONGS = 16
-FOLDED = 4
+FOLDED = 8
 # Shingles that may count as frequent at once (4 MB); others keep their place in the order.
 MAX_FREQUENT = 500_000
 _COUNTED = 1 << 20
@@ -107,14 +107,14 @@ def _describe(size: int):
     return run
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray):
-    """Rows (key, node, n): the first shingles of each set, so many that similar sets share one."""
-    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("band", pa.int32()), ("n", pa.int32()), ("before", pa.int32())])
+def _prefixes(size: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
+    """Rows (key, node, pos): the first shingles of each set, so many that similar sets share one; ``frequent`` ones go last, by rank."""
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("pos", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for piece in slices(batches, "text"):
-            keys, nodes, sizes = [], [], []
+            keys, nodes = [], []
             for s in _sets(piece.column("text"), size):
                 n = len(s)
                 length = n - -(-percent * n // 100) + 1
@@ -129,21 +129,13 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray):
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     common = frequent[at] == s
                     rare = s[~common]
-                    s = rare if len(rare) >= length else np.concatenate([rare, s[common]])
+                    s = rare if len(rare) >= length else np.concatenate([rare, s[common][np.argsort(rank[at[common]])]])
                 keys.append(s[:length])
                 nodes.append(node)
-                sizes.append(n)
             if keys:
-                counts = [len(k) for k in keys]
-                # Sizes of linked sets lie at most one band apart.
-                bands = np.floor(np.log(sizes) / np.log(100 / percent) + 1e-9).astype(np.int32) if percent < 100 else np.array(sizes, np.int32)
-                keys = np.concatenate(keys).view(np.int64)
-                opens = np.zeros(len(keys), bool)
-                opens[np.cumsum(counts) - counts] = True
-                before = pa.array(np.concatenate([keys[:1], keys[:-1]]).astype(np.int32), mask=opens)
+                counts = np.array([len(k) for k in keys])
                 yield pa.record_batch(
-                    [keys, np.repeat(np.array(nodes, np.int64), counts), np.repeat(bands, counts), np.repeat(np.array(sizes, np.int32), counts), before],
-                    schema=schema,
+                    [np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), counts), runs(counts).astype(np.int32)], schema=schema
                 )
 
     return run
@@ -179,7 +171,10 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(docs.mapInArrow(_describe(words), "doc_id long, n long, node long, bits array<long>"), "documents")
     frequent = described.where("n < 0").groupBy("node").agg(F.sum("n").alias("n")).orderBy("n", "node").limit(MAX_FREQUENT)
-    frequent = np.sort(frequent.select("node").toArrow().column("node").to_numpy().view(np.uint64))
+    # From the most frequent on; sorted by value for the search, with each one's rank from the rarest.
+    frequent = frequent.select("node").toArrow().column("node").to_numpy().view(np.uint64)
+    by_value = np.argsort(frequent)
+    frequent, rank = frequent[by_value], (len(frequent) - by_value).astype(np.int32)
     described = described.where("n >= 0")
     nodes = stored(
         described.where("node is not null")
@@ -201,7 +196,10 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     folded = [reduce(Column.bitwiseXOR, [F.col("bits")[i] for i in range(k, BITMAP_LONGS, FOLDED)]).alias(f"f{k}") for k in range(FOLDED)]
 
     def close(x: str, y: str) -> Column:
-        return may_link(*([F.col(f"{z}.f{k}") for k in range(FOLDED)] for z in (x, y)), F.col(f"{x}.n") + F.col(f"{y}.n"))
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        # Nothing before the first shared shingle is common, which bounds the overlap as well.
+        left = F.least(n - F.col(f"{x}.pos"), m - F.col(f"{y}.pos"))
+        return (left * (100 + percent) >= (n + m) * percent) & may_link(*([F.col(f"{z}.f{k}") for k in range(FOLDED)] for z in (x, y)), n + m)
 
     def verify(pairs: DataFrame) -> DataFrame:
         for end in "ab":
@@ -214,8 +212,12 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
             pairs = pairs.join(texts.select(F.col("doc_id").alias(f"doc_id_{end}"), F.col("text").alias(f"t{end}")), f"doc_id_{end}")
         return pairs.select("a", "b", "ta", "tb").mapInArrow(_linked(words, percent), "a long, b long").distinct()
 
-    tiles = docs.mapInArrow(_prefixes(words, percent, frequent), "key long, node long, band int, n int, before int")
-    groups = nodes.select("node", "doc_id").join(linked_groups(tiles, nodes.select("node", *folded), near, close, verify), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keys = docs.mapInArrow(_prefixes(words, percent, frequent, rank), "key long, node long, pos int")
+    # Sizes of linked sets lie at most one band apart.
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9) if percent < 100 else F.col("n")
+    items = nodes.select("node", "n", band.cast("int").alias("band"))
+    links = linked_groups(keys, items, nodes.select("node", *folded), near, close, verify)
+    groups = nodes.select("node", "doc_id").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (
         described.join(groups.join(smallest, "root").select("node", "component_id"), "node", "left")
