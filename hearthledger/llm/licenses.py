@@ -11,6 +11,7 @@ from __future__ import annotations
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 # Plain phrases that always count, with their labels.
@@ -151,30 +152,31 @@ def scanned(docs: DataFrame) -> DataFrame:
     texts = docs.where("words is not null and doc_id is not null").select(
         "doc_id", line.alias("line"), F.explode(F.array_intersect("words", F.array(*map(F.lit, keywords)))).alias("keyword")
     )
-    # The parts between matches and the matches themselves give each detection's place.
-    matched = (
-        texts.join(F.broadcast(rules), "keyword")
-        .where(F.expr("line rlike pattern"))
-        .withColumns({"hits": F.expr("regexp_extract_all(line, pattern, 0)"), "gaps": F.expr("split(line, pattern)"), "versions": F.expr("regexp_extract_all(line, pattern, 1)")})
-    )
-    reach = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, x: total + F.length(x))
-    found = F.transform("hits", lambda h, i: F.struct((reach("gaps", i + 1) + reach("hits", i)).alias("start"), F.length(h).alias("size"), F.get("versions", i).alias("version")))
+    # The lengths of the parts between matches and of the matches themselves add up to each detection's place.
+    hits = F.arrays_zip(F.expr("regexp_extract_all(line, pattern, 0)").alias("hit"), F.expr("regexp_extract_all(line, pattern, 1)").alias("version"), F.expr("split(line, pattern)").alias("gap"))
+    matched = texts.join(F.broadcast(rules), "keyword").where(F.expr("line rlike pattern"))
+    matched = matched.select("doc_id", F.xxhash64("line").alias("text"), "pattern", "label", "sure", "priority", F.posexplode(hits).alias("nth", "at"))
+    each = ["doc_id", "text", "pattern", "label", "sure", "priority", "nth"]
+    # Repeated rows count once.
+    matched = matched.where("at.hit is not null").select(*each, "at.version", F.length("at.hit").alias("size"), F.length("at.gap").alias("gap")).distinct()
+    end = F.sum(F.col("gap") + F.col("size")).over(W.partitionBy("doc_id", "text", "pattern").orderBy("nth"))
     # A named version goes before none.
-    version = F.col("at.version")
+    version = F.col("version")
     named = F.when(version == "", F.col("label")).otherwise(F.concat_ws("-", "label", F.when(version.endswith("clause"), F.translate(version, " ", "-")).otherwise(F.translate(version, " ", "."))))
     rank = F.col("priority") + F.when(version == "", 0).otherwise(1)
-    found = matched.select("doc_id", "label", "sure", "priority", F.explode(found).alias("at")).select(
-        "doc_id", F.struct(named.alias("label"), "sure", rank.alias("priority"), F.col("at.start").alias("a"), (F.col("at.start") + F.col("at.size")).alias("b")).alias("d")
-    )
-    one = found.groupBy("doc_id").agg(F.collect_set("d").alias("all"))
-    within = lambda d, e: (e["a"] <= d["a"]) & (e["b"] >= d["b"]) & (
-        (e["priority"] > d["priority"]) | (e["priority"] == d["priority"]) & (e["b"] - e["a"] > d["b"] - d["a"])
-    )
-    left = one.select("doc_id", F.filter("all", lambda d: ~F.exists("all", lambda e: within(d, e))).alias("left"))
+    found = matched.withColumn("b", end).select("doc_id", named.alias("label"), "sure", rank.alias("priority"), (F.col("b") - F.col("size")).alias("a"), "b")
+    # A detection lies within another if one that starts no later ends no earlier.
+    upto = W.partitionBy("doc_id").orderBy("a").rangeBetween(W.unboundedPreceding, 0)
+    same = W.partitionBy("doc_id", "priority")
+    reach = {f"over{p}": F.max(F.when(F.col("priority") > p, F.col("b"))).over(upto) for p in (1, 2)}
+    reach |= {"earlier": F.max("b").over(same.orderBy("a").rangeBetween(W.unboundedPreceding, -1)), "longest": F.max("b").over(W.partitionBy("doc_id", "priority", "a"))}
+    higher = F.when(F.col("priority") == 1, F.col("over1")).when(F.col("priority") == 2, F.col("over2"))
+    within = F.coalesce(higher >= F.col("b"), F.lit(False)) | F.coalesce(F.col("earlier") >= F.col("b"), F.lit(False)) | (F.col("longest") > F.col("b"))
+    left = found.withColumns(reach).where(~within).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("sure").alias("sure"))
     joined = plain.join(left, "doc_id", "left")
     text_of = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    more = F.coalesce(F.transform("left", lambda d: d["label"]), F.array().cast("array<string>"))
-    sure = F.coalesce(F.array_max(F.transform("left", lambda d: d["sure"])), F.lit(0.0))
+    more = F.coalesce("found", F.array().cast("array<string>"))
+    sure = F.coalesce("sure", F.lit(0.0))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", text_of("base").alias("base_labels"),
         text_of(F.concat("base", more)).alias("labels"), F.greatest(sure, F.when(F.col("n_base") > 0, 0.5).otherwise(0.0)).cast("double").alias("score"),
