@@ -79,14 +79,10 @@ def linked_groups(
     # Most keys occur once; only the others are joined to what items are compared by.
     ends = {"low": F.min("node").over(by_key), "high": F.max("node").over(by_key)}
     shared = stored(keys.withColumns(ends).where("low <> high").drop("low", "high").distinct(), "shared")
-    before = F.lag("key").over(W.partitionBy("node").orderBy("pos", "key"))
-    tiles = shared.withColumn("before", before).join(items, "node")
     rest = [c for c in items.columns if c != "node"]
     order = F.xxhash64("node", F.pmod("key", F.lit(PIVOTS)))
     item = F.struct(order.alias("order"), "node", *rest)
-    tiles = stored(
-        tiles.withColumns({"pivot": F.min(item).over(by_band.rangeBetween(0, 0)), "below": F.min(item).over(by_band.rangeBetween(-1, -1))}), "tiles"
-    )
+    tiles = shared.join(items, "node").withColumns({"pivot": F.min(item).over(by_band.rangeBetween(0, 0)), "below": F.min(item).over(by_band.rangeBetween(-1, -1))})
     pivots = tiles.select(item.alias("x"), F.explode(F.array("pivot", "below")).alias("y")).where("x.node <> y.node")
     pairs = (
         pivots.where(near("x", "y"))
@@ -95,8 +91,10 @@ def linked_groups(
     )
     stars = stored(verify(pairs), "links")
     roots = connected(stars)
+    before = F.lag("key").over(W.partitionBy("node").orderBy("pos", "key"))
     grouped = (
-        tiles.drop("pivot", "below")
+        shared.withColumn("before", before)
+        .join(items, "node")
         .join(roots, "node", "left")
         .join(sketches, "node")
         .withColumn("root", F.coalesce("root", "node"))

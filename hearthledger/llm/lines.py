@@ -69,8 +69,11 @@ def _simhashes(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.
     return np.packbits(bits.reshape(len(first), 128), axis=1).view(np.int32)
 
 
-def _hashes(min_words: int):
-    """Rows (doc_id, pos, hash, n, simhash, words) for each line with a word; the last two are null with too few to differ in one."""
+def _hashes(min_words: int, compared: bool):
+    """Rows (doc_id, pos, hash, n, simhash, words) for each line with a word.
+
+    The last two are null for lines with too few words to differ in one, and for all unless lines are to be ``compared``.
+    """
     schema = pa.schema(
         [("doc_id", pa.int64()), ("pos", pa.int32()), ("hash", pa.int64()), ("n", pa.int32()), ("simhash", pa.list_(pa.int32())), ("words", pa.string())]
     )
@@ -98,6 +101,10 @@ def _hashes(min_words: int):
             h = words.hashes()[long]
             counts = counts[some]
             ends = np.cumsum(counts)
+            places = [piece.column("doc_id").take(pa.array(owner[some])), pa.array(pos[some], pa.int32()), pa.array(run_hashes(h, ends - counts, ends).view(np.int64)), pa.array(counts, pa.int32())]
+            if not compared:
+                yield pa.record_batch([*places, pa.nulls(len(some), schema.field("simhash").type), pa.nulls(len(some), pa.string())], schema=schema)
+                continue
             simhash = _simhashes(h, ends - counts, counts)
             # One letter stands for one word, so the edit distance of these strings counts words. Each has three bytes.
             sizes = (words.ends - words.starts)[long]
@@ -105,8 +112,7 @@ def _hashes(min_words: int):
             code = np.stack([0xE0 | letters >> 12, 0x80 | letters >> 6 & 63, 0x80 | letters & 63], axis=1).astype(np.uint8)
             offsets = np.concatenate([[0], ends * 3]).astype(np.int32)
             yield pa.record_batch(
-                [piece.column("doc_id").take(pa.array(owner[some])), pa.array(pos[some], pa.int32()), pa.array(run_hashes(h, ends - counts, ends).view(np.int64)),
-                 pa.array(counts, pa.int32()), pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * 4, pa.int32()), pa.array(simhash.ravel())),
+                [*places, pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * 4, pa.int32()), pa.array(simhash.ravel())),
                  pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets), pa.py_buffer(code))],
                 schema=schema,
             )
@@ -177,7 +183,8 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed", "marks")
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     columns = "doc_id long, pos int, hash long, n int, simhash array<int>, words string"
-    lines = stored(named.mapInArrow(_hashes(-(-100 // (100 - percent))), columns), "lines")
+    # Hashing the lines again at the end takes less room than a table of them all.
+    lines, again = (named.mapInArrow(_hashes(-(-100 // (100 - percent)), compared), columns) for compared in (True, False))
     place = F.struct("doc_id", "pos")
     each = lines.groupBy("hash").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("simhash").alias("simhash"), F.first("words").alias("words"))
     # Small numbers take less room than hashes in the tables of keys.
@@ -206,7 +213,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = linked_groups(keys, bits, nodes.select("node"), near, close, verify)
     firsts = every.select("node", "hash", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = firsts.join(firsts.groupBy("root").agg(F.min("place").alias("first")), "root").select("hash", "first")
-    repeated = lines.select("doc_id", "pos", "hash").join(firsts, "hash").where(place > F.col("first")).select("doc_id", "pos").distinct()
+    repeated = again.select("doc_id", "pos", "hash").join(firsts, "hash").where(place > F.col("first")).select("doc_id", "pos").distinct()
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.array_contains("marks", i))
     return with_marks(docs, repeated).select(
