@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from hearthledger.llm.tables import stored
 from hearthledger.session import work_dir
 
-# Records per archive file; one file is read at a time.
-FILE_RECORDS = 1000
+# An archive takes records until it has so many bytes; one archive is read at a time.
+FILE_BYTES = 64 << 20
+# Characters that an address may hold as they are, besides letters and digits.
+_PLAIN = "%/:?#[]@!$&'()*+,;=~"
 ENTRY = (
     "url_key string, captured string, page_id long, url string, payload_bytes long, payload_digest string, "
     "record_type string, refers_to long, archive string"
@@ -41,31 +43,40 @@ def url_key(url: str) -> str:
     return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}".lower()
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """WARC records as text, without the last line feed, which the writer adds."""
-    for batch in batches:
-        out = []
-        for page_id, url, html, captured, digest, first in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "captured", "digest", "first")), strict=True):
-            payload = html or ""
-            size = len(payload.encode())
-            head = [
-                "WARC/1.1",
-                f"WARC-Type: {'response' if first == page_id else 'revisit'}",
-                f"WARC-Record-ID: <urn:page:{page_id}>",
-                f"WARC-Date: {captured}",
-                f"WARC-Target-URI: {quote(url or '', safe='')}",
-                f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
-                f"X-Payload-Length: {size}",
-            ]
-            if first != page_id:
-                head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{first}>"]
-                payload, size = "", 0
-            out.append("\r\n".join([*head, f"Content-Length: {size}", "", payload, "\r"]))
-        yield pa.record_batch([pa.array(out, pa.string())], names=["value"])
-
-
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write pages (page_id long, url, html, captured) as WARC files below ``path``.
+def _records(file_bytes: int):
+    """WARC records as text, without the last line feed, which the writer adds, and the number of the task's archive that takes each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = volume = 0
+        for batch in batches:
+            out, volumes = [], []
+            for page_id, url, html, captured, digest, first in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "captured", "digest", "first")), strict=True):
+                payload = html or ""
+                size = len(payload.encode())
+                head = [
+                    "WARC/1.1",
+                    f"WARC-Type: {'response' if first == page_id else 'revisit'}",
+                    f"WARC-Record-ID: <urn:page:{page_id}>",
+                    f"WARC-Date: {captured}",
+                    f"WARC-Target-URI: {quote(url or '', safe=_PLAIN)}",
+                    f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+                    f"X-Payload-Length: {size}",
+                ]
+                if first != page_id:
+                    head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{first}>"]
+                    payload, size = "", 0
+                out.append("\r\n".join([*head, f"Content-Length: {size}", "", payload, "\r"]))
+                volumes.append(volume)
+                written += size + 500
+                if written >= file_bytes:
+                    written, volume = 0, volume + 1
+            yield pa.record_batch([pa.array(out, pa.string()), pa.array(volumes, pa.int32())], names=["value", "volume"])
+
+    return run
+
+
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write pages (page_id long, url, html, captured) as WARC files below ``path``, each closed once it holds ``file_bytes``.
 
     Of pages with equal payloads the one with the smallest page_id is stored;
     the others become revisit records that refer to it.
@@ -74,7 +85,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     digests = pages.select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"))
     refers = digests.join(firsts, "digest").select("page_id", "first").distinct()
-    pages.join(refers, "page_id").mapInArrow(_records, "value string").write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    pages.join(refers, "page_id").mapInArrow(_records(file_bytes), "value string, volume int").write.partitionBy("volume").option("lineSep", "\n").text(path)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -104,9 +115,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     if found != digest or len(payload) != size:
                         raise ValueError(f"damaged record {head['WARC-Record-ID']} in {path}")
-                url = unquote(head["WARC-Target-URI"])
+                url = head["WARC-Target-URI"]
                 refers = _page(head["WARC-Refers-To"]) if "WARC-Refers-To" in head else None
-                entries.append((url_key(url), head["WARC-Date"], _page(head["WARC-Record-ID"]), url, size, digest, head["WARC-Type"], refers, path.as_py()))
+                entries.append((url_key(unquote(url)), head["WARC-Date"], _page(head["WARC-Record-ID"]), url, size, digest, head["WARC-Type"], refers, path.as_py()))
             entries.sort(key=lambda e: e[:3])
             yield _batch(entries)
 
@@ -175,7 +186,8 @@ def archived(pages: DataFrame) -> DataFrame:
     """Archive pages (page_id long, url, html, captured) and return the index read back from the archives.
 
     ``captured`` is an ISO instant as text. A null html is an empty payload
-    and a null url an empty one. Rows with a null page_id cannot be referred
+    and a null url an empty one. Characters that no address may hold, such as
+    spaces, are percent-encoded in url. Rows with a null page_id cannot be referred
     to and are left out. Repeated rows are archived as often as they occur.
     """
     path = work_dir(pages.sparkSession, "archives")

@@ -19,6 +19,7 @@ from hearthledger.llm.quality import judged
 from hearthledger.llm.repeats import without_repeats
 from hearthledger.llm.toxicity import scored, train
 from hearthledger.llm.vector_search import top_inner_products
+from hearthledger.llm import warc
 from hearthledger.llm.warc import archived, merge_runs
 
 SCHEMA = "doc_id long, text string, lang string, key long, n long, marks string"
@@ -182,3 +183,14 @@ def test_archives_round_trip(spark):
 def test_runs_merge_in_order():
     runs = [[(x, 0, 0) for x in r] for r in ([1, 4, 9], [], [2, 4], [0], [5, 6, 7])]
     assert [e[0] for e in merge_runs(runs)] == [0, 1, 2, 4, 4, 5, 6, 7, 9] and not list(merge_runs([]))
+
+
+def test_archives_are_cut_by_bytes_and_name_plain_addresses(spark, tmp_path):
+    # Pages made up for the test, each with a third of what an archive takes.
+    rows = [(i, f"https://example.org/a b/{i}?q=%20x&y=é", f"{i}" * 600) for i in range(1, 10)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured", F.lit("2026-01-01T00:00:00Z")).coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"), 3000)
+    files = list((tmp_path / "archives").rglob("*.txt"))
+    records = [list(warc.parse_archive(f.read_bytes())) for f in files]
+    assert len(files) >= 3 and max(map(len, records)) <= 3
+    assert {head["WARC-Target-URI"] for found in records for head, _ in found} == {f"https://example.org/a%20b/{i}?q=%20x&y=%C3%A9" for i in range(1, 10)}
