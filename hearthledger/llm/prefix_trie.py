@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from hearthledger.llm.tables import stored
+from hearthledger.sources.tables import stored
+
 
 # Name of the opening without turns.
 ROOT = "X''"

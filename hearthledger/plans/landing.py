@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from hearthledger.functions import json_text, try_instant, try_local_ts
 from hearthledger.operators import encode_nested, parent_rows, flatten_children, split_entities, stamp, tagged_union
 from hearthledger.operators.cursors import advance_cursors, changed_since, lookback_window, merge_cursors, snapshot_range, window_starts
-from hearthledger.session import checkpoint_dir
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
 from hearthledger.sources.landing import land, read_landed
 from hearthledger.sources.schemas import ACTIVITY_LISTS
+from hearthledger.sources.tables import stored
 
 BUDGET_ENTITIES = ["accounts", "payees", "transactions", "category_groups", "categories"]
 SNAPSHOT_START = dt.datetime(2015, 1, 1)
@@ -87,15 +87,15 @@ def budget_source_landing(
     fetched each document (else ``run_ts``). A missing or non-integer cursor
     means a full load. Cursors keep budgets not seen in this run.
     """
-    checkpoint_dir(spark)
     saved = load_cursors(spark, cursors, "budgeting", before=run_ts).select(
         F.col("cursor_key").alias("budget_id"), F.col("cursor_value").try_cast("long").alias("_cursor")
     )
-    # The fetched documents are split several ways; checkpointing computes them once
-    # and cuts their lineage, so a lost executor does not refetch them.
-    docs = documents.join(saved, "budget_id", "left").filter(
-        F.col("_cursor").isNull() | (F.col("server_knowledge") > F.col("_cursor"))
-    ).checkpoint()
+    # The fetched documents are split several ways; a stored table computes them once, cuts
+    # their lineage, so a lost executor does not refetch them, and is read by column.
+    docs = stored(
+        documents.join(saved, "budget_id", "left").filter(F.col("_cursor").isNull() | (F.col("server_knowledge") > F.col("_cursor"))),
+        "documents",
+    )
     carry = ["budget_id"] + (["_ingested_at"] if "_ingested_at" in docs.columns else [])
     flat = docs.select(*carry, "server_knowledge", "budget.*")
     counts = []
@@ -133,7 +133,6 @@ def accounting_landing(
     The new cursor is the newest ``LastUpdatedTime`` landed; an entity with
     nothing new keeps its previous cursor. The saved set replaces the old.
     """
-    checkpoint_dir(spark)
     saved = load_cursors(spark, cursors, "accounting", before=run_ts).select(
         F.col("cursor_key").alias("entity"), try_instant("cursor_value").alias("cursor")
     )
@@ -143,7 +142,7 @@ def accounting_landing(
         updated = try_instant(json_text("MetaData", "$.LastUpdatedTime"))
         tagged = df.withColumn("entity", F.lit(entity))
         changed = changed_since(tagged, saved, "entity", updated).drop("entity")
-        batch = _stamp_runs(changed, run_ts).checkpoint()
+        batch = stored(_stamp_runs(changed, run_ts), entity)
         counts.append((entity, run_ts, land(batch, landing, f"qb_{entity}", run_ts)))
         newest.append(
             batch.select(F.lit(entity).alias("entity"), updated.alias("_ts"))
@@ -210,14 +209,13 @@ def sensor_landing(
     Each labelled sensor's new cursor is its newest landed report, or its
     window start when it reported nothing. The saved set replaces the old.
     """
-    checkpoint_dir(spark)
     chosen = labels.filter(F.col("label") == F.lit(label)).select("entity_id").distinct()
     reports = history.join(chosen, "entity_id", "left_semi")
     saved = load_cursors(spark, cursors, "sensors", before=run_ts).select(
         F.col("cursor_key").alias("entity_id"), try_instant("cursor_value").alias("cursor")
     )
     ts = try_instant("last_updated")
-    batch = stamp(lookback_window(reports, saved, "entity_id", ts, as_of, days), run_ts).checkpoint()
+    batch = stored(stamp(lookback_window(reports, saved, "entity_id", ts, as_of, days), run_ts), "reports")
     n = land(batch, landing, "sensor_states", run_ts)
     starts = window_starts(saved, chosen, "entity_id", as_of, days)
     advanced = advance_cursors(batch, starts, "entity_id", ts)
