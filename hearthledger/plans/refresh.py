@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.plans import checks, gold, silver
 from hearthledger.plans.warehouse import Warehouse
+from hearthledger.session import CO_PARTITION_CONF, using
 from hearthledger.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -84,8 +85,9 @@ class Refresh:
             "category_months": silver.category_months(built.landed("fin_category_months"), groups),
         }
         written.use(**self._write("silver", second))
-        named = silver.transactions(built.landed("fin_transactions"), written.accounts, written.payees, written.categories)
-        written.use(**self._write("silver", {"transactions": named}))
+        named = silver.transactions_named_together(built.transactions_unnamed, written.accounts, written.payees, written.categories)
+        with using(self.spark, CO_PARTITION_CONF):
+            written.use(**self._write("silver", {"transactions": named}))
         written.use(transactions_unnamed=written.transactions)
 
     def gold(self, as_of: dt.date | None, since: dt.date) -> None:

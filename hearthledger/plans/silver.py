@@ -260,6 +260,25 @@ def attach_transaction_names(typed: DataFrame, accts: DataFrame, pays: DataFrame
     return out
 
 
+# Parts into which each budget's transactions are dealt while names are attached, so that a large budget is not one task.
+BUDGET_PARTS = 8
+
+
+def transactions_named_together(typed: DataFrame, accts: DataFrame, pays: DataFrame, cats: DataFrame) -> DataFrame:
+    """:func:`attach_transaction_names` with the transactions moved once for all three lookups.
+
+    Each part of a budget meets the budget's accounts, payees and categories in
+    one place. This needs ``CO_PARTITION_CONF`` while the rows are computed;
+    without it they are the same but move once for each lookup.
+    """
+    part = F.pmod(F.xxhash64("transaction_id"), F.lit(BUDGET_PARTS)).cast("int")
+    out = typed.withColumn("_part", part).repartition("budget_id", "_part")
+    for dim, key, name in ((accts, "account_id", "account_name"), (pays, "payee_id", "payee_name"), (cats, "category_id", "category_name")):
+        names = dim.select("budget_id", key, name, F.explode(F.sequence(F.lit(0), F.lit(BUDGET_PARTS - 1))).alias("_part"))
+        out = lookup(out, names, on={"budget_id": "budget_id", "_part": "_part", key: key}, cols={name: name})
+    return out.select(*TRANSACTION_COLUMNS)
+
+
 def transactions(bronze: DataFrame, accts: DataFrame, pays: DataFrame, cats: DataFrame) -> DataFrame:
     """Every transaction's current state, tombstones kept and flagged, with names attached."""
     typed = transactions_typed(transactions_latest(bronze))

@@ -7,6 +7,9 @@ import os
 import pytest
 
 from hearthledger import jobs
+from hearthledger.plans import refresh, silver
+from hearthledger.plans.warehouse import Warehouse
+from hearthledger.session import using
 from tests.conftest import data_root
 
 BATCH_JOBS = [
@@ -59,3 +62,28 @@ def test_unpartitioned_window_is_detected(spark):
 def test_mart_scans_read_only_needed_columns(spark):
     plan = physical_plan(jobs.expenses(spark, os.path.join(data_root(), "sf0.001")))
     assert "memo" not in plan and "import_payee_name" not in plan
+
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_refresh_moves_transactions_once_for_all_names(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def recorded(df, path):
+        plans[os.path.basename(path)] = physical_plan(df)
+        return write(df, path)
+
+    write = refresh.replace_table
+    monkeypatch.setattr(refresh, "replace_table", recorded)
+    with using(spark, NO_BROADCAST):
+        refresh.Refresh(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path)).silver()
+    # Newest versions, names, and the three tables of names.
+    assert plans["transactions"].count("Exchange hashpartitioning(") == 5
+
+
+def test_names_attached_together_equal_those_of_single_lookups(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "sf0.001"))
+    named = silver.transactions_named_together(wh.transactions_unnamed, wh.accounts, wh.payees, wh.categories)
+    assert named.count() == wh.transactions.count()
+    assert named.exceptAll(wh.transactions).isEmpty()
