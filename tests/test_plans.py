@@ -7,9 +7,10 @@ import os
 import pytest
 
 from hearthledger import jobs
-from hearthledger.plans import refresh, silver
+from hearthledger.plans import compaction, refresh, silver
 from hearthledger.plans.warehouse import Warehouse
 from hearthledger.session import using
+from hearthledger.sources.landing import read_landed
 from tests.conftest import data_root
 
 BATCH_JOBS = [
@@ -87,3 +88,12 @@ def test_names_attached_together_equal_those_of_single_lookups(spark):
     named = silver.transactions_named_together(wh.transactions_unnamed, wh.accounts, wh.payees, wh.categories)
     assert named.count() == wh.transactions.count()
     assert named.exceptAll(wh.transactions).isEmpty()
+
+
+def test_compaction_moves_rows_once(spark):
+    from pyspark.sql import functions as F
+
+    landed = read_landed(spark, os.path.join(data_root(), "sf0.001"), "fin_transactions")
+    merged = compaction._merged(landed.unionByName(landed), F.substring("_ingested_at", 1, 6))
+    assert physical_plan(merged).count("Exchange ") == 1
+    assert merged.count() == landed.distinct().count()
