@@ -85,7 +85,8 @@ class Refresh:
             "category_months": silver.category_months(built.landed("fin_category_months"), groups),
         }
         written.use(**self._write("silver", second))
-        named = silver.transactions_named_together(built.transactions_unnamed, written.accounts, written.payees, written.categories)
+        current = silver.transactions_typed(silver.transactions_latest_dealt(built.landed("fin_transactions")))
+        named = silver.transactions_named_together(current, written.accounts, written.payees, written.categories)
         with using(self.spark, CO_PARTITION_CONF):
             written.use(**self._write("silver", {"transactions": named}))
         written.use(transactions_unnamed=written.transactions)

@@ -202,7 +202,7 @@ def transactions_latest(bronze: DataFrame) -> DataFrame:
 
 
 def transactions_typed(latest: DataFrame) -> DataFrame:
-    """Type and rename the newest transaction versions (no name lookups)."""
+    """Type and rename the newest transaction versions (no name lookups); the part they were dealt to stays."""
     return latest.select(
         F.col("id").alias("transaction_id"),
         F.col("_budget_id").alias("budget_id"),
@@ -225,6 +225,7 @@ def transactions_typed(latest: DataFrame) -> DataFrame:
         as_text("import_payee_name_original").alias("import_payee_name_original"),
         F.col("deleted").alias("is_deleted"),
         _ingested(),
+        *[c for c in latest.columns if c == "_part"],
     )
 
 
@@ -264,15 +265,28 @@ def attach_transaction_names(typed: DataFrame, accts: DataFrame, pays: DataFrame
 BUDGET_PARTS = 8
 
 
+def _dealt(rows: DataFrame, budget: str, key: str) -> DataFrame:
+    """The rows with each part of a budget in one place; sent in order of their longest repeated texts, they compress to less."""
+    part = F.pmod(F.xxhash64(key), F.lit(BUDGET_PARTS)).cast("int")
+    return rows.withColumn("_part", part).sortWithinPartitions(budget, "account_id", "category_id").repartition(budget, "_part")
+
+
+def transactions_latest_dealt(bronze: DataFrame) -> DataFrame:
+    """:func:`transactions_latest` with ``_part``, lying as :func:`transactions_named_together` needs them.
+
+    All versions of a transaction are in one part, so they move once for both.
+    """
+    return latest_by_key(_dealt(bronze, "_budget_id", "id"), ["_budget_id", "_part", "id"])
+
+
 def transactions_named_together(typed: DataFrame, accts: DataFrame, pays: DataFrame, cats: DataFrame) -> DataFrame:
-    """:func:`attach_transaction_names` with the transactions moved once for all three lookups.
+    """:func:`attach_transaction_names` with the transactions moved once for all three lookups, or not at all if they are dealt already.
 
     Each part of a budget meets the budget's accounts, payees and categories in
     one place. This needs ``CO_PARTITION_CONF`` while the rows are computed;
     without it they are the same but move once for each lookup.
     """
-    part = F.pmod(F.xxhash64("transaction_id"), F.lit(BUDGET_PARTS)).cast("int")
-    out = typed.withColumn("_part", part).repartition("budget_id", "_part")
+    out = typed if "_part" in typed.columns else _dealt(typed, "budget_id", "transaction_id")
     for dim, key, name in ((accts, "account_id", "account_name"), (pays, "payee_id", "payee_name"), (cats, "category_id", "category_name")):
         names = dim.select("budget_id", key, name, F.explode(F.sequence(F.lit(0), F.lit(BUDGET_PARTS - 1))).alias("_part"))
         out = lookup(out, names, on={"budget_id": "budget_id", "_part": "_part", key: key}, cols={name: name})

@@ -79,8 +79,8 @@ def test_refresh_moves_transactions_once_for_all_names(spark, tmp_path, monkeypa
     monkeypatch.setattr(refresh, "replace_table", recorded)
     with using(spark, NO_BROADCAST):
         refresh.Refresh(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path)).silver()
-    # Newest versions, names, and the three tables of names.
-    assert plans["transactions"].count("Exchange hashpartitioning(") == 5
+    # The transactions, for newest versions and names together, and the three tables of names.
+    assert plans["transactions"].count("Exchange hashpartitioning(") == 4
 
 
 def test_names_attached_together_equal_those_of_single_lookups(spark):
