@@ -10,6 +10,7 @@ from hearthledger.plans.landing import accounting_landing, land_source
 from hearthledger.session import JSON_CONF, use
 from hearthledger.sources.cursor_store import load_cursors, save_cursors
 from hearthledger.sources.landing import read_landed
+from hearthledger.streaming import incremental
 from hearthledger.streaming.incremental import fold_increment, read_state
 
 
@@ -91,3 +92,17 @@ def test_json_with_a_repeated_key_is_valid(spark):
     text = '{"a":1,"b":{"c":[2]},"a":3}'
     got = spark.createDataFrame([(text,)], "t string").select(valid_json("t"), json_text("t", "$.a"), json_fragment("t", "$.b")).first()
     assert tuple(got) == (text, "3", '{"c":[2]}')
+
+
+def test_folding_writes_only_newer_rows_and_rewrites_crowded_buckets(spark, tmp_path, monkeypatch):
+    schema = "id string, _budget_id string, amount long, _ingested_at string"
+
+    def fold(*rows):
+        fold_increment(spark, str(tmp_path), spark.createDataFrame(list(rows), schema), buckets=1)
+        return sorted((r.id, r.amount) for r in spark.read.parquet(f"{tmp_path}/data").collect())
+
+    assert fold(("a", "x", 1, "r1"), ("b", "x", 1, "r1")) == [("a", 1), ("b", 1)]
+    assert fold(("a", "x", 1, "r1"), ("b", "x", 0, "r0")) == [("a", 1), ("b", 1)]
+    assert fold(("a", "x", 2, "r2")) == [("a", 1), ("a", 2), ("b", 1)]
+    monkeypatch.setattr(incremental, "MOST_FILES", 2)
+    assert fold(("a", "x", 3, "r3")) == [("a", 3), ("b", 1)]
