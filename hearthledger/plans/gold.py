@@ -136,6 +136,7 @@ def net_worth(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.d
     name, budget and month, so same-named accounts merge, and multiply when
     their type or note differs.
     """
+    last = F.trunc(F.lit(as_of), "MM")
     b = budgets.select("budget_id", F.col("budget_name").alias("budget"))
     grp = ["account", "account_type", "account_note", "budget"]
     monthly = (
@@ -149,13 +150,14 @@ def net_worth(txns: DataFrame, accts: DataFrame, budgets: DataFrame, as_of: dt.d
             F.col("month"),
         )
         .agg(F.sum("milli").alias("milli"))
+        .where(F.col("month") <= last)
     )
-    last = F.trunc(F.lit(as_of), "MM")
-    firsts = monthly.groupBy(*grp).agg(F.min("month").alias("first_month")).where(F.col("first_month") <= last)
+    # Taking the total along lets Spark compute the monthly totals once for this and for what follows.
+    firsts = monthly.groupBy(*grp).agg(F.min(F.struct("month", "milli"))["month"].alias("first_month"))
     # Each month's total counts once per group that has begun by then, so running totals need active months only.
     key = ["account", "budget"]
     begun = firsts.select(*key, F.col("first_month").alias("month"), F.lit(0).alias("milli"), F.lit(0).alias("facts"), F.lit(1).alias("begun"))
-    facts = monthly.where(F.col("month") <= last).select(*key, "month", "milli", F.lit(1).alias("facts"), F.lit(0).alias("begun"))
+    facts = monthly.select(*key, "month", "milli", F.lit(1).alias("facts"), F.lit(0).alias("begun"))
     active = facts.unionByName(begun).groupBy(*key, "month").agg(*[F.sum(c).alias(c) for c in ("milli", "facts", "begun")])
     by_month = Window.partitionBy(*key).orderBy("month")
     upto = by_month.rowsBetween(Window.unboundedPreceding, 0)

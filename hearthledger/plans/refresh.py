@@ -82,9 +82,10 @@ class Refresh:
         groups = written.category_groups
         second = {
             "categories": silver.categories(built.landed("fin_categories"), groups),
-            "category_months": silver.category_months(built.landed("fin_category_months"), groups),
+            "category_months": silver.category_months_together(built.landed("fin_category_months"), groups),
         }
-        written.use(**self._write("silver", second))
+        with using(self.spark, CO_PARTITION_CONF):
+            written.use(**self._write("silver", second))
         current = silver.transactions_typed(silver.transactions_latest_dealt(built.landed("fin_transactions")))
         named = silver.transactions_named_together(current, written.accounts, written.payees, written.categories)
         with using(self.spark, CO_PARTITION_CONF):

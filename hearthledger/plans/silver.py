@@ -171,10 +171,25 @@ def months(bronze: DataFrame) -> DataFrame:
 def category_months(bronze: DataFrame, groups: DataFrame) -> DataFrame:
     """Category state per budget month, with group names."""
     latest = latest_by_key(bronze, ["_budget_id", "_month", "id"])
+    return _category_months_named(latest, _group_names(groups), {"_budget_id": "budget_id"})
+
+
+def category_months_together(bronze: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`category_months` with the rows moved once for newest versions and group names together.
+
+    This needs ``CO_PARTITION_CONF`` while the rows are computed; without it
+    they are the same but move again for the names.
+    """
+    dealt = _dealt(bronze, "_budget_id", "id", "id", "_month")
+    latest = latest_by_key(dealt, ["_budget_id", "_part", "_month", "id"])
+    return _category_months_named(latest, _for_each_part(_group_names(groups)), {"_budget_id": "budget_id", "_part": "_part"})
+
+
+def _category_months_named(latest: DataFrame, names: DataFrame, on: dict[str, str]) -> DataFrame:
     named = lookup(
         latest,
-        _group_names(groups),
-        on={"_budget_id": "budget_id", "category_group_id": "category_group_id"},
+        names,
+        on=on | {"category_group_id": "category_group_id"},
         cols={"category_group_name": "category_group_name"},
     )
     return named.select(
@@ -261,14 +276,19 @@ def attach_transaction_names(typed: DataFrame, accts: DataFrame, pays: DataFrame
     return out
 
 
-# Parts into which each budget's transactions are dealt while names are attached, so that a large budget is not one task.
+# Parts into which each budget's rows are dealt while names are attached, so that a large budget is not one task.
 BUDGET_PARTS = 8
 
 
-def _dealt(rows: DataFrame, budget: str, key: str) -> DataFrame:
-    """The rows with each part of a budget in one place; sent in order of their longest repeated texts, they compress to less."""
+def _dealt(rows: DataFrame, budget: str, key: str, *order: str) -> DataFrame:
+    """The rows with each part of a budget in one place; sent in an order that brings their longest repeated texts together, they compress to less."""
     part = F.pmod(F.xxhash64(key), F.lit(BUDGET_PARTS)).cast("int")
-    return rows.withColumn("_part", part).sortWithinPartitions(budget, "account_id", "category_id").repartition(budget, "_part")
+    return rows.withColumn("_part", part).sortWithinPartitions(budget, *order).repartition(budget, "_part")
+
+
+def _for_each_part(names: DataFrame) -> DataFrame:
+    """A budget's names for each of its parts."""
+    return names.select("*", F.explode(F.sequence(F.lit(0), F.lit(BUDGET_PARTS - 1))).alias("_part"))
 
 
 def transactions_latest_dealt(bronze: DataFrame) -> DataFrame:
@@ -276,7 +296,7 @@ def transactions_latest_dealt(bronze: DataFrame) -> DataFrame:
 
     All versions of a transaction are in one part, so they move once for both.
     """
-    return latest_by_key(_dealt(bronze, "_budget_id", "id"), ["_budget_id", "_part", "id"])
+    return latest_by_key(_dealt(bronze, "_budget_id", "id", "account_id", "category_id"), ["_budget_id", "_part", "id"])
 
 
 def transactions_named_together(typed: DataFrame, accts: DataFrame, pays: DataFrame, cats: DataFrame) -> DataFrame:
@@ -286,9 +306,9 @@ def transactions_named_together(typed: DataFrame, accts: DataFrame, pays: DataFr
     one place. This needs ``CO_PARTITION_CONF`` while the rows are computed;
     without it they are the same but move once for each lookup.
     """
-    out = typed if "_part" in typed.columns else _dealt(typed, "budget_id", "transaction_id")
+    out = typed if "_part" in typed.columns else _dealt(typed, "budget_id", "transaction_id", "account_id", "category_id")
     for dim, key, name in ((accts, "account_id", "account_name"), (pays, "payee_id", "payee_name"), (cats, "category_id", "category_name")):
-        names = dim.select("budget_id", key, name, F.explode(F.sequence(F.lit(0), F.lit(BUDGET_PARTS - 1))).alias("_part"))
+        names = _for_each_part(dim.select("budget_id", key, name))
         out = lookup(out, names, on={"budget_id": "budget_id", "_part": "_part", key: key}, cols={name: name})
     return out.select(*TRANSACTION_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from hearthledger import jobs
 from hearthledger.plans import compaction, refresh, silver
 from hearthledger.plans.warehouse import Warehouse
-from hearthledger.session import using
+from hearthledger.session import CO_PARTITION_CONF, using
 from hearthledger.sources.landing import read_landed
 from tests.conftest import data_root
 
@@ -97,3 +98,23 @@ def test_compaction_moves_rows_once(spark):
     merged = compaction._merged(landed.unionByName(landed), F.substring("_ingested_at", 1, 6))
     assert physical_plan(merged).count("Exchange ") == 1
     assert merged.count() == landed.distinct().count()
+
+
+def test_refresh_moves_category_months_once_for_versions_and_names(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "sf0.001"))
+    landed = wh.landed("fin_category_months")
+    groups = wh.category_groups.localCheckpoint()
+    with using(spark, NO_BROADCAST | CO_PARTITION_CONF):
+        together = silver.category_months_together(landed, groups)
+        # The months, for newest versions and names together, and the names.
+        assert physical_plan(together).count("Exchange hashpartitioning(") == 2
+        assert together.count() == wh.category_months.count()
+        assert together.exceptAll(wh.category_months).isEmpty()
+
+
+def test_net_worth_computes_monthly_totals_once(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "sf0.001"))
+    with using(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(wh.net_worth(dt.date(2026, 12, 31)))
+    # Transactions, accounts and budgets are read once each; later uses read the first one's shuffle.
+    assert plan.count("FileScan ") == 3
