@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthledger.operators.filters import id_filter, may_hold
 from hearthledger.plans import gold
 from hearthledger.plans.warehouse import Warehouse
 from hearthledger.session import work_dir
@@ -121,6 +122,20 @@ LOG_KEYS = {name: ["_budget_id", "id"] for name in VERSION_LOGS if name.startswi
 }
 
 
+def rows_per_key(rows: DataFrame, keys: list[str], first_run: str, last_run: str) -> DataFrame:
+    """Per key with a row of the runs from ``first_run`` through ``last_run``: rows ``out`` of and ``left`` by them, and whether the newest is out.
+
+    The rows of all other keys are counted together, so hardly any of them are moved.
+    """
+    out = F.col("_ingested_at").between(first_run, last_run)
+    newest_out = F.max("_ingested_at").between(first_run, last_run)
+    key = F.xxhash64(*keys)
+    marked = rows.withColumn("_hit", may_hold(id_filter(rows.where(out).select(key.alias("key")), "key"), key))
+    return marked.groupBy("_hit", *[F.when(F.col("_hit"), F.col(c)).alias(c) for c in keys]).agg(
+        F.count_if(out).alias("out"), F.count_if(~out).alias("left"), newest_out.alias("newest_out")
+    )
+
+
 def withdraw_runs(spark: SparkSession, root: str, target: str, first_run: str, last_run: str) -> DataFrame:
     """Write the landing below ``root`` without the runs from ``first_run`` through ``last_run`` to the new landing ``target``.
 
@@ -136,8 +151,7 @@ def withdraw_runs(spark: SparkSession, root: str, target: str, first_run: str, l
             continue
         out = F.col("_ingested_at").between(first_run, last_run)
         replace_parts(rows.where(~out).withColumn(LANDING_CALL, F.lit(last_run)), table_path(target, name), LANDING_CALL)
-        newest_out = F.max("_ingested_at").between(first_run, last_run)
-        per_key = rows.groupBy(*LOG_KEYS[name]).agg(F.count_if(out).alias("out"), F.count_if(~out).alias("left"), newest_out.alias("newest_out"))
+        per_key = rows_per_key(rows, LOG_KEYS[name], first_run, last_run)
         counts.append(
             per_key.agg(
                 F.coalesce(F.sum("out"), F.lit(0)).alias("rows_removed"),

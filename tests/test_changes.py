@@ -126,6 +126,12 @@ def test_withdrawn_runs_leave_no_trace(spark, folder, tmp_path):
     assert again.where("rows_removed > 0").count() == 0
 
 
+def test_keys_that_lose_nothing_are_counted_together(spark):
+    rows = spark.range(1000).selectExpr("id % 500 AS id", "if(id < 3, '20261202', '20260101') AS _ingested_at")
+    found = changes.rows_per_key(rows, ["id"], "20261201", "20261207").select("id", "out", "left", "newest_out").collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1, True), (1, 1, 1, True), (2, 1, 1, True), (None, 0, 994, False)}
+
+
 def test_cursors_go_back_before_withdrawn_runs(spark, tmp_path):
     folder = str(tmp_path / "cursors")
     for run, value in (("20261101T000000Z", "1"), ("20261203T000000Z", "2")):
